@@ -45,9 +45,10 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
               .withColumn(name, F.col("_offset") + F.col("_local") + 1))
     if within:
         # One row per group; the groups are folders, bounded by the manifest.
-        starts = ranked.groupBy(*within).agg(F.min(name).alias("_start"))
-        ranked = (ranked.join(F.broadcast(starts), [F.col(c).eqNullSafe(starts[c]) for c in within])
-                  .select(ranked["*"], starts["_start"])
+        starts = ranked.groupBy(*within).agg(F.min(name).alias("_start")).select(
+            *[F.col(c).alias(f"_w_{c}") for c in within], "_start")
+        cond = [F.col(c).eqNullSafe(F.col(f"_w_{c}")) for c in within]
+        ranked = (ranked.join(F.broadcast(starts), cond)
                   .withColumn(name, F.col(name) - F.col("_start") + 1)
-                  .drop("_start"))
+                  .drop("_start", *[f"_w_{c}" for c in within]))
     return ranked.drop("_pid", "_local", "_offset")

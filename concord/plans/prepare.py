@@ -28,6 +28,7 @@ from concord.functions.paths import file_name_of, folder_of
 from concord.operators.dedup import first_row_per_key
 from concord.operators.units import exclude_units, is_session_unit
 from concord.sources.manifest import header_check, movement_fallback
+from concord.session import ensure_checkpoint_dir
 from concord.sources.tables import MANIFEST_TABLE, read_table
 
 BROADCAST_FILE_LIMIT = 1_000_000
@@ -42,11 +43,21 @@ class FileFacts:
 
     @staticmethod
     def from_manifest(files: DataFrame, limit: int = BROADCAST_FILE_LIMIT) -> "FileFacts":
+        """Per-file facts; within ``limit`` files they become a local table.
+
+        Only paths and flags reach the driver, at most ``limit`` of them; a
+        larger manifest stays distributed and is joined with a shuffle.
+        """
         checks = header_check(files).select("family", "path", "passes")
         fallback = files.where(F.col("header").isNotNull()).select(
             "path", movement_fallback(F.col("header")).alias("fallback"))
         table = checks.join(fallback, "path", "left")
-        return FileFacts(table, table.count() <= limit)
+        rows = table.limit(limit + 1).collect()
+        if len(rows) > limit:
+            ensure_checkpoint_dir(files.sparkSession)
+            return FileFacts(table.checkpoint(eager=True), False)
+        local = files.sparkSession.createDataFrame(rows, table.schema)
+        return FileFacts(local, True)
 
     def _side(self, df: DataFrame) -> DataFrame:
         return F.broadcast(df) if self.small else df
@@ -74,15 +85,17 @@ def _provenance(df: DataFrame) -> list:
 def clinical_lines(raw: DataFrame, facts: FileFacts) -> DataFrame:
     """Typed clinical lines of passing files; no line is filtered for its content."""
     rows = facts.passing(raw, "clinical", with_fallback=True)
-    visit = F.when(F.coalesce(F.col("fallback"), F.lit(False)), normalize_day("admit_date")).otherwise(
-        normalize_day("visit_date"))
+    fallback = F.coalesce(F.col("fallback"), F.lit(False))
+    visit_raw = F.when(fallback, F.col("admit_date")).otherwise(F.col("visit_date"))
     return rows.select(
         *_provenance(rows),
         trim_key("stay_id").alias("stay_id"),
         normalize_day("admit_date").alias("admit_date"),
         normalize_day("discharge_date").alias("discharge_date"),
-        visit.alias("visit_date"),
+        normalize_day(visit_raw).alias("visit_date"),
         "last_name", "first_name", "birth_date", "unit", "excluded", "coding_comment", "review_comment",
+        F.col("admit_date").alias("admit_date_raw"), F.col("discharge_date").alias("discharge_date_raw"),
+        visit_raw.alias("visit_date_raw"), fallback.alias("fallback"),
     )
 
 
@@ -96,6 +109,7 @@ def admin_stay_rows(raw: DataFrame, facts: FileFacts) -> DataFrame:
         last.alias("last_name"), first.alias("first_name"), "birth_date",
         normalize_day("admit_date").alias("admit_date"),
         normalize_day("discharge_date").alias("discharge_date"),
+        F.col("admit_date").alias("admit_date_raw"), F.col("discharge_date").alias("discharge_date_raw"),
     )
 
 
@@ -108,6 +122,7 @@ def admin_session_rows(raw: DataFrame, facts: FileFacts) -> DataFrame:
         trim_key("stay_id").alias("stay_id"),
         last.alias("last_name"), first.alias("first_name"), "birth_date",
         normalize_day("visit_date").alias("visit_date"),
+        F.col("visit_date").alias("visit_date_raw"),
     )
 
 
