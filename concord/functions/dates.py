@@ -8,7 +8,7 @@ null for anything they cannot read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from concord.functions.keys import trim_key
@@ -28,9 +28,15 @@ SERIAL_HIGH = 110000
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _TIME = r"(?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?"
 _DATE_PART = r"^([0-9./-]+)" + _TIME + r"$"
-_HMS = r"(?:[ T]([0-9]{1,2}):([0-9]{2})(?::([0-9]{2})(\.[0-9]+)?)?)?$"
-_YEAR_FIRST = r"^([0-9]{4})[./-]([0-9]{1,2})[./-]([0-9]{1,2})" + _HMS
-_DAY_FIRST = r"^([0-9]{1,2})[./-]([0-9]{1,2})[./-]([0-9]{4})" + _HMS
+_CLOCK = r"(?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]+)?)?)?$"
+_YEAR_FIRST = r"^[0-9]{4}[./-][0-9]{1,2}[./-][0-9]{1,2}" + _CLOCK
+_DAY_FIRST = r"^[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4}" + _CLOCK
+
+# Shapes of the date part once '.' and '-' read as '/'.
+_SHAPE_DMY4 = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_SHAPE_Y4MD = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$"
+_SHAPE_DMY2 = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}$"
+_SHAPE_COMPACT = r"^[0-9]{8}$"
 
 
 def clean_date_text(col: Column | str) -> Column:
@@ -39,24 +45,89 @@ def clean_date_text(col: Column | str) -> Column:
     return F.when(~t.isin(*DATE_NULL_TOKENS), t)
 
 
-def _serial_day(t: Column) -> Column:
-    n = F.when(t.rlike(_DECIMAL), t.try_cast("double"))
-    in_range = (n > SERIAL_LOW) & (n < SERIAL_HIGH)
-    return F.when(in_range, F.date_add(F.lit(SERIAL_EPOCH).cast("date"), F.floor(n).cast("int")))
+def calendar_date(year: Column, month: Column, day: Column) -> Column:
+    """The date for integer parts, or null when they name no calendar day.
+
+    Validity is checked arithmetically before ``make_date`` runs, so invalid
+    input never raises, even under ANSI mode.
+    """
+    plausible = year.between(1, 9999) & month.between(1, 12) & day.between(1, 31)
+    first = F.make_date(year, month, F.lit(1))
+    return F.when(plausible, F.when(day <= F.dayofmonth(F.last_day(first)), F.date_add(first, day - 1)))
+
+
+# Day reading in stages.  Each stage only refers to the previous stage's
+# outputs, so a DataFrame can hold every stage as a column and compute each
+# regular expression once per cell (see ``with_days``); the Column
+# functions below compose the same stages directly.
+
+def _day_stage_part(t: Column) -> dict[str, Column]:
+    """Date part with '.' and '-' read as '/', and the value as a plain decimal number."""
+    return {
+        "p": F.translate(F.regexp_extract(t, _DATE_PART, 1), ".-", "//"),
+        "n": F.when(t.rlike(_DECIMAL), t.try_cast("double")),
+    }
+
+
+def _day_stage_numbers(p: Column) -> dict[str, Column]:
+    """The three numbers of the date part and its shape code."""
+    parts = F.split(p, "/")
+    shape = (F.when(p.rlike(_SHAPE_DMY4), F.lit(1)).when(p.rlike(_SHAPE_Y4MD), F.lit(2))
+             .when(p.rlike(_SHAPE_DMY2), F.lit(3)).when(p.rlike(_SHAPE_COMPACT), F.lit(4)))
+    return {"a": F.get(parts, 0).try_cast("int"), "b": F.get(parts, 1).try_cast("int"),
+            "c": F.get(parts, 2).try_cast("int"), "shape": shape}
+
+
+def _day_candidates(n: Column, p: Column, a: Column, b: Column, c: Column, shape: Column
+                    ) -> list[tuple[str, Column]]:
+    """(form, day) pairs in the order they are tried."""
+    serial = F.when((n > SERIAL_LOW) & (n < SERIAL_HIGH),
+                    F.date_add(F.lit(SERIAL_EPOCH).cast("date"), F.floor(n).cast("int")))
+    compact = calendar_date(F.substring(p, 1, 4).try_cast("int"), F.substring(p, 5, 2).try_cast("int"),
+                            F.substring(p, 7, 2).try_cast("int"))
+    return [
+        ("serial", serial),
+        ("d/M/yyyy", F.when(shape == 1, calendar_date(c, b, a))),
+        ("yyyy/M/d", F.when(shape == 2, calendar_date(a, b, c))),
+        ("M/d/yyyy", F.when(shape == 1, calendar_date(c, a, b))),
+        ("d/M/yy", F.when(shape == 3, calendar_date(c + 2000, b, a))),
+        ("yyyyMMdd", F.when(shape == 4, compact)),
+    ]
+
+
+def _form(raw_null: Column, t: Column, candidates: list[tuple[str, Column]]) -> Column:
+    form = F.when(raw_null, F.lit("null")).when(t.isNull(), F.lit("token"))
+    for name, day in candidates:
+        form = form.when(day.isNotNull(), F.lit(name))
+    return form.otherwise(F.lit("unreadable"))
 
 
-def _day_candidates(t: Column) -> list[tuple[str, Column]]:
-    """(form, day) pairs in the order they are tried; ``t`` is cleaned text."""
-    part = F.regexp_extract(t, _DATE_PART, 1)
-    text = F.when(part != "", F.translate(part, ".-", "//"))
-    readings = [(fmt, F.try_to_date(text, fmt)) for fmt in DAY_READINGS]
-    return [("serial", _serial_day(t))] + readings
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def _read_day(t: Column, as_form: bool, raw_null: Column | None = None) -> Column:
+    def with_part(p: Column) -> Column:
+        n = F.when(t.rlike(_DECIMAL), t.try_cast("double"))
+        nums = _day_stage_numbers(p)
+
+        def with_shape(shape: Column) -> Column:
+            cands = _day_candidates(n, p, nums["a"], nums["b"], nums["c"], shape)
+            if as_form:
+                return _form(raw_null, t, cands)
+            return F.coalesce(*[day for _, day in cands])
+        return _let(nums["shape"], with_shape)
+    return _let(_day_stage_part(t)["p"], with_part)
 
 
 def normalize_day(col: Column | str) -> Column:
-    """Calendar day of a date cell, or null when it cannot be read."""
-    t = clean_date_text(col)
-    return F.coalesce(*[day for _, day in _day_candidates(t)])
+    """Calendar day of a date cell, or null when it cannot be read.
+
+    Convenient for a few values; for tables use ``with_days``, which keeps
+    each stage in whole-stage code generation.
+    """
+    return _let(clean_date_text(col), lambda t: _read_day(t, False))
 
 
 def date_form(col: Column | str) -> Column:
@@ -65,28 +136,62 @@ def date_form(col: Column | str) -> Column:
     ``null`` for a null cell, ``token`` for a placeholder, ``serial``, the first
     successful reading in ``DAY_READINGS``, else ``unreadable``.
     """
-    raw = F.col(col) if isinstance(col, str) else col
-    t = clean_date_text(raw)
-    form = F.when(raw.isNull(), F.lit("null")).when(t.isNull(), F.lit("token"))
-    for name, day in _day_candidates(t):
-        form = form.when(day.isNotNull(), F.lit(name))
-    return form.otherwise(F.lit("unreadable"))
+    raw = _as_col(col)
+    return _let(clean_date_text(raw), lambda t: _read_day(t, True, raw.isNull()))
 
 
-def _clock(t: Column, pattern: str, first: int) -> tuple[Column, Column, Column, Column]:
-    """Hour, minute and second (with fraction) groups; missing parts read as 0."""
-    def group(i: int) -> Column:
-        return F.regexp_extract(t, pattern, i)
+def with_days(df: DataFrame, days: dict[str, Column | str] | None = None,
+              forms: dict[str, Column | str] | None = None) -> DataFrame:
+    """Add calendar-day columns (``days``) and form columns (``forms``) read from raw text.
 
-    def number(i: int) -> Column:
-        g = group(i)
-        return F.when(g == "", F.lit(0)).otherwise(g.cast("int"))
-
-    fraction = F.substring(group(first + 3), 1, 7)
-    seconds = F.concat(F.when(group(first + 2) == "", F.lit("0")).otherwise(group(first + 2)),
-                       fraction).cast("decimal(16,6)")
-    seconds_ok = (group(first + 2) == "") | (group(first + 2).cast("int") < 60)
-    return number(first), number(first + 1), seconds, seconds_ok
+    Each stage of the reading is its own projection, so every regular
+    expression runs once per cell and the generated code stays small.
+    """
+    specs = [(name, src, "day") for name, src in (days or {}).items()] + \
+            [(name, src, "form") for name, src in (forms or {}).items()]
+    tmp = [f"__d{i}" for i in range(len(specs))]
+    out = df.withColumns({f"{k}_t": clean_date_text(src) for k, (_, src, _) in zip(tmp, specs)}
+                         | {f"{k}_z": _as_col(src).isNull() for k, (_, src, kind) in zip(tmp, specs) if kind == "form"})
+    out = out.withColumns({f"{k}_{part}": expr for k in tmp
+                           for part, expr in _day_stage_part(F.col(f"{k}_t")).items()})
+    out = out.withColumns({f"{k}_{part}": expr for k in tmp
+                           for part, expr in _day_stage_numbers(F.col(f"{k}_p")).items()})
+    results = {}
+    for k, (name, _, kind) in zip(tmp, specs):
+        cands = _day_candidates(*[F.col(f"{k}_{x}") for x in ("n", "p", "a", "b", "c", "shape")])
+        if kind == "day":
+            results[name] = F.coalesce(*[day for _, day in cands])
+        else:
+            results[name] = _form(F.col(f"{k}_z"), F.col(f"{k}_t"), cands)
+    out = out.withColumns(results)
+    return out.drop(*[c for c in out.columns if c.startswith("__d")])
+
+
+def _timestamp(date: Column, hour: Column, minute: Column, second: Column) -> Column:
+    """Date plus a clock time, or null when the time is out of range."""
+    ok = hour.between(0, 23) & minute.between(0, 59) & (second >= 0) & (second < 60)
+    return F.when(date.isNotNull() & ok,
+                  F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date), hour, minute, second))
+
+
+def _ts_stage_tokens(t: Column) -> dict[str, Column]:
+    """Layout code (1 year-first, 2 day-first) and the numeric tokens of a date-time."""
+    tokens = F.split(t, "[ T:./-]")
+    n = [F.get(tokens, i) for i in range(7)]
+    return {
+        "kind": F.when(t.rlike(_YEAR_FIRST), F.lit(1)).when(t.rlike(_DAY_FIRST), F.lit(2)),
+        "x": n[0].try_cast("int"), "y": n[1].try_cast("int"), "z": n[2].try_cast("int"),
+        "h": F.coalesce(n[3].try_cast("int"), F.lit(0)), "mi": F.coalesce(n[4].try_cast("int"), F.lit(0)),
+        "s": F.concat(F.coalesce(n[5], F.lit("0")), F.lit("."),
+                      F.coalesce(F.substring(n[6], 1, 6), F.lit("0"))).try_cast("decimal(16,6)"),
+    }
+
+
+def _ts_final(kind: Column, x: Column, y: Column, z: Column, h: Column, mi: Column, s: Column) -> Column:
+    year_first = calendar_date(x, y, z)
+    day_first = F.coalesce(calendar_date(z, y, x), calendar_date(z, x, y))
+    date = F.when(kind == 1, year_first).when(kind == 2, day_first)
+    return _timestamp(date, h, mi, s)
 
 
 def parse_timestamp(col: Column | str) -> Column:
@@ -96,21 +201,24 @@ def parse_timestamp(col: Column | str) -> Column:
     or month-day-year when the day-first reading is not a valid date.
     A time (``H:mm``, optional ``:ss`` and fraction) may follow after a space
     or ``T``.  Anything else, invalid dates and times included, is null.
+    For tables use ``with_timestamps``.
     """
-    t = clean_date_text(col)
-
-    y1, m1, d1 = (F.regexp_extract(t, _YEAR_FIRST, i).cast("int") for i in (1, 2, 3))
-    h1, mi1, s1, ok1 = _clock(t, _YEAR_FIRST, 4)
-    year_first = F.when(
-        t.rlike(_YEAR_FIRST) & ok1, F.try_make_timestamp_ntz(y1, m1, d1, h1, mi1, s1))
-
-    a2, b2, y2 = (F.regexp_extract(t, _DAY_FIRST, i).cast("int") for i in (1, 2, 3))
-    h2, mi2, s2, ok2 = _clock(t, _DAY_FIRST, 4)
-    zero = F.lit(0)
-    day_first_valid = F.try_make_timestamp_ntz(y2, b2, a2, zero, zero, zero).isNotNull()
-    month = F.when(day_first_valid, b2).otherwise(a2)
-    day = F.when(day_first_valid, a2).otherwise(b2)
-    day_first = F.when(
-        t.rlike(_DAY_FIRST) & ok2, F.try_make_timestamp_ntz(y2, month, day, h2, mi2, s2))
-
-    return F.coalesce(year_first, day_first)
+    def body(t: Column) -> Column:
+        tok = _ts_stage_tokens(t)
+        return _ts_final(*[tok[k] for k in ("kind", "x", "y", "z", "h", "mi", "s")])
+    return _let(clean_date_text(col), body)
+
+
+def with_timestamps(df: DataFrame, stamps: dict[str, Column | str]) -> DataFrame:
+    """Add timestamp columns read from raw text, one projection per stage."""
+    tmp = {name: f"__s{i}" for i, name in enumerate(stamps)}
+    out = df.withColumns({f"{tmp[name]}_t": clean_date_text(src) for name, src in stamps.items()})
+    out = out.withColumns({f"{tmp[name]}_{k}": e for name in stamps
+                           for k, e in _ts_stage_tokens(F.col(f"{tmp[name]}_t")).items()})
+    out = out.withColumns({name: _ts_final(*[F.col(f"{tmp[name]}_{k}") for k in ("kind", "x", "y", "z", "h", "mi", "s")])
+                           for name in stamps})
+    return out.drop(*[c for c in out.columns if c.startswith("__s")])
+
+
+def _as_col(col: Column | str) -> Column:
+    return F.col(col) if isinstance(col, str) else col

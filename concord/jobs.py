@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord import config as C
-from concord.functions.dates import parse_timestamp
+from concord.functions.dates import with_days, with_timestamps
 from concord.functions.keys import pad_key, strip_key_prefix, trim_key
 from concord.functions.names import split_name
 from concord.operators.dedup import first_row_per_key
@@ -226,7 +226,7 @@ def parse_timestamps(spark: SparkSession, root: str) -> DataFrame:
     raw = (t["admin_visits"].select(F.col("admit_date").alias("raw"))
            .unionByName(t["clinical_documents"].select(F.col("doc_date").alias("raw")))
            .unionByName(t["procedure_acts"].select(F.col("performed_at").alias("raw"))))
-    return raw.where(F.col("raw").isNotNull()).distinct().select("raw", parse_timestamp("raw").alias("ts"))
+    return with_timestamps(raw.where(F.col("raw").isNotNull()).distinct(), {"ts": "raw"})
 
 
 # Line-level operators ----------------------------------------------------------
@@ -248,15 +248,15 @@ def clinical_first_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def movement_visit_day(spark: SparkSession, root: str) -> DataFrame:
-    from concord.functions.dates import normalize_day
     files = _files(spark, root).where(F.col("header").isNotNull()).select(
         F.col("path").alias("_file"), MF.movement_fallback(F.col("header")).alias("_fb"))
     rows = read_table(spark, root, "clinical_export")
     # One row per file of the manifest, joined by path.
     joined = rows.join(F.broadcast(files), rows["source_path"] == F.col("_file"), "left")
     fallback = F.coalesce(F.col("_fb"), F.lit(False))
-    day = F.when(fallback, normalize_day("admit_date")).otherwise(normalize_day("visit_date"))
-    return joined.select("source_path", "source_row", fallback.alias("fallback"), day.alias("visit_day"))
+    source = joined.select("source_path", "source_row", fallback.alias("fallback"),
+                           F.when(fallback, F.col("admit_date")).otherwise(F.col("visit_date")).alias("_raw"))
+    return with_days(source, {"visit_day": "_raw"}).drop("_raw")
 
 
 # Metrics ---------------------------------------------------------------------------

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from concord import config as C
-from concord.functions.dates import date_form, normalize_day
+from concord.functions.dates import with_days
 from concord.functions.keys import trim_key
 from concord.functions.paths import file_name_of
 from concord.operators.units import is_session_unit, kept_by_unit
@@ -80,8 +80,9 @@ def date_form_profile(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows per (table, date column, written form), every row counted."""
     parts = []
     for table, cols in MAIN_DATE_COLUMNS.items():
-        forms = F.array(*[F.struct(F.lit(c).alias("column_name"), date_form(c).alias("form")) for c in cols])
-        parts.append(tables[table].select(F.lit(table).alias("source_table"), F.explode(forms).alias("f"))
+        typed = with_days(tables[table].select(*cols), forms={f"_f_{c}": c for c in cols})
+        forms = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_f_{c}").alias("form")) for c in cols])
+        parts.append(typed.select(F.lit(table).alias("source_table"), F.explode(forms).alias("f"))
                      .select("source_table", "f.column_name", "f.form"))
     return (_union(parts).groupBy("source_table", "column_name", "form")
             .agg(F.count(F.lit(1)).alias("value_count")))
@@ -94,7 +95,7 @@ def distinct_raw_dates(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def normalize_dates(tables: dict[str, DataFrame]) -> DataFrame:
-    return distinct_raw_dates(tables).select("raw", normalize_day("raw").alias("day"))
+    return with_days(distinct_raw_dates(tables), {"day": "raw"})
 
 
 def input_volumes(tables: dict[str, DataFrame]) -> DataFrame:

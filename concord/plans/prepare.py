@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord.config import ADMIN_SYSTEM, CLINICAL_SYSTEM, PROCEDURE_SYSTEM
-from concord.functions.dates import normalize_day, parse_timestamp
+from concord.functions.dates import with_days, with_timestamps
 from concord.functions.keys import pad_key, strip_key_prefix, trim_key
 from concord.functions.names import split_name
 from concord.functions.paths import file_name_of, folder_of
@@ -86,43 +86,42 @@ def clinical_lines(raw: DataFrame, facts: FileFacts) -> DataFrame:
     """Typed clinical lines of passing files; no line is filtered for its content."""
     rows = facts.passing(raw, "clinical", with_fallback=True)
     fallback = F.coalesce(F.col("fallback"), F.lit(False))
-    visit_raw = F.when(fallback, F.col("admit_date")).otherwise(F.col("visit_date"))
+    rows = rows.withColumn("fallback", fallback).withColumn(
+        "visit_date_raw", F.when(F.col("fallback"), F.col("admit_date")).otherwise(F.col("visit_date")))
+    rows = with_days(rows, {"_admit": "admit_date", "_discharge": "discharge_date", "_visit": "visit_date_raw"})
     return rows.select(
         *_provenance(rows),
         trim_key("stay_id").alias("stay_id"),
-        normalize_day("admit_date").alias("admit_date"),
-        normalize_day("discharge_date").alias("discharge_date"),
-        normalize_day(visit_raw).alias("visit_date"),
+        F.col("_admit").alias("admit_date"), F.col("_discharge").alias("discharge_date"),
+        F.col("_visit").alias("visit_date"),
         "last_name", "first_name", "birth_date", "unit", "excluded", "coding_comment", "review_comment",
         F.col("admit_date").alias("admit_date_raw"), F.col("discharge_date").alias("discharge_date_raw"),
-        visit_raw.alias("visit_date_raw"), fallback.alias("fallback"),
+        "visit_date_raw", "fallback",
     )
 
 
 def admin_stay_rows(raw: DataFrame, facts: FileFacts) -> DataFrame:
     """Typed admin stay rows of passing files, repeats kept."""
-    rows = facts.passing(raw, "admin_stays")
+    rows = with_days(facts.passing(raw, "admin_stays"), {"_admit": "admit_date", "_discharge": "discharge_date"})
     last, first = split_name("full_name")
     return rows.select(
         *_provenance(rows),
         strip_key_prefix("stay_id").alias("stay_id"),
         last.alias("last_name"), first.alias("first_name"), "birth_date",
-        normalize_day("admit_date").alias("admit_date"),
-        normalize_day("discharge_date").alias("discharge_date"),
+        F.col("_admit").alias("admit_date"), F.col("_discharge").alias("discharge_date"),
         F.col("admit_date").alias("admit_date_raw"), F.col("discharge_date").alias("discharge_date_raw"),
     )
 
 
 def admin_session_rows(raw: DataFrame, facts: FileFacts) -> DataFrame:
     """Typed admin session rows of passing files, repeats kept."""
-    rows = facts.passing(raw, "admin_sessions")
+    rows = with_days(facts.passing(raw, "admin_sessions"), {"_visit": "visit_date"})
     last, first = split_name("full_name")
     return rows.select(
         *_provenance(rows),
         trim_key("stay_id").alias("stay_id"),
         last.alias("last_name"), first.alias("first_name"), "birth_date",
-        normalize_day("visit_date").alias("visit_date"),
-        F.col("visit_date").alias("visit_date_raw"),
+        F.col("_visit").alias("visit_date"), F.col("visit_date").alias("visit_date_raw"),
     )
 
 
@@ -208,12 +207,12 @@ def three_way_rows(files: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     facts = FileFacts.from_manifest(files)
     parts = []
     for system, family, table, date_col in THREE_WAY_SOURCES:
-        rows = facts.passing(tables[table], family)
+        rows = with_timestamps(facts.passing(tables[table], family), {"_ts": date_col})
         parts.append(rows.select(
             F.lit(system).alias("system"),
             pad_key("patient_id").alias("patient_id"),
             pad_key("stay_id").alias("stay_id"),
-            parse_timestamp(date_col).alias("ref_ts"),
+            F.col("_ts").alias("ref_ts"),
             file_name_of("source_path").alias("source_file"),
             "source_row", "source_path", folder_of("source_path").alias("folder"),
         ))
