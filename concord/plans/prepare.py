@@ -138,8 +138,9 @@ class MainInputs:
     clinical_lines: DataFrame
     admin_stays: DataFrame | None
     admin_sessions: DataFrame | None
-    folders: DataFrame  # main folders of the manifest
+    scope_values: DataFrame  # distinct scope values, e.g. the main folders of the manifest
     scope: tuple[str, ...] = ()
+    require_admin: bool = True
 
     @property
     def clinical_kept(self) -> DataFrame:
@@ -185,7 +186,7 @@ def prepare_main_inputs(files: DataFrame, clinical: DataFrame, admin_stays: Data
         clinical_lines=clinical_lines(clinical, facts),
         admin_stays=None if admin_stays is None else admin_stay_rows(admin_stays, facts),
         admin_sessions=None if admin_sessions is None else admin_session_rows(admin_sessions, facts),
-        folders=folders,
+        scope_values=folders,
         scope=tuple(scope),
     )
 

@@ -41,7 +41,8 @@ def _empty_like(df: DataFrame) -> DataFrame:
     return df.where(F.lit(False))
 
 
-def in_scopes_with_rows(df: DataFrame, other: DataFrame | None, scope: Sequence[str]) -> DataFrame:
+def in_scopes_with_rows(df: DataFrame, other: DataFrame | None, scope: Sequence[str],
+                        required: bool = True) -> DataFrame:
     """Rows of ``df`` whose scope also has at least one row of ``other``.
 
     With no scope this is one scalar test evaluated once per query.  Per
@@ -50,6 +51,8 @@ def in_scopes_with_rows(df: DataFrame, other: DataFrame | None, scope: Sequence[
     """
     if other is None:
         return _empty_like(df)
+    if not required:
+        return df
     if not scope:
         return df.where(other.select(F.count(F.lit(1))).scalar() > 0)
     present = other.select(*scope).distinct()
@@ -73,7 +76,8 @@ def stay_gap_rows(inputs: MainInputs) -> DataFrame:
         admin_like = inputs.clinical_lines.select(*scope, "stay_id", "last_name", "first_name", "birth_date",
                                                   "admit_date", "discharge_date", "source_path", "source_row")
         admin = _empty_like(admin_like)
-    left = in_scopes_with_rows(unmatched(stays, admin, keys), inputs.admin_stays, scope).select(
+    left = in_scopes_with_rows(unmatched(stays, admin, keys), inputs.admin_stays, scope,
+                               inputs.require_admin).select(
         *scope, "stay_id", "last_name", "first_name", "birth_date", "admit_date", "discharge_date",
         F.lit(C.MISSING_IN_ADMIN).alias("gap_origin"), *NOTE_COLUMNS, "source_path", "source_row")
     right = unmatched(admin, stays, keys).select(
@@ -107,7 +111,7 @@ def session_gap_rows(inputs: MainInputs) -> DataFrame:
         admin = _empty_like(inputs.clinical_lines.select(
             *scope, "stay_id", "last_name", "first_name", "birth_date", "visit_date", "source_path", "source_row"))
     left = in_scopes_with_rows(unmatched(sessions, admin, keys, ["visit_date"]), inputs.admin_sessions,
-                               scope).select(
+                               scope, inputs.require_admin).select(
         *scope, "stay_id", "last_name", "first_name", "birth_date", "visit_date",
         F.lit(C.MISSING_IN_ADMIN).alias("gap_origin"), *NOTE_COLUMNS, "source_path", "source_row")
     right = unmatched(admin, sessions, keys, ["visit_date"]).select(
@@ -282,7 +286,7 @@ def summary_counts(inputs: MainInputs, stay_rows: DataFrame, session_rows: DataF
 
     positions = F.sequence(F.lit(1), F.lit(len(C.SUMMARY_COUNTERS)))
     if scope:
-        grid = inputs.folders.select(*scope, F.explode(positions).alias("position"))
+        grid = inputs.scope_values.select(*scope, F.explode(positions).alias("position"))
     else:
         grid = inputs.clinical_lines.sparkSession.range(1).select(F.explode(positions).alias("position"))
     return (grid.join(counts, [*scope, "position"], "left")

@@ -69,7 +69,7 @@ def test_clinical_stays_against_themselves_leave_only_null_keys(spark, small_roo
                             "first_name", "birth_date", "admit_date", "discharge_date",
                             F.col("admit_date_raw"), F.col("discharge_date_raw"))
     swapped = inputs.__class__(clinical_lines=inputs.clinical_lines, admin_stays=mirrored,
-                               admin_sessions=inputs.admin_sessions, folders=inputs.folders)
+                               admin_sessions=inputs.admin_sessions, scope_values=inputs.scope_values)
     gaps = R.stay_gap_rows(swapped)
     assert gaps.where(F.col("stay_id").isNotNull()).count() == 0
 
