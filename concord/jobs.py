@@ -331,3 +331,16 @@ def unit_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_admin_stays(spark: SparkSession, root: str) -> DataFrame:
     return M.repeated_admin_stays(load_main_inputs(spark, root).admin_stays)
+
+
+# Delivery-format round trips ----------------------------------------------------
+
+def workbook_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    from concord.plans.roundtrip import workbook_round_trip as run
+    return run(spark, _files(spark, root), _tables(spark, root, MAIN_ROW_TABLES), work_dir(spark, "workbooks"))
+
+
+def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    from concord.plans.roundtrip import csv_round_trip as run
+    return run(spark, _tables(spark, root, ("admin_visits", "clinical_documents", "procedure_acts")),
+               work_dir(spark, "csv"))
