@@ -344,3 +344,33 @@ def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     from concord.plans.roundtrip import csv_round_trip as run
     return run(spark, _tables(spark, root, ("admin_visits", "clinical_documents", "procedure_acts")),
                work_dir(spark, "csv"))
+
+
+# Identity, profiles and the gap register ----------------------------------------
+
+def patient_identity_components(spark: SparkSession, root: str) -> DataFrame:
+    from concord.operators.components import component_summary, connected_components
+    t = _tables(spark, root, ("admin_visits", "clinical_documents", "procedure_acts"))
+    edges = None
+    for df in t.values():
+        part = df.select(pad_key("patient_id").alias("patient_id"), pad_key("stay_id").alias("stay_id"))
+        edges = part if edges is None else edges.unionByName(part)
+    edges = edges.where(F.col("patient_id").isNotNull() & F.col("stay_id").isNotNull())
+    return component_summary(edges, connected_components(edges, "patient_id", "stay_id"), "patient_id", "stay_id")
+
+
+def approx_distinct_stays(spark: SparkSession, root: str) -> DataFrame:
+    from concord.plans.profiles import approx_distinct_stays as run
+    return run(_tables(spark, root))
+
+
+def approx_heavy_units(spark: SparkSession, root: str) -> DataFrame:
+    from concord.plans.profiles import heavy_units
+    return heavy_units(read_table(spark, root, "clinical_export"))
+
+
+def gap_register_merge(spark: SparkSession, root: str) -> DataFrame:
+    from concord.plans.register import maintain_register
+    t = _tables(spark, root, MAIN_ROW_TABLES)
+    return maintain_register(spark, _files(spark, root), t["clinical_export"], t["admin_stays"],
+                             t["admin_sessions"], work_dir(spark, "register"))
