@@ -374,3 +374,8 @@ def gap_register_merge(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root, MAIN_ROW_TABLES)
     return maintain_register(spark, _files(spark, root), t["clinical_export"], t["admin_stays"],
                              t["admin_sessions"], work_dir(spark, "register"))
+
+
+def probable_matches_for_gaps(spark: SparkSession, root: str) -> DataFrame:
+    from concord.plans.matching import probable_matches
+    return probable_matches(load_main_inputs(spark, root))
