@@ -9,6 +9,7 @@ path of the file it came from (``source_path``) and its 1-based data line
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 MANIFEST_TABLE = "export_files"
 MAIN_ROW_TABLES = ("clinical_export", "admin_stays", "admin_sessions")
@@ -22,4 +23,21 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One export table as a DataFrame; every data column is text."""
-    return spark.read.parquet(table_path(root, name))
+    return spread(spark.read.parquet(table_path(root, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster's cores when it yields fewer partitions than that.
+
+    A table held in one file with one row group is read by a single task,
+    and key and date cleaning are CPU-bound, so hashing rows over the cores
+    lets every core work (a hash of the row's file and line needs no sort,
+    unlike a round-robin repartition).  Large tables already split into many
+    partitions and pass through untouched, so no shuffle is added at scale.
+    Filters and column pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    key = [c for c in ("source_path", "source_row") if c in df.columns] or df.columns
+    return df.repartition(cores, F.xxhash64(*key))
