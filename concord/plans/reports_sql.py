@@ -132,12 +132,21 @@ fallback AS (
 )"""
 
 _SESSION_LIST = ", ".join(_q(u) for u in SESSION_UNITS)
+_FOLDER = "regexp_extract({}, '^(.*)/[^/]*$', 1)"
 
-# Prepared main inputs: clinical lines, stays (first line per key), sessions,
-# admin stay rows and admin session rows.
-MAIN_CTES = MANIFEST_CTES + f""",
+
+def _main_ctes(by_folder: bool) -> str:
+    """Prepared main inputs: clinical lines, stays (first line per key), sessions, admin rows.
+
+    With ``by_folder`` every row carries its folder and stays are first lines
+    per (folder, key).
+    """
+    fc = f"{_FOLDER.format('c.source_path')} AS folder, " if by_folder else ""
+    fa = f"{_FOLDER.format('a.source_path')} AS folder, " if by_folder else ""
+    part = "folder, " if by_folder else ""
+    return MANIFEST_CTES + f""",
 cl_lines AS (
-  SELECT c.source_path, c.source_row, {trim_sql('c.stay_id')} AS stay_id,
+  SELECT {fc}c.source_path, c.source_row, {trim_sql('c.stay_id')} AS stay_id,
          {day_sql('c.admit_date')} AS admit_date, {day_sql('c.discharge_date')} AS discharge_date,
          CASE WHEN coalesce(fb.fb, false) THEN {day_sql('c.admit_date')} ELSE {day_sql('c.visit_date')} END AS visit_date,
          c.last_name, c.first_name, c.birth_date, c.unit, c.excluded, c.coding_comment, c.review_comment
@@ -149,12 +158,12 @@ cl_kept AS (SELECT * FROM cl_lines WHERE unit IS NULL OR NOT contains(unit, {_q(
 cl_sessions AS (SELECT * FROM cl_kept WHERE coalesce({trim_sql('unit')} IN ({_SESSION_LIST}), false)),
 cl_stays AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY stay_id ORDER BY source_path, source_row) AS rn
+    SELECT *, row_number() OVER (PARTITION BY {part}stay_id ORDER BY source_path, source_row) AS rn
     FROM cl_kept WHERE NOT coalesce({trim_sql('unit')} IN ({_SESSION_LIST}), false)
   ) WHERE rn = 1
 ),
 ad_stays AS (
-  SELECT a.source_path, a.source_row, regexp_extract(a.source_path, '[^/]*$') AS source_file,
+  SELECT {fa}a.source_path, a.source_row, regexp_extract(a.source_path, '[^/]*$') AS source_file,
          {prefix_sql('a.stay_id')} AS stay_id,
          split_part(a.full_name, '/', 1) AS last_name,
          CASE WHEN contains(a.full_name, '/') THEN substr(a.full_name, strpos(a.full_name, '/') + 1) END AS first_name,
@@ -162,131 +171,187 @@ ad_stays AS (
   FROM admin_stays a JOIN (SELECT DISTINCT path FROM passing WHERE family = 'admin_stays') p ON p.path = a.source_path
 ),
 ad_sessions AS (
-  SELECT a.source_path, a.source_row, {trim_sql('a.stay_id')} AS stay_id,
+  SELECT {fa}a.source_path, a.source_row, {trim_sql('a.stay_id')} AS stay_id,
          split_part(a.full_name, '/', 1) AS last_name,
          CASE WHEN contains(a.full_name, '/') THEN substr(a.full_name, strpos(a.full_name, '/') + 1) END AS first_name,
          a.birth_date, {day_sql('a.visit_date')} AS visit_date
   FROM admin_sessions a JOIN (SELECT DISTINCT path FROM passing WHERE family = 'admin_sessions') p ON p.path = a.source_path
 )"""
 
-STAY_GAP_ROWS_CTE = """,
+
+def _same(alias_a: str, alias_b: str, by_folder: bool) -> str:
+    return f" AND {alias_a}.folder = {alias_b}.folder" if by_folder else ""
+
+
+def _stay_gap_rows_cte(by_folder: bool) -> str:
+    f = "folder, " if by_folder else ""
+    scope = "WHERE a2.folder = c.folder" if by_folder else ""
+    return f""",
 stay_gap_rows AS (
-  SELECT stay_id, last_name, first_name, birth_date, admit_date, discharge_date,
+  SELECT {f}stay_id, last_name, first_name, birth_date, admit_date, discharge_date,
          'Manquant dans Hexagone' AS gap_origin, excluded, coding_comment, review_comment, source_path, source_row
   FROM cl_stays c
-  WHERE NOT EXISTS (SELECT 1 FROM ad_stays a WHERE a.stay_id = c.stay_id)
-    AND EXISTS (SELECT 1 FROM ad_stays)
+  WHERE NOT EXISTS (SELECT 1 FROM ad_stays a WHERE a.stay_id = c.stay_id{_same('a', 'c', by_folder)})
+    AND EXISTS (SELECT 1 FROM ad_stays a2 {scope})
   UNION ALL
-  SELECT stay_id, last_name, first_name, birth_date, admit_date, discharge_date,
+  SELECT {f}stay_id, last_name, first_name, birth_date, admit_date, discharge_date,
          'Manquant dans Orbis', NULL, NULL, NULL, source_path, source_row
   FROM ad_stays a
-  WHERE NOT EXISTS (SELECT 1 FROM cl_stays c WHERE c.stay_id = a.stay_id)
+  WHERE NOT EXISTS (SELECT 1 FROM cl_stays c WHERE c.stay_id = a.stay_id{_same('c', 'a', by_folder)})
 )"""
 
-SESSION_GAP_ROWS_CTE = """,
+
+def _session_gap_rows_cte(by_folder: bool) -> str:
+    f = "folder, " if by_folder else ""
+    scope = "WHERE a2.folder = c.folder" if by_folder else ""
+    return f""",
 session_gap_rows AS (
-  SELECT stay_id, last_name, first_name, birth_date, visit_date,
+  SELECT {f}stay_id, last_name, first_name, birth_date, visit_date,
          'Manquant dans Hexagone' AS gap_origin, excluded, coding_comment, review_comment, source_path, source_row
   FROM cl_sessions c
   WHERE NOT EXISTS (SELECT 1 FROM ad_sessions a
-                    WHERE a.stay_id = c.stay_id AND a.visit_date IS NOT DISTINCT FROM c.visit_date)
-    AND EXISTS (SELECT 1 FROM ad_sessions)
+                    WHERE a.stay_id = c.stay_id AND a.visit_date IS NOT DISTINCT FROM c.visit_date
+                    {_same('a', 'c', by_folder)})
+    AND EXISTS (SELECT 1 FROM ad_sessions a2 {scope})
   UNION ALL
-  SELECT stay_id, last_name, first_name, birth_date, visit_date,
+  SELECT {f}stay_id, last_name, first_name, birth_date, visit_date,
          'Manquant dans Orbis', NULL, NULL, NULL, source_path, source_row
   FROM ad_sessions a
   WHERE NOT EXISTS (SELECT 1 FROM cl_sessions c
-                    WHERE c.stay_id = a.stay_id AND c.visit_date IS NOT DISTINCT FROM a.visit_date)
+                    WHERE c.stay_id = a.stay_id AND c.visit_date IS NOT DISTINCT FROM a.visit_date
+                    {_same('c', 'a', by_folder)})
 )"""
 
-MISSING_DISCHARGE_ROWS_CTE = """,
+
+def _missing_rows_cte(by_folder: bool) -> str:
+    f = "c.folder, " if by_folder else ""
+    return f""",
 missing_rows AS (
-  SELECT c.stay_id, c.last_name, c.first_name, c.birth_date, c.admit_date,
+  SELECT {f}c.stay_id, c.last_name, c.first_name, c.birth_date, c.admit_date,
          coalesce(c.discharge_date, a.discharge_date) AS discharge_date,
          CASE WHEN (c.discharge_date IS NULL) <> (a.discharge_date IS NULL) THEN 'Oui' ELSE 'Non' END AS found_elsewhere,
          CASE WHEN c.discharge_date IS NULL AND a.discharge_date IS NOT NULL THEN a.source_file
               WHEN c.discharge_date IS NOT NULL AND a.discharge_date IS NULL THEN 'Orbis'
               ELSE 'Aucun' END AS date_source,
          c.excluded, c.coding_comment, c.review_comment, a.source_path AS admin_path, a.source_row AS admin_row
-  FROM cl_stays c JOIN ad_stays a ON a.stay_id = c.stay_id
+  FROM cl_stays c JOIN ad_stays a ON a.stay_id = c.stay_id{_same('a', 'c', by_folder)}
   WHERE c.discharge_date IS NULL OR a.discharge_date IS NULL
 )"""
 
-# Inpatient stays held by one system only, newest admission first.
-STAY_GAPS_SQL = "WITH " + MAIN_CTES + STAY_GAP_ROWS_CTE + """
-SELECT stay_id, last_name, first_name, birth_date, admit_date, discharge_date, gap_origin,
+
+def _position(order: str, by_folder: bool) -> str:
+    return f"row_number() OVER ({'PARTITION BY folder ' if by_folder else ''}ORDER BY {order}) AS position"
+
+
+def stay_gaps_sql(by_folder: bool = False) -> str:
+    f = "folder, " if by_folder else ""
+    return "WITH " + _main_ctes(by_folder) + _stay_gap_rows_cte(by_folder) + f"""
+SELECT {f}stay_id, last_name, first_name, birth_date, admit_date, discharge_date, gap_origin,
        excluded, coding_comment, review_comment,
-       row_number() OVER (ORDER BY admit_date DESC NULLS LAST, stay_id ASC NULLS LAST,
-                          source_path, source_row) AS position
+       {_position('admit_date DESC NULLS LAST, stay_id ASC NULLS LAST, source_path, source_row', by_folder)}
 FROM stay_gap_rows"""
 
-# Session lines held by one system only, newest visit first.
-SESSION_GAPS_SQL = "WITH " + MAIN_CTES + SESSION_GAP_ROWS_CTE + """
-SELECT stay_id, last_name, first_name, birth_date, visit_date, gap_origin,
+
+def session_gaps_sql(by_folder: bool = False) -> str:
+    f = "folder, " if by_folder else ""
+    return "WITH " + _main_ctes(by_folder) + _session_gap_rows_cte(by_folder) + f"""
+SELECT {f}stay_id, last_name, first_name, birth_date, visit_date, gap_origin,
        excluded, coding_comment, review_comment,
-       row_number() OVER (ORDER BY visit_date DESC NULLS LAST, stay_id ASC NULLS LAST,
-                          source_path, source_row) AS position
+       {_position('visit_date DESC NULLS LAST, stay_id ASC NULLS LAST, source_path, source_row', by_folder)}
 FROM session_gap_rows"""
 
-# Matched stays lacking a discharge date on either side.
-MISSING_DISCHARGE_SQL = "WITH " + MAIN_CTES + MISSING_DISCHARGE_ROWS_CTE + """
-SELECT stay_id, last_name, first_name, birth_date, admit_date, discharge_date, found_elsewhere, date_source,
+
+def missing_discharge_sql(by_folder: bool = False) -> str:
+    f = "folder, " if by_folder else ""
+    return "WITH " + _main_ctes(by_folder) + _missing_rows_cte(by_folder) + f"""
+SELECT {f}stay_id, last_name, first_name, birth_date, admit_date, discharge_date, found_elsewhere, date_source,
        excluded, coding_comment, review_comment,
-       row_number() OVER (ORDER BY admit_date DESC NULLS LAST, stay_id ASC NULLS LAST,
-                          admin_path, admin_row) AS position
+       {_position('admit_date DESC NULLS LAST, stay_id ASC NULLS LAST, admin_path, admin_row', by_folder)}
 FROM missing_rows"""
 
-# The fifteen run counters.
-RECONCILIATION_SUMMARY_SQL = "WITH " + MAIN_CTES + STAY_GAP_ROWS_CTE + SESSION_GAP_ROWS_CTE + \
-    MISSING_DISCHARGE_ROWS_CTE + """,
-counters(position, value) AS (
-  SELECT 1, (SELECT count(*) FROM cl_lines) UNION ALL
-  SELECT 2, (SELECT count(*) FROM cl_kept) UNION ALL
-  SELECT 3, (SELECT count(*) FROM cl_stays) UNION ALL
-  SELECT 4, (SELECT count(*) FROM cl_sessions) UNION ALL
-  SELECT 5, (SELECT count(*) FROM ad_stays) UNION ALL
-  SELECT 6, (SELECT count(*) FROM ad_sessions) UNION ALL
-  SELECT 7, (SELECT count(*) FROM stay_gap_rows) UNION ALL
-  SELECT 8, (SELECT count(*) FROM stay_gap_rows WHERE gap_origin = 'Manquant dans Hexagone') UNION ALL
-  SELECT 9, (SELECT count(*) FROM stay_gap_rows WHERE gap_origin = 'Manquant dans Orbis') UNION ALL
-  SELECT 10, (SELECT count(*) FROM session_gap_rows) UNION ALL
-  SELECT 11, (SELECT count(*) FROM session_gap_rows WHERE gap_origin = 'Manquant dans Hexagone') UNION ALL
-  SELECT 12, (SELECT count(*) FROM session_gap_rows WHERE gap_origin = 'Manquant dans Orbis') UNION ALL
-  SELECT 13, (SELECT count(*) FROM missing_rows) UNION ALL
-  SELECT 14, (SELECT count(*) FROM missing_rows WHERE found_elsewhere = 'Oui') UNION ALL
-  SELECT 15, (SELECT count(*) FROM missing_rows WHERE found_elsewhere = 'Non')
-),
-labels(position, section, indicator) AS (VALUES """ + ", ".join(
-    f"({p}, {_q(s)}, {_q(i)})" for p, s, i in SUMMARY_COUNTERS) + """)
-SELECT CAST(position AS INTEGER) AS position, section, indicator, CAST(value AS BIGINT) AS value
-FROM labels JOIN counters USING (position)"""
 
-# Three-way presence rows from the admission, document and act exports.
-THREE_WAY_CTES = MANIFEST_CTES + f""",
+_LABELS = "(VALUES " + ", ".join(f"({p}, {_q(s)}, {_q(i)})" for p, s, i in SUMMARY_COUNTERS) + \
+    ") AS labels(position, section, indicator)"
+
+
+def summary_sql(by_folder: bool = False) -> str:
+    """The fifteen counters, overall or per main folder (zeros included)."""
+    g = "folder, " if by_folder else ""
+    grp = "GROUP BY folder" if by_folder else ""
+
+    def count(pos: int, table: str, where: str = "TRUE") -> str:
+        return f"SELECT {g}{pos} AS position, count(*) AS value FROM {table} WHERE {where} {grp}"
+
+    counters = " UNION ALL ".join([
+        count(1, "cl_lines"), count(2, "cl_kept"), count(3, "cl_stays"), count(4, "cl_sessions"),
+        count(5, "ad_stays"), count(6, "ad_sessions"),
+        count(7, "stay_gap_rows"), count(8, "stay_gap_rows", "gap_origin = 'Manquant dans Hexagone'"),
+        count(9, "stay_gap_rows", "gap_origin = 'Manquant dans Orbis'"),
+        count(10, "session_gap_rows"), count(11, "session_gap_rows", "gap_origin = 'Manquant dans Hexagone'"),
+        count(12, "session_gap_rows", "gap_origin = 'Manquant dans Orbis'"),
+        count(13, "missing_rows"), count(14, "missing_rows", "found_elsewhere = 'Oui'"),
+        count(15, "missing_rows", "found_elsewhere = 'Non'"),
+    ])
+    if by_folder:
+        grid = ("(SELECT folders.folder, labels.position, labels.section, labels.indicator FROM "
+                "(SELECT DISTINCT folder FROM export_files WHERE list_contains(string_split(folder, '/'), 'main')) "
+                "AS folders CROSS JOIN " + _LABELS + ") AS grid")
+        join = "LEFT JOIN counters USING (folder, position)"
+    else:
+        grid = _LABELS
+        join = "LEFT JOIN counters USING (position)"
+    return ("WITH " + _main_ctes(by_folder) + _stay_gap_rows_cte(by_folder) + _session_gap_rows_cte(by_folder)
+            + _missing_rows_cte(by_folder) + f""",
+counters AS (SELECT {g}position, sum(value) AS value FROM ({counters}) GROUP BY {g}position)
+SELECT {g}CAST(position AS INTEGER) AS position, section, indicator, CAST(coalesce(value, 0) AS BIGINT) AS value
+FROM {grid} {join}""")
+
+
+# Inpatient stays held by one system only, newest admission first.
+STAY_GAPS_SQL = stay_gaps_sql()
+# Session lines held by one system only, newest visit first.
+SESSION_GAPS_SQL = session_gaps_sql()
+# Matched stays lacking a discharge date on either side.
+MISSING_DISCHARGE_SQL = missing_discharge_sql()
+# The fifteen run counters.
+RECONCILIATION_SUMMARY_SQL = summary_sql()
+# The same reports with every main folder reconciled on its own.
+STAY_GAPS_BY_FOLDER_SQL = stay_gaps_sql(by_folder=True)
+SESSION_GAPS_BY_FOLDER_SQL = session_gaps_sql(by_folder=True)
+MISSING_DISCHARGE_BY_FOLDER_SQL = missing_discharge_sql(by_folder=True)
+SUMMARY_BY_FOLDER_SQL = summary_sql(by_folder=True)
+
+
+def _three_way_ctes(by_folder: bool) -> str:
+    f = f"{_FOLDER.format('source_path')} AS folder, " if by_folder else ""
+    g = "folder, " if by_folder else ""
+    return MANIFEST_CTES + f""",
 tw_rows AS (
-  SELECT 'Hexagone' AS system, {pad_sql('patient_id')} AS patient_id, {pad_sql('stay_id')} AS stay_id,
+  SELECT {f}'Hexagone' AS system, {pad_sql('patient_id')} AS patient_id, {pad_sql('stay_id')} AS stay_id,
          {ts_sql('admit_date')} AS ref_ts, source_path, source_row
   FROM admin_visits WHERE source_path IN (SELECT path FROM passing WHERE family = 'tw_admin')
   UNION ALL
-  SELECT 'Orbis', {pad_sql('patient_id')}, {pad_sql('stay_id')}, {ts_sql('doc_date')}, source_path, source_row
+  SELECT {f}'Orbis', {pad_sql('patient_id')}, {pad_sql('stay_id')}, {ts_sql('doc_date')}, source_path, source_row
   FROM clinical_documents WHERE source_path IN (SELECT path FROM passing WHERE family = 'tw_clinical')
   UNION ALL
-  SELECT 'DxCare', {pad_sql('patient_id')}, {pad_sql('stay_id')}, {ts_sql('performed_at')}, source_path, source_row
+  SELECT {f}'DxCare', {pad_sql('patient_id')}, {pad_sql('stay_id')}, {ts_sql('performed_at')}, source_path, source_row
   FROM procedure_acts WHERE source_path IN (SELECT path FROM passing WHERE family = 'tw_procedures')
 ),
 flags AS (
-  SELECT patient_id, stay_id,
+  SELECT {g}patient_id, stay_id,
          bool_or(system = 'Hexagone') AS a, bool_or(system = 'Orbis') AS c, bool_or(system = 'DxCare') AS p,
          min(ref_ts) FILTER (WHERE system = 'Hexagone') AS admin_ts,
          min(ref_ts) FILTER (WHERE system = 'Orbis') AS clinical_ts,
          min(ref_ts) FILTER (WHERE system = 'DxCare') AS procedures_ts
-  FROM tw_rows GROUP BY patient_id, stay_id
+  FROM tw_rows GROUP BY {g}patient_id, stay_id
 )"""
 
-# Presence status of each (patient, stay) across the three systems.
-THREE_WAY_STATUS_SQL = "WITH " + THREE_WAY_CTES + """,
+
+def three_way_status_sql(by_folder: bool = False) -> str:
+    g = "folder, " if by_folder else ""
+    return "WITH " + _three_way_ctes(by_folder) + f""",
 status AS (
-  SELECT CASE WHEN NOT a THEN 'Alerte : Dossier fantôme GAM'
+  SELECT {g}CASE WHEN NOT a THEN 'Alerte : Dossier fantôme GAM'
               WHEN NOT c AND NOT p THEN 'Alerte : Aucune trace clinique'
               WHEN c AND p THEN 'OK'
               ELSE 'Info : Manque dans un logiciel' END AS status,
@@ -296,6 +361,115 @@ status AS (
          admin_ts, clinical_ts, procedures_ts
   FROM flags
 )
-SELECT *, row_number() OVER (ORDER BY status ASC NULLS LAST, stay_id ASC NULLS LAST,
-                             patient_id ASC NULLS LAST) AS position
+SELECT *, {_position('status ASC NULLS LAST, stay_id ASC NULLS LAST, patient_id ASC NULLS LAST', by_folder)}
 FROM status"""
+
+
+# Presence status of each (patient, stay) across the three systems.
+THREE_WAY_STATUS_SQL = three_way_status_sql()
+THREE_WAY_STATUS_BY_FOLDER_SQL = three_way_status_sql(by_folder=True)
+
+# Presence flags and earliest times per (patient, stay) key.
+MULTIWAY_PRESENCE_SQL = "WITH " + _three_way_ctes(False) + """
+SELECT patient_id, stay_id, a AS in_admin, c AS in_clinical, p AS in_procedures,
+       admin_ts, clinical_ts, procedures_ts
+FROM flags"""
+
+# Earliest readable time and row count per system and key.
+EARLIEST_PER_KEY_SQL = "WITH " + _three_way_ctes(False) + """
+SELECT system, patient_id, stay_id, min(ref_ts) AS ref_ts, count(*) AS row_count
+FROM tw_rows GROUP BY system, patient_id, stay_id"""
+
+# Family of each discovered file.
+DISCOVER_FILES_SQL = "WITH " + MANIFEST_CTES + """
+SELECT folder, family, path, file_name FROM discovered"""
+
+# Required columns missing from each discovered file's header.
+HEADER_CHECK_SQL = "WITH " + MANIFEST_CTES + """
+SELECT family, path, len(missing) = 0 AS passes, missing, found FROM checks"""
+
+# Clean key of each distinct raw stay number of the clinical and session exports.
+TRIM_KEYS_SQL = f"""
+SELECT raw, {trim_sql('raw')} AS key FROM (
+  SELECT stay_id AS raw FROM clinical_export UNION SELECT stay_id FROM admin_sessions
+) WHERE raw IS NOT NULL"""
+
+# Admin stay numbers without their family prefix.
+STRIP_KEY_PREFIX_SQL = f"""
+SELECT DISTINCT stay_id AS raw, {prefix_sql('stay_id')} AS key FROM admin_stays WHERE stay_id IS NOT NULL"""
+
+# Zero-padded patient and stay numbers of the three-way exports.
+PAD_KEYS_SQL = f"""
+SELECT raw, {pad_sql('raw')} AS key FROM (
+  SELECT patient_id AS raw FROM admin_visits UNION SELECT stay_id FROM admin_visits
+  UNION SELECT patient_id FROM clinical_documents UNION SELECT stay_id FROM clinical_documents
+  UNION SELECT patient_id FROM procedure_acts UNION SELECT stay_id FROM procedure_acts
+) WHERE raw IS NOT NULL"""
+
+# Last and first names split on the first slash.
+SPLIT_NAMES_SQL = """
+SELECT full_name, split_part(full_name, '/', 1) AS last_name,
+       CASE WHEN contains(full_name, '/') THEN substr(full_name, strpos(full_name, '/') + 1) END AS first_name
+FROM (SELECT full_name FROM admin_stays UNION SELECT full_name FROM admin_sessions)
+WHERE full_name IS NOT NULL"""
+
+# Calendar day of every distinct raw date text of the main exports.
+NORMALIZE_DATES_SQL = f"""
+SELECT raw, {day_sql('raw')} AS day FROM (
+  SELECT admit_date AS raw FROM clinical_export UNION SELECT discharge_date FROM clinical_export
+  UNION SELECT visit_date FROM clinical_export UNION SELECT visit_end FROM clinical_export
+  UNION SELECT admit_date FROM admin_stays UNION SELECT discharge_date FROM admin_stays
+  UNION SELECT visit_date FROM admin_sessions
+) WHERE raw IS NOT NULL"""
+
+# Timestamp of every distinct raw reference date of the three-way exports.
+PARSE_TIMESTAMPS_SQL = f"""
+SELECT raw, {ts_sql('raw')} AS ts FROM (
+  SELECT admit_date AS raw FROM admin_visits UNION SELECT doc_date FROM clinical_documents
+  UNION SELECT performed_at FROM procedure_acts
+) WHERE raw IS NOT NULL"""
+
+# Clinical lines kept by the unit exclusion, and their route.
+EXCLUDE_UNITS_SQL = f"""
+SELECT source_path, source_row, unit FROM clinical_export
+WHERE unit IS NULL OR NOT contains(unit, {_q(EXCLUDED_UNIT)})"""
+ROUTE_BY_UNIT_SQL = f"""
+SELECT source_path, source_row, unit,
+       CASE WHEN coalesce({trim_sql('unit')} IN ({_SESSION_LIST}), false) THEN 'session' ELSE 'stay' END AS route
+FROM clinical_export WHERE unit IS NULL OR NOT contains(unit, {_q(EXCLUDED_UNIT)})"""
+
+# Rows delivered per file of every row table.
+INPUT_VOLUMES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS source_table, source_path AS path, regexp_extract(source_path, '[^/]*$') AS file_name, "
+    f"count(*) AS row_count FROM {t} GROUP BY source_path"
+    for t in ("clinical_export", "admin_stays", "admin_sessions", "admin_visits", "clinical_documents",
+              "procedure_acts"))
+
+# Matched stays with both discharge dates.
+MATCHED_STAYS_SQL = "WITH " + _main_ctes(False) + """
+SELECT c.stay_id, c.discharge_date AS clinical_discharge, a.discharge_date AS admin_discharge,
+       a.source_file AS admin_file, a.source_row AS admin_row
+FROM cl_stays c JOIN ad_stays a ON a.stay_id = c.stay_id"""
+
+# Admin stay numbers on two or more lines, with the files holding them.
+REPEATED_ADMIN_STAYS_SQL = "WITH " + _main_ctes(False) + """
+SELECT stay_id, count(*) AS lines, list_sort(list_distinct(list(source_file))) AS files
+FROM ad_stays WHERE stay_id IS NOT NULL GROUP BY stay_id HAVING count(*) >= 2"""
+
+# Gaps per month of admission or visit.
+GAP_COUNTS_BY_MONTH_SQL = "WITH " + _main_ctes(False) + _stay_gap_rows_cte(False) + \
+    _session_gap_rows_cte(False) + """
+SELECT report, month, gap_origin, count(*) AS gaps FROM (
+  SELECT 'stay_gaps' AS report, CAST(date_trunc('month', admit_date) AS DATE) AS month, gap_origin FROM stay_gap_rows
+  UNION ALL
+  SELECT 'session_gaps', CAST(date_trunc('month', visit_date) AS DATE), gap_origin FROM session_gap_rows
+) GROUP BY report, month, gap_origin"""
+
+# Gaps per delivering file.
+GAPS_BY_SOURCE_FILE_SQL = "WITH " + _main_ctes(False) + _stay_gap_rows_cte(False) + \
+    _session_gap_rows_cte(False) + """
+SELECT report, gap_origin, path, regexp_extract(path, '[^/]*$') AS file_name, count(*) AS gaps FROM (
+  SELECT 'stay_gaps' AS report, gap_origin, source_path AS path FROM stay_gap_rows
+  UNION ALL
+  SELECT 'session_gaps', gap_origin, source_path FROM session_gap_rows
+) GROUP BY report, gap_origin, path"""
