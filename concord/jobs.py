@@ -58,7 +58,7 @@ def missing_discharge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconciliation_summary(spark: SparkSession, root: str) -> DataFrame:
-    return R.reconciliation_summary(load_main_inputs(spark, root))
+    return R.reconciliation_summary(load_main_inputs(spark, root).materialized())
 
 
 def stay_presence(spark: SparkSession, root: str) -> DataFrame:
@@ -106,7 +106,7 @@ def missing_discharge_by_folder(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summary_by_folder(spark: SparkSession, root: str) -> DataFrame:
-    return R.reconciliation_summary(load_main_inputs(spark, root, scope=("folder",)))
+    return R.reconciliation_summary(load_main_inputs(spark, root, scope=("folder",)).materialized())
 
 
 def three_way_status_by_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +134,7 @@ def report_write_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def summary_display(spark: SparkSession, root: str) -> DataFrame:
-    inputs = load_main_inputs(spark, root)
+    inputs = load_main_inputs(spark, root).materialized()
     counts = R.summary_counts(inputs, R.stay_gap_rows(inputs), R.session_gap_rows(inputs),
                               R.missing_discharge_rows(inputs))
     return D.summary_display(counts, dt.datetime.now())
@@ -278,7 +278,7 @@ def input_volumes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def anomaly_counts(spark: SparkSession, root: str) -> DataFrame:
-    inputs = load_main_inputs(spark, root)
+    inputs = load_main_inputs(spark, root).materialized()
     stays = R.stay_gap_rows(inputs)
     sessions = R.session_gap_rows(inputs)
     discharge = R.missing_discharge_rows(inputs)
@@ -300,7 +300,7 @@ def anomaly_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _display_layouts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    inputs = load_main_inputs(spark, root)
+    inputs = load_main_inputs(spark, root).materialized()
     counts = R.summary_counts(inputs, R.stay_gap_rows(inputs), R.session_gap_rows(inputs),
                               R.missing_discharge_rows(inputs))
     return {
@@ -316,12 +316,12 @@ def column_widths(spark: SparkSession, root: str) -> DataFrame:
 
 
 def gaps_by_source_file(spark: SparkSession, root: str) -> DataFrame:
-    inputs = load_main_inputs(spark, root)
+    inputs = load_main_inputs(spark, root).materialized()
     return M.gaps_by_source_file(R.stay_gap_rows(inputs), R.session_gap_rows(inputs))
 
 
 def gap_counts_by_month(spark: SparkSession, root: str) -> DataFrame:
-    inputs = load_main_inputs(spark, root)
+    inputs = load_main_inputs(spark, root).materialized()
     return M.gap_counts_by_month(R.stay_gap_rows(inputs), R.session_gap_rows(inputs))
 
 

@@ -141,6 +141,7 @@ class MainInputs:
     scope_values: DataFrame  # distinct scope values, e.g. the main folders of the manifest
     scope: tuple[str, ...] = ()
     require_admin: bool = True
+    stays: DataFrame | None = None  # first lines per stay, when already computed
 
     @property
     def clinical_kept(self) -> DataFrame:
@@ -157,10 +158,26 @@ class MainInputs:
     @property
     def clinical_stays(self) -> DataFrame:
         """First line per stay key in file order; null keys form one group."""
+        if self.stays is not None:
+            return self.stays
         return first_row_per_key(self.clinical_stay_lines, [*self.scope, "stay_id"])
 
     def scoped(self, scope: Sequence[str]) -> "MainInputs":
-        return replace(self, scope=tuple(scope))
+        return replace(self, scope=tuple(scope), stays=None)
+
+    def materialized(self) -> "MainInputs":
+        """The same inputs prepared once and stored in the shared checkpoint folder.
+
+        Jobs that derive several reports read the cleaned lines and the first
+        line per stay from storage instead of cleaning the raw exports again
+        for every report.
+        """
+        ensure_checkpoint_dir(self.clinical_lines.sparkSession)
+        lines = self.clinical_lines.checkpoint(eager=True)
+        base = replace(self, clinical_lines=lines, stays=None,
+                       admin_stays=None if self.admin_stays is None else self.admin_stays.checkpoint(eager=True),
+                       admin_sessions=None if self.admin_sessions is None else self.admin_sessions.checkpoint(eager=True))
+        return replace(base, stays=base.clinical_stays.checkpoint(eager=True))
 
     def without(self, family: str) -> "MainInputs":
         return replace(self, **{family: None})
