@@ -143,21 +143,23 @@ def summary_display(spark: SparkSession, root: str) -> DataFrame:
 # Ingestion ---------------------------------------------------------------------
 
 def ingest_clinical_export(spark: SparkSession, root: str) -> DataFrame:
-    return I.write_table(I.canonical_clinical(load_main_inputs(spark, root)), work_dir(spark, "clinical"))
+    canonical = I.canonical_clinical(load_main_inputs(spark, root))
+    return I.ingest(canonical, _files(spark, root), _tables(spark, root), work_dir(spark, "clinical"))
 
 
 def ingest_admin_stays(spark: SparkSession, root: str) -> DataFrame:
-    return I.write_table(I.canonical_admin_stays(load_main_inputs(spark, root)), work_dir(spark, "admin-stays"))
+    canonical = I.canonical_admin_stays(load_main_inputs(spark, root))
+    return I.ingest(canonical, _files(spark, root), _tables(spark, root), work_dir(spark, "admin-stays"))
 
 
 def ingest_admin_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return I.write_table(I.canonical_admin_sessions(load_main_inputs(spark, root)),
-                         work_dir(spark, "admin-sessions"))
+    canonical = I.canonical_admin_sessions(load_main_inputs(spark, root))
+    return I.ingest(canonical, _files(spark, root), _tables(spark, root), work_dir(spark, "admin-sessions"))
 
 
 def ingest_three_way(spark: SparkSession, root: str) -> DataFrame:
-    table = I.canonical_three_way(_files(spark, root), _tables(spark, root))
-    return I.write_table(table, work_dir(spark, "three-way"))
+    canonical = I.canonical_three_way(_files(spark, root), _tables(spark, root))
+    return I.ingest(canonical, _files(spark, root), _tables(spark, root), work_dir(spark, "three-way"))
 
 
 def quarantined_files(spark: SparkSession, root: str) -> DataFrame:

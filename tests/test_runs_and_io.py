@@ -140,3 +140,19 @@ def test_heavy_units_hold_every_unit_above_two_percent(spark, small_root):
             assert unit in got and abs(got[unit] - n) <= 0.05 * n
         if n < 0.01 * total:
             assert unit not in got
+
+
+def test_ingestion_keeps_set_aside_rows_with_their_reason(spark, small_root):
+    from concord.plans import ingest as I
+    files = read_table(spark, small_root, "export_files")
+    tables = {t: read_table(spark, small_root, t) for t in
+              ("clinical_export", "admin_stays", "admin_sessions", "admin_visits", "clinical_documents",
+               "procedure_acts")}
+    out = _scratch()
+    canonical = I.ingest(I.canonical_admin_sessions(load_main_inputs(spark, small_root)), files, tables, out)
+    quarantine = spark.read.parquet(f"{out}/quarantine")
+    failing = {r.path: r.row_count for r in I.quarantined_files(files, tables).collect()}
+    assert quarantine.count() == sum(failing.values()) > 0
+    assert quarantine.where(F.size("missing") == 0).count() == 0
+    set_aside = quarantine.where(F.col("family") == "admin_sessions").count()
+    assert canonical.count() + set_aside == tables["admin_sessions"].count()
