@@ -76,7 +76,9 @@ def matched_stays(spark: SparkSession, root: str) -> DataFrame:
 # Three-way check --------------------------------------------------------------
 
 def three_way_status(spark: SparkSession, root: str) -> DataFrame:
-    return R.three_way_status(load_three_way_rows(spark, root))
+    """Three-way status, written as the dated status report and returned as written."""
+    status = R.three_way_status(load_three_way_rows(spark, root))
+    return RUN.write_three_way(status, _today(), work_dir(spark, "three-way-report"))
 
 
 def multiway_presence(spark: SparkSession, root: str) -> DataFrame:

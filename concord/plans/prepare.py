@@ -27,7 +27,7 @@ from concord.functions.names import split_name
 from concord.functions.paths import file_name_of, folder_of
 from concord.operators.dedup import first_row_per_key
 from concord.operators.units import exclude_units, is_session_unit
-from concord.sources.manifest import header_check, movement_fallback
+from concord.sources.manifest import header_check, movement_fallback, require_columns
 from concord.session import ensure_checkpoint_dir
 from concord.sources.tables import MANIFEST_TABLE, read_table
 
@@ -225,7 +225,9 @@ def three_way_rows(files: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     facts = FileFacts.from_manifest(files)
     parts = []
     for system, family, table, date_col in THREE_WAY_SOURCES:
-        rows = with_timestamps(facts.passing(tables[table], family), {"_ts": date_col})
+        source = require_columns(tables[table], ("patient_id", "stay_id", date_col, "source_path", "source_row"),
+                                 table)
+        rows = with_timestamps(facts.passing(source, family), {"_ts": date_col})
         parts.append(rows.select(
             F.lit(system).alias("system"),
             pad_key("patient_id").alias("patient_id"),

@@ -158,3 +158,11 @@ def reader_dispatch(files: DataFrame) -> DataFrame:
         reader = F.when(ext == extension, F.lit(name)).otherwise(reader)
     return (files.where(~F.col("file_name").startswith("~"))
             .select("path", ext.alias("extension"), reader.alias("reader")))
+
+
+def require_columns(df: DataFrame, required, source: str) -> DataFrame:
+    """Return ``df`` unchanged, or fail naming the required columns it lacks and those it has."""
+    missing = [c for c in required if c not in df.columns]
+    if missing:
+        raise ValueError(f"{source} lacks required columns {missing}; found {df.columns}")
+    return df

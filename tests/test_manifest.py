@@ -83,3 +83,11 @@ def test_reader_dispatch_by_extension(spark):
     got = {r.path: (r.extension, r.reader) for r in MF.reader_dispatch(files).collect()}
     assert got == {"/a.XLSX": ("xlsx", "workbook"), "/b.csv": ("csv", "csv"), "/c.parquet": ("parquet", "parquet"),
                    "/d.txt": ("txt", "rejected"), "/e": ("", "rejected")}
+
+
+def test_required_columns_name_what_is_missing(spark):
+    import pytest
+    df = spark.createDataFrame([("1", "2")], "IPP string, NDA string")
+    with pytest.raises(ValueError, match="DATE_ADM"):
+        MF.require_columns(df, ("IPP", "NDA", "DATE_ADM"), "admissions")
+    assert MF.require_columns(df, ("IPP",), "admissions") is df
