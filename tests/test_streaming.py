@@ -44,3 +44,33 @@ def test_volume_stream_restarts_without_double_counting(spark, small_root):
     _deliver(spark, small_root, target, ROW_TABLES, 0)
     final = input_volumes_stream(spark, target, state)
     assert _rows(final) == _rows(jobs.input_volumes(spark, small_root))
+
+
+def test_three_way_stream_restarts_and_ends_equal_to_batch(spark, small_root):
+    from concord.streaming.aggregates import three_way_status_stream
+    from concord.plans import reports as R
+    from concord.plans.prepare import load_three_way_rows
+    tables = ("admin_visits", "clinical_documents", "procedure_acts")
+    target = tempfile.mkdtemp(prefix="run-concord-stream-")
+    state = tempfile.mkdtemp(prefix="run-concord-state-")
+    spark.read.parquet(table_path(small_root, "export_files")).write.parquet(table_path(target, "export_files"))
+    _deliver(spark, small_root, target, tables, 0)
+    three_way_status_stream(spark, target, state)
+    _deliver(spark, small_root, target, tables, 1)
+    final = three_way_status_stream(spark, target, state)
+    assert _rows(final) == _rows(R.three_way_status(load_three_way_rows(spark, small_root)))
+
+
+def test_manifest_watch_handles_a_relisted_file_once(spark, small_root):
+    from concord.streaming.aggregates import manifest_watch
+    target = tempfile.mkdtemp(prefix="run-concord-stream-")
+    state = tempfile.mkdtemp(prefix="run-concord-state-")
+    files = spark.read.parquet(table_path(small_root, "export_files"))
+    files.where(F.col("file_id") % 2 == 0).coalesce(1).write.parquet(table_path(target, "export_files"))
+    manifest_watch(spark, target, state)
+    files.coalesce(1).write.mode("append").parquet(table_path(target, "export_files"))
+    final = manifest_watch(spark, target, state)
+    expected = jobs.header_check(spark, small_root)
+    def key(r):
+        return (r.family, r.path, r.passes, tuple(r.missing), tuple(r.found))
+    assert Counter(map(key, final.collect())) == Counter(map(key, expected.collect()))
