@@ -111,11 +111,11 @@ def learn(inputs: MainInputs, seed: int = 7) -> MatchModel:
     test = assembler.transform(pairs.where(held_out))
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     model = LogisticRegression(maxIter=50, regParam=0.01, labelCol="label").fit(train)
-    judged = model.transform(test).agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a"),
+    measured = model.transform(test).agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("a"),
                                        F.count(F.lit(1)).alias("n")).first()
     trained = train.count()
     train.unpersist()
-    return MatchModel(model, float(judged.a or 0.0), trained)
+    return MatchModel(model, float(measured.a or 0.0), trained)
 
 
 def probable_matches(inputs: MainInputs, min_probability: float = 0.5) -> DataFrame:
