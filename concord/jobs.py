@@ -383,3 +383,20 @@ def gap_register_merge(spark: SparkSession, root: str) -> DataFrame:
 def probable_matches_for_gaps(spark: SparkSession, root: str) -> DataFrame:
     from concord.plans.matching import probable_matches
     return probable_matches(load_main_inputs(spark, root))
+
+
+# Delivered layouts ----------------------------------------------------------------
+
+def stay_gaps_display(spark: SparkSession, root: str) -> DataFrame:
+    """Stay gaps with the delivered headers and dd/MM/yyyy dates, in report order."""
+    return D.ordered(D.render(R.stay_gaps(load_main_inputs(spark, root)), C.STAY_GAPS_DISPLAY))
+
+
+def session_gaps_display(spark: SparkSession, root: str) -> DataFrame:
+    """Session gaps with the delivered headers and dd/MM/yyyy dates, in report order."""
+    return D.ordered(D.render(R.session_gaps(load_main_inputs(spark, root)), C.SESSION_GAPS_DISPLAY))
+
+
+def missing_discharge_display(spark: SparkSession, root: str) -> DataFrame:
+    """Missing discharge dates with the delivered headers and dd/MM/yyyy dates, in report order."""
+    return D.ordered(D.render(R.missing_discharge(load_main_inputs(spark, root)), C.MISSING_DISCHARGE_DISPLAY))

@@ -156,3 +156,13 @@ def test_ingestion_keeps_set_aside_rows_with_their_reason(spark, small_root):
     assert quarantine.where(F.size("missing") == 0).count() == 0
     set_aside = quarantine.where(F.col("family") == "admin_sessions").count()
     assert canonical.count() + set_aside == tables["admin_sessions"].count()
+
+
+def test_display_layouts_render_headers_and_day_text(spark, small_root):
+    shown = jobs.stay_gaps_display(spark, small_root)
+    assert shown.columns == ["NDA", "Nom", "Prénom", "Date Naissance", "Date entrée", "Date sortie",
+                             "Origine de l'écart", "Exclu", "Comm. codif. in", "Comm. ctrl. DIM"]
+    days = [r[0] for r in shown.select("`Date entrée`").where("`Date entrée` IS NOT NULL").limit(20).collect()]
+    assert days and all(len(d) == 10 and d[2] == "/" and d[5] == "/" for d in days)
+    assert jobs.missing_discharge_display(spark, small_root).columns[3] == "Date naissance"
+    assert "Date de venue" in jobs.session_gaps_display(spark, small_root).columns
