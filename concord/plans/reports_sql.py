@@ -473,3 +473,194 @@ SELECT report, gap_origin, path, regexp_extract(path, '[^/]*$') AS file_name, co
   UNION ALL
   SELECT 'session_gaps', gap_origin, source_path FROM session_gap_rows
 ) GROUP BY report, gap_origin, path"""
+
+# Readable values against rows present for the six reconciliation date columns.
+DATE_COVERAGE_SQL = "WITH " + _main_ctes(False) + """
+SELECT 'clinical' AS source, 'admit_date' AS column_name, count(admit_date) AS parsed, count(*) AS total FROM cl_kept
+UNION ALL SELECT 'clinical', 'visit_day', count(visit_date), count(*) FROM cl_kept
+UNION ALL SELECT 'clinical', 'discharge_date', count(discharge_date), count(*) FROM cl_kept
+UNION ALL SELECT 'admin_stays', 'admit_date', count(admit_date), count(*) FROM ad_stays
+UNION ALL SELECT 'admin_stays', 'discharge_date', count(discharge_date), count(*) FROM ad_stays
+UNION ALL SELECT 'admin_sessions', 'visit_date', count(visit_date), count(*) FROM ad_sessions"""
+
+# Clinical lines per trimmed unit, with exclusion, route and distinct stays.
+UNIT_ACTIVITY_SQL = f"""
+SELECT u AS unit, coalesce(bool_or(x), false) AS excluded, max(r) AS route, count(*) AS lines,
+       count(DISTINCT k) AS stays
+FROM (
+  SELECT {trim_sql('unit')} AS u, coalesce(contains(unit, {_q(EXCLUDED_UNIT)}), false) AS x,
+         CASE WHEN coalesce(contains(unit, {_q(EXCLUDED_UNIT)}), false) THEN NULL
+              WHEN coalesce({trim_sql('unit')} IN ({_SESSION_LIST}), false) THEN 'session' ELSE 'stay' END AS r,
+         {trim_sql('stay_id')} AS k
+  FROM clinical_export
+) GROUP BY u"""
+
+# First clinical line per inpatient stay, raw dates kept.
+CLINICAL_FIRST_ROWS_SQL = f"""
+SELECT stay_id, source_path, source_row, admit_date, discharge_date FROM (
+  SELECT {trim_sql('stay_id')} AS stay_id, source_path, source_row, admit_date, discharge_date,
+         row_number() OVER (PARTITION BY {trim_sql('stay_id')} ORDER BY source_path, source_row) AS rn
+  FROM clinical_export
+  WHERE (unit IS NULL OR NOT contains(unit, {_q(EXCLUDED_UNIT)}))
+    AND NOT coalesce({trim_sql('unit')} IN ({_SESSION_LIST}), false)
+) WHERE rn = 1"""
+
+# Visit day of every clinical line, with the per-file movement fallback.
+MOVEMENT_VISIT_DAY_SQL = "WITH " + MANIFEST_CTES + f"""
+SELECT c.source_path, c.source_row, coalesce(fb.fb, false) AS fallback,
+       CASE WHEN coalesce(fb.fb, false) THEN {day_sql('c.admit_date')} ELSE {day_sql('c.visit_date')} END AS visit_day
+FROM clinical_export c LEFT JOIN fallback fb ON fb.path = c.source_path"""
+
+# Choice of reader per listed file.
+READER_DISPATCH_SQL = """
+SELECT path, CASE WHEN contains(file_name, '.') THEN lower(regexp_extract(file_name, '[^.]*$')) ELSE '' END AS extension,
+       CASE lower(CASE WHEN contains(file_name, '.') THEN regexp_extract(file_name, '[^.]*$') ELSE '' END)
+            WHEN 'xlsx' THEN 'workbook' WHEN 'xls' THEN 'workbook' WHEN 'csv' THEN 'csv'
+            WHEN 'parquet' THEN 'parquet' ELSE 'rejected' END AS reader
+FROM export_files WHERE NOT starts_with(file_name, '~')"""
+
+# Failing files with the rows they held and the missing columns.
+QUARANTINED_FILES_SQL = "WITH " + MANIFEST_CTES + """,
+row_counts AS (
+  SELECT 'clinical' AS family, source_path AS path, count(*) AS n FROM clinical_export GROUP BY source_path
+  UNION ALL SELECT 'admin_stays', source_path, count(*) FROM admin_stays GROUP BY source_path
+  UNION ALL SELECT 'admin_sessions', source_path, count(*) FROM admin_sessions GROUP BY source_path
+  UNION ALL SELECT 'tw_admin', source_path, count(*) FROM admin_visits GROUP BY source_path
+  UNION ALL SELECT 'tw_clinical', source_path, count(*) FROM clinical_documents GROUP BY source_path
+  UNION ALL SELECT 'tw_procedures', source_path, count(*) FROM procedure_acts GROUP BY source_path
+)
+SELECT c.family, c.path, CAST(coalesce(r.n, 0) AS BIGINT) AS row_count, c.missing
+FROM checks c LEFT JOIN row_counts r ON r.family = c.family AND r.path = c.path
+WHERE len(c.missing) > 0"""
+
+# Canonical admin session rows of passing files.
+INGEST_ADMIN_SESSIONS_SQL = "WITH " + _main_ctes(False) + """
+SELECT regexp_extract(source_path, '[^/]*$') AS source_file, source_row, stay_id, last_name, first_name,
+       birth_date, visit_date
+FROM ad_sessions"""
+
+# Canonical admin stay rows of passing files.
+INGEST_ADMIN_STAYS_SQL = "WITH " + _main_ctes(False) + """
+SELECT source_file, source_row, stay_id, last_name, first_name, birth_date, admit_date, discharge_date
+FROM ad_stays"""
+
+# Canonical clinical lines of passing files.
+INGEST_CLINICAL_EXPORT_SQL = "WITH " + _main_ctes(False) + """
+SELECT regexp_extract(source_path, '[^/]*$') AS source_file, source_row, stay_id, admit_date, discharge_date,
+       visit_date, last_name, first_name, birth_date, unit, excluded, coding_comment, review_comment
+FROM cl_lines"""
+
+# Canonical presence rows of the three-way exports.
+INGEST_THREE_WAY_SQL = "WITH " + _three_way_ctes(False) + """
+SELECT system, patient_id, stay_id, ref_ts, regexp_extract(source_path, '[^/]*$') AS source_file, source_row
+FROM tw_rows"""
+
+# Every stay pair as both, every stay gap as a lone row.
+STAY_PRESENCE_SQL = "WITH " + _main_ctes(False) + _stay_gap_rows_cte(False) + """
+SELECT c.stay_id, 'both' AS presence, c.source_path AS clinical_path, c.source_row AS clinical_row,
+       a.source_path AS admin_path, a.source_row AS admin_row
+FROM cl_stays c JOIN ad_stays a ON a.stay_id = c.stay_id
+UNION ALL
+SELECT stay_id, CASE WHEN gap_origin = 'Manquant dans Hexagone' THEN 'left_only' ELSE 'right_only' END,
+       CASE WHEN gap_origin = 'Manquant dans Hexagone' THEN source_path END,
+       CASE WHEN gap_origin = 'Manquant dans Hexagone' THEN source_row END,
+       CASE WHEN gap_origin = 'Manquant dans Orbis' THEN source_path END,
+       CASE WHEN gap_origin = 'Manquant dans Orbis' THEN source_row END
+FROM stay_gap_rows"""
+
+_KIND_FAMILIES = "(VALUES " + ", ".join(
+    f"({_q(kind)}, {_q(family)})" for kind, families in FOLDER_KINDS.items() for family in families
+) + ") AS kf(kind, family)"
+
+# Files per folder and family with the readiness status.
+AUDIT_MANIFEST_SQL = "WITH " + MANIFEST_CTES + f""",
+folders AS (
+  SELECT DISTINCT folder,
+         CASE WHEN list_contains(string_split(folder, '/'), 'main') THEN 'main'
+              WHEN list_contains(string_split(folder, '/'), 'triple') THEN 'triple' END AS kind
+  FROM export_files
+),
+counts AS (SELECT folder, family, count(*) AS files, count(DISTINCT path) AS distinct_paths
+           FROM discovered GROUP BY folder, family),
+grid AS (
+  SELECT f.folder, kf.family, coalesce(c.files, 0) AS files, coalesce(c.distinct_paths, 0) AS distinct_paths
+  FROM folders f JOIN {_KIND_FAMILIES} ON kf.kind = f.kind
+  LEFT JOIN counts c ON c.folder = f.folder AND c.family = kf.family
+),
+admin AS (SELECT folder, sum(files) FILTER (WHERE family IN ('admin_stays', 'admin_sessions')) AS n
+          FROM grid GROUP BY folder)
+SELECT g.folder, g.family, CAST(g.files AS BIGINT) AS files, CAST(g.distinct_paths AS BIGINT) AS distinct_paths,
+       CASE WHEN g.distinct_paths < g.files THEN 'duplicate path'
+            WHEN g.family IN ('admin_stays', 'admin_sessions') AND coalesce(a.n, 0) = 0 THEN 'missing'
+            WHEN g.family IN ('admin_stays', 'admin_sessions') AND g.files IN (0, 3) THEN 'ok'
+            WHEN g.family IN ('admin_stays', 'admin_sessions') THEN 'partial'
+            WHEN g.files = 0 THEN 'missing'
+            WHEN g.files > 1 THEN 'ambiguous'
+            ELSE 'ok' END AS status
+FROM grid g JOIN admin a USING (folder)"""
+
+# Clean, unique column names of every header cell.
+NORMALIZE_HEADERS_SQL = f"""
+SELECT path, position, raw,
+       CASE WHEN row_number() OVER (PARTITION BY path, {trim_sql('raw')} ORDER BY position) > 1
+            THEN {trim_sql('raw')} || '.' || CAST(row_number() OVER (PARTITION BY path, {trim_sql('raw')}
+                                                                     ORDER BY position) - 1 AS VARCHAR)
+            ELSE {trim_sql('raw')} END AS name
+FROM (
+  SELECT path, CAST(generate_subscripts(header, 1) AS INTEGER) AS position, unnest(header) AS raw
+  FROM export_files WHERE header IS NOT NULL
+)"""
+
+# Session pairs and lone session lines.
+SESSION_PRESENCE_SQL = "WITH " + _main_ctes(False) + _session_gap_rows_cte(False) + """
+SELECT c.stay_id, c.visit_date AS visit_day, 'both' AS presence, c.source_path AS clinical_path,
+       c.source_row AS clinical_row, a.source_path AS admin_path, a.source_row AS admin_row
+FROM cl_sessions c JOIN ad_sessions a ON a.stay_id = c.stay_id AND a.visit_date IS NOT DISTINCT FROM c.visit_date
+UNION ALL
+SELECT stay_id, visit_date, CASE WHEN gap_origin = 'Manquant dans Hexagone' THEN 'left_only' ELSE 'right_only' END,
+       CASE WHEN gap_origin = 'Manquant dans Hexagone' THEN source_path END,
+       CASE WHEN gap_origin = 'Manquant dans Hexagone' THEN source_row END,
+       CASE WHEN gap_origin = 'Manquant dans Orbis' THEN source_path END,
+       CASE WHEN gap_origin = 'Manquant dans Orbis' THEN source_row END
+FROM session_gap_rows"""
+
+# The three-way status in its delivered layout.
+THREE_WAY_DISPLAY_SQL = """
+SELECT status AS "Statut", patient_id AS "IPP", stay_id AS "IEP", found_in AS "Logiciels_trouves",
+       admin_ts AS "Date_Ref_GAM", clinical_ts AS "Date_Ref_Orbis", procedures_ts AS "Date_Ref_DxCare"
+FROM (""" + THREE_WAY_STATUS_SQL + ")"
+
+# Units holding at least 2% of clinical lines.
+APPROX_HEAVY_UNITS_SQL = f"""
+SELECT u AS unit, CAST(n AS DOUBLE) AS est_lines, n / (SELECT count(*) FROM clinical_export) AS share
+FROM (SELECT {trim_sql('unit')} AS u, count(*) AS n FROM clinical_export GROUP BY 1)
+WHERE n >= 0.02 * (SELECT count(*) FROM clinical_export)"""
+
+# Size of each anomaly report in total and per class.
+ANOMALY_COUNTS_SQL = "WITH " + _main_ctes(False) + _stay_gap_rows_cte(False) + _session_gap_rows_cte(False) + \
+    _missing_rows_cte(False) + """,
+tw AS (""" + THREE_WAY_STATUS_SQL + """),
+labels(report, label) AS (VALUES
+  ('stay_gaps', 'Manquant dans Hexagone'), ('stay_gaps', 'Manquant dans Orbis'),
+  ('session_gaps', 'Manquant dans Hexagone'), ('session_gaps', 'Manquant dans Orbis'),
+  ('missing_discharge', 'Oui'), ('missing_discharge', 'Non'),
+  ('missing_discharge_source', 'Orbis'), ('missing_discharge_source', 'Aucun'),
+  ('three_way_status', 'Alerte : Dossier fantôme GAM'), ('three_way_status', 'Alerte : Aucune trace clinique'),
+  ('three_way_status', 'Info : Manque dans un logiciel'), ('three_way_status', 'OK')),
+tagged AS (
+  SELECT 'stay_gaps' AS report, gap_origin AS label FROM stay_gap_rows
+  UNION ALL SELECT 'session_gaps', gap_origin FROM session_gap_rows
+  UNION ALL SELECT 'missing_discharge', found_elsewhere FROM missing_rows
+  UNION ALL SELECT 'missing_discharge_source', date_source FROM missing_rows
+  UNION ALL SELECT 'three_way_status', status FROM tw
+),
+all_labels AS (SELECT report, label FROM labels UNION SELECT report, label FROM tagged
+               WHERE report = 'missing_discharge_source')
+SELECT l.report, l.label, CAST(count(t.label) AS BIGINT) AS row_count
+FROM all_labels l LEFT JOIN tagged t ON t.report = l.report AND t.label = l.label
+GROUP BY l.report, l.label
+UNION ALL
+SELECT r.report, 'total', CAST(count(t.report) AS BIGINT)
+FROM (VALUES ('stay_gaps'), ('session_gaps'), ('missing_discharge'), ('missing_discharge_source'),
+             ('three_way_status')) AS r(report)
+LEFT JOIN tagged t ON t.report = r.report GROUP BY r.report"""

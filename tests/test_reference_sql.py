@@ -30,6 +30,23 @@ CASES = {
     "repeated_admin_stays": (jobs.repeated_admin_stays, Q.REPEATED_ADMIN_STAYS_SQL),
     "gap_counts_by_month": (jobs.gap_counts_by_month, Q.GAP_COUNTS_BY_MONTH_SQL),
     "gaps_by_source_file": (jobs.gaps_by_source_file, Q.GAPS_BY_SOURCE_FILE_SQL),
+    "date_coverage": (jobs.date_coverage, Q.DATE_COVERAGE_SQL),
+    "unit_activity": (jobs.unit_activity, Q.UNIT_ACTIVITY_SQL),
+    "clinical_first_rows": (jobs.clinical_first_rows, Q.CLINICAL_FIRST_ROWS_SQL),
+    "movement_visit_day": (jobs.movement_visit_day, Q.MOVEMENT_VISIT_DAY_SQL),
+    "reader_dispatch": (jobs.reader_dispatch, Q.READER_DISPATCH_SQL),
+    "quarantined_files": (jobs.quarantined_files, Q.QUARANTINED_FILES_SQL),
+    "ingest_admin_sessions": (jobs.ingest_admin_sessions, Q.INGEST_ADMIN_SESSIONS_SQL),
+    "ingest_admin_stays": (jobs.ingest_admin_stays, Q.INGEST_ADMIN_STAYS_SQL),
+    "ingest_clinical_export": (jobs.ingest_clinical_export, Q.INGEST_CLINICAL_EXPORT_SQL),
+    "ingest_three_way": (jobs.ingest_three_way, Q.INGEST_THREE_WAY_SQL),
+    "stay_presence": (jobs.stay_presence, Q.STAY_PRESENCE_SQL),
+    "audit_manifest": (jobs.audit_manifest, Q.AUDIT_MANIFEST_SQL),
+    "normalize_headers": (jobs.normalize_headers, Q.NORMALIZE_HEADERS_SQL),
+    "session_presence": (jobs.session_presence, Q.SESSION_PRESENCE_SQL),
+    "three_way_display": (jobs.three_way_display, Q.THREE_WAY_DISPLAY_SQL),
+    "approx_heavy_units": (jobs.approx_heavy_units, Q.APPROX_HEAVY_UNITS_SQL),
+    "anomaly_counts": (jobs.anomaly_counts, Q.ANOMALY_COUNTS_SQL),
 }
 
 
