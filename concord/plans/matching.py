@@ -75,13 +75,13 @@ def features(pairs: DataFrame) -> DataFrame:
     edits = F.levenshtein(F.coalesce("l_stay_id", F.lit("")), F.coalesce("r_stay_id", F.lit("")))
     return pairs.select(
         "*",
-        (F.col("l_last_norm") == F.col("r_last_norm")).cast("double").alias("last_match"),
+        F.coalesce((F.col("l_last_norm") == F.col("r_last_norm")).cast("double"), F.lit(0.0)).alias("last_match"),
         F.coalesce((F.col("l_first_norm") == F.col("r_first_norm")).cast("double"), F.lit(0.0)).alias("first_match"),
         F.coalesce((F.col("l_birth_day") == F.col("r_birth_day")).cast("double"), F.lit(0.0)).alias("birth_match"),
         F.coalesce((days <= 1).cast("double"), F.lit(0.0)).alias("admit_close"),
         F.coalesce(F.least(days, F.lit(365)).cast("double"), F.lit(365.0)).alias("admit_days"),
         edits.cast("double").alias("key_edits"),
-        (edits <= 2).cast("double").alias("key_close"),
+        F.coalesce((edits <= 2).cast("double"), F.lit(0.0)).alias("key_close"),
     )
 
 

@@ -18,3 +18,8 @@ def test_matches_pair_gaps_that_differ_only_by_a_number_variant(spark, small_roo
     close = matches.where(F.col("key_edits") <= 2).count()
     assert close > 0, "prefix variants left by the strict cleaning rule are found"
     assert matches.where(F.col("clinical_stay_id").isNull()).count() == 0
+
+
+def test_matches_tolerate_missing_names_and_dates(spark, odd_root):
+    matches = probable_matches(load_main_inputs(spark, odd_root))
+    assert matches.where(F.col("probability").isNull()).count() == 0
