@@ -7,6 +7,11 @@ again are refreshed (and reopened), open gaps that disappeared are closed.
 Each run writes a new version of the register and records itself in a run
 log, so rerunning a merged date changes nothing and a restarted job resumes
 at the first unmerged date.
+
+Runs are incremental: each delivery's rows are added to the bucketed
+reconciliation state used by the streaming jobs, and only the key buckets
+those rows touch are recomputed, so a run costs the size of its delivery
+and of the open gaps rather than of every earlier delivery.
 """
 
 from __future__ import annotations
@@ -68,20 +73,39 @@ def merge_run(register: DataFrame, run: DataFrame, d: dt.date) -> DataFrame:
         F.when(seen, F.col("n")).otherwise(F.col("occurrences")).cast("long").alias("occurrences"))
 
 
+def run_gap_keys(stays: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Gap occurrences per register key from a run's stay and session gap rows."""
+    keyed = stays.select(F.lit("stay_gaps").alias("report"), "stay_id", F.lit(None).cast("date").alias("day"),
+                         "gap_origin").unionByName(
+        sessions.select(F.lit("session_gaps").alias("report"), "stay_id", F.col("visit_date").alias("day"),
+                        "gap_origin"))
+    return keyed.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
+
+
 def maintain_register(spark: SparkSession, files: DataFrame, clinical: DataFrame, admin_stays: DataFrame,
                       admin_sessions: DataFrame, root: str) -> DataFrame:
     """Merge every unmerged delivery date in order; return the register after the last run."""
+    from concord.streaming.reconcile import ReconcileStream
+
     base = root.rstrip("/")
     log_path = f"{base}/_runs"
     done = set()
     if path_exists(spark, log_path):
         done = {r.run_date for r in spark.read.parquet(log_path).collect()}  # one row per delivery date
     current = _latest(spark, base, done)
+    tables = {"clinical_export": clinical, "admin_stays": admin_stays, "admin_sessions": admin_sessions}
+    state = ReconcileStream(spark, files, {t: df.schema for t, df in tables.items()}, f"{base}/_state",
+                            change_log=False)
     for d in run_dates(files):
         if d in done:
-            continue
+            continue  # merged runs already hold their delivery in the state
+        delivery = None
+        for table, df in tables.items():
+            rows = df.where(folder_date(folder_of("source_path")) == F.lit(d)).withColumn("_table", F.lit(table))
+            delivery = rows if delivery is None else delivery.unionByName(rows, allowMissingColumns=True)
+        state.process(delivery, int(d.strftime("%Y%m%d")))
         version = f"{base}/v_{d.strftime('%Y%m%d')}"
-        merged = merge_run(current, gap_keys(files, clinical, admin_stays, admin_sessions, d), d)
+        merged = merge_run(current, run_gap_keys(*state.current_gap_rows()), d)
         merged.write.mode("overwrite").parquet(version)
         spark.createDataFrame([(d,)], "run_date date").write.mode("append").parquet(log_path)
         done.add(d)

@@ -35,11 +35,13 @@ OUTPUTS = ("stays", "sessions", "discharge")
 class ReconcileStream:
     """State of an incremental reconciliation kept under ``state_root``."""
 
-    def __init__(self, spark: SparkSession, files: DataFrame, schemas: dict, state_root: str):
+    def __init__(self, spark: SparkSession, files: DataFrame, schemas: dict, state_root: str,
+                 change_log: bool = True):
         self.spark = spark
         self.files = files
         self.schemas = schemas
         self.root = state_root.rstrip("/")
+        self.change_log = change_log
 
     def _arrived(self, table: str, buckets: list[int], upto: int) -> DataFrame:
         path = f"{self.root}/arrived/{table}"
@@ -80,7 +82,6 @@ class ReconcileStream:
             return
         buckets = sorted(touched)
         new = {k: frozen(v) for k, v in self._state(buckets, batch_id).items()}
-        old = self._state(buckets, batch_id - 1)
         marker_rows = self.spark.createDataFrame([(b,) for b in buckets], "bucket int")
         for name in OUTPUTS:
             marked = new[name].withColumn("_marker", F.lit(False))
@@ -88,6 +89,9 @@ class ReconcileStream:
             replace_partitions(marked.unionByName(markers, allowMissingColumns=True),
                                f"{self.root}/{name}", ["bucket"])
         replace_partitions(new["counters"], f"{self.root}/counters", ["bucket"])
+        if not self.change_log:
+            return
+        old = self._state(buckets, batch_id - 1)
         for name in ("stays", "sessions"):
             added = new[name].exceptAll(old[name]).withColumn("change", F.lit("+"))
             removed = old[name].exceptAll(new[name]).withColumn("change", F.lit("-"))
@@ -106,6 +110,14 @@ class ReconcileStream:
         sessions = counters.where(F.col("position") == 6).agg(F.coalesce(F.sum("value"), F.lit(0)).alias("n"))
         return stays, sessions
 
+    def current_gap_rows(self) -> tuple[DataFrame, DataFrame]:
+        """Current stay and session gap rows, clinical-only gaps kept only once admin rows exist."""
+        stays_n, sessions_n = self._admin_counts()
+        lone = F.col("gap_origin") == C.MISSING_IN_CLINICAL
+        stays = self._rows("stays").where(lone | (stays_n.select("n").scalar() > 0))
+        sessions = self._rows("sessions").where(lone | (sessions_n.select("n").scalar() > 0))
+        return stays, sessions
+
     def stay_gaps(self) -> DataFrame:
         admin, _ = self._admin_counts()
         rows = self._rows("stays")

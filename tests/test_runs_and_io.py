@@ -96,10 +96,19 @@ def test_register_merge_inserts_refreshes_and_closes(spark):
     assert after2[None].occurrences == 3
 
 
-def test_register_rerun_changes_nothing(spark, small_root):
-    first = jobs.gap_register_merge(spark, small_root)
-    assert first.where(F.col("first_seen") > F.col("last_seen")).count() == 0
-    assert first.groupBy("report", "stay_id", "day", "gap_origin").count().where("count > 1").count() == 0
+def test_incremental_register_equals_full_recomputation_and_reruns_are_no_ops(spark, small_root):
+    from concord.plans import register as G
+    files = read_table(spark, small_root, "export_files")
+    t = {n: read_table(spark, small_root, n) for n in ("clinical_export", "admin_stays", "admin_sessions")}
+    expected = spark.createDataFrame([], REGISTER_SCHEMA)
+    for d in G.run_dates(files):
+        full = G.gap_keys(files, t["clinical_export"], t["admin_stays"], t["admin_sessions"], d)
+        expected = merge_run(expected, full, d).checkpoint()
+    root = _scratch()
+    got = G.maintain_register(spark, files, t["clinical_export"], t["admin_stays"], t["admin_sessions"], root)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
+    again = G.maintain_register(spark, files, t["clinical_export"], t["admin_stays"], t["admin_sessions"], root)
+    assert Counter(map(tuple, again.collect())) == Counter(map(tuple, expected.collect()))
 
 
 def test_components_match_a_brute_force_union(spark):
