@@ -1,21 +1,22 @@
 """Stable 1-based positions over a total order, computed without a single-task window.
 
 A window with ``orderBy`` and no ``partitionBy`` moves every row into one
-task.  Instead the rows are range-partitioned and sorted, the result is
-checkpointed so its partitions are fixed, each partition's row count is
-aggregated (one small row per partition), and every row gets its
-partition's offset plus its index inside the partition.
+task.  Instead the rows are range-partitioned and sorted, and in the same
+pass each row is tagged with its partition's index and its index inside
+the partition.  The tagged rows are written once as a table in the shared
+checkpoint folder, which fixes them against recomputation and executor
+loss; each partition's row count (one small row per partition) then gives
+its offset, and a row's position is its partition's offset plus its index.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from concord.session import ensure_checkpoint_dir
+from concord.session import work_dir
 
 _PARTITION_SHIFT = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -28,20 +29,20 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     ``order`` must be total up to identical rows, which may take either
     position.
     """
-    ensure_checkpoint_dir(df.sparkSession)
+    spark = df.sparkSession
     sort_cols = [F.col(c).asc_nulls_last() for c in within] + list(order)
-    ordered = df.orderBy(*sort_cols).persist(StorageLevel.MEMORY_AND_DISK)
-    fixed = ordered.checkpoint(eager=True)
-    ordered.unpersist()
-
     pid = F.spark_partition_id().cast("long")
-    tagged = (fixed.withColumn("_pid", pid)
+    tagged = (df.orderBy(*sort_cols)
+              .withColumn("_pid", pid)
               .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(pid, _PARTITION_SHIFT)))
+    path = work_dir(spark, "positions")
+    tagged.write.mode("overwrite").parquet(path)
+    fixed = spark.read.parquet(path)
     # One row per partition: its size is bounded by the partition count.
-    sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    sizes = fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    ranked = (tagged.join(F.broadcast(offsets), "_pid")
+    ranked = (fixed.join(F.broadcast(offsets), "_pid")
               .withColumn(name, F.col("_offset") + F.col("_local") + 1))
     if within:
         # One row per group; the groups are folders, bounded by the manifest.
