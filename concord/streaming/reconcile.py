@@ -25,7 +25,8 @@ from concord.plans import reports as R
 from concord.plans.prepare import prepare_main_inputs
 from concord.sources.tables import MAIN_ROW_TABLES, MANIFEST_TABLE, read_table
 from concord.streaming.state import (
-    with_fields, bucket_of, frozen, path_exists, read_or_empty, replace_partitions, run_to_end, stream_table,
+    STATE_BUCKETS, bucket_of, frozen, path_exists, read_or_empty, replace_partitions, run_to_end, stream_table,
+    with_fields,
 )
 
 KEY_CLEANERS = {"clinical_export": trim_key, "admin_stays": strip_key_prefix, "admin_sessions": trim_key}
@@ -36,12 +37,13 @@ class ReconcileStream:
     """State of an incremental reconciliation kept under ``state_root``."""
 
     def __init__(self, spark: SparkSession, files: DataFrame, schemas: dict, state_root: str,
-                 change_log: bool = True):
+                 change_log: bool = True, buckets: int = STATE_BUCKETS):
         self.spark = spark
         self.files = files
         self.schemas = schemas
         self.root = state_root.rstrip("/")
         self.change_log = change_log
+        self.buckets = buckets
 
     def _arrived(self, table: str, buckets: list[int], upto: int) -> DataFrame:
         path = f"{self.root}/arrived/{table}"
@@ -53,7 +55,7 @@ class ReconcileStream:
         tables = {t: self._arrived(t, buckets, upto) for t in MAIN_ROW_TABLES}
         inputs = prepare_main_inputs(self.files, tables["clinical_export"], tables["admin_stays"],
                                      tables["admin_sessions"])
-        bucket = bucket_of(F.col("stay_id"))
+        bucket = bucket_of(F.col("stay_id"), buckets=self.buckets)
         inputs = replace(
             inputs,
             clinical_lines=inputs.clinical_lines.withColumn("bucket", bucket),
@@ -72,7 +74,8 @@ class ReconcileStream:
         touched: set[int] = set()
         for table, clean in KEY_CLEANERS.items():
             rows = (batch.where(F.col("_table") == table).select(*self.schemas[table].fieldNames())
-                    .withColumn("bucket", bucket_of(clean("stay_id"))).withColumn("batch_id", F.lit(batch_id)))
+                    .withColumn("bucket", bucket_of(clean("stay_id"), buckets=self.buckets))
+                    .withColumn("batch_id", F.lit(batch_id)))
             rows = frozen(rows)
             buckets = [r.bucket for r in rows.select("bucket").distinct().collect()]  # bounded by bucket count
             if buckets:
@@ -149,8 +152,14 @@ class ReconcileStream:
         return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
 
 
-def start_reconcile_stream(spark: SparkSession, root: str, state_root: str) -> ReconcileStream:
-    """Consume the main export tables as streams until no data is left; return the state."""
+def start_reconcile_stream(spark: SparkSession, root: str, state_root: str,
+                           buckets: int = STATE_BUCKETS) -> ReconcileStream:
+    """Consume the main export tables as streams until no data is left; return the state.
+
+    ``buckets`` sets how finely the state is partitioned by key: a batch
+    rewrites the buckets its keys fall in, so more buckets mean less work per
+    batch on large state (keep it fixed for the life of a state folder).
+    """
     files = read_table(spark, root, MANIFEST_TABLE)
     streams = {t: stream_table(spark, root, t) for t in MAIN_ROW_TABLES}
     schemas = {t: s.schema for t, s in streams.items()}
@@ -158,6 +167,6 @@ def start_reconcile_stream(spark: SparkSession, root: str, state_root: str) -> R
     for table, stream in streams.items():
         tagged = stream.withColumn("_table", F.lit(table))
         union = tagged if union is None else union.unionByName(tagged, allowMissingColumns=True)
-    state = ReconcileStream(spark, files, schemas, state_root)
+    state = ReconcileStream(spark, files, schemas, state_root, buckets=buckets)
     run_to_end(union.writeStream.foreachBatch(state.process), f"{state_root.rstrip('/')}/_checkpoint")
     return state

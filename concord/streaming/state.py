@@ -85,15 +85,15 @@ def frozen(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def upsert_by_key(updates: DataFrame, path: str, keys: Sequence[str]) -> None:
+def upsert_by_key(updates: DataFrame, path: str, keys: Sequence[str], buckets: int = STATE_BUCKETS) -> None:
     """Replace the state rows of updated keys; keys are matched null-safely.
 
     Rows are bucketed by key, and only the buckets holding updated keys are
     read and rewritten.
     """
     spark = updates.sparkSession
-    updates = frozen(updates.withColumn("bucket", bucket_of(*[F.col(k) for k in keys])))
-    touched = [r.bucket for r in updates.select("bucket").distinct().collect()]  # at most STATE_BUCKETS + 1
+    updates = frozen(updates.withColumn("bucket", bucket_of(*[F.col(k) for k in keys], buckets=buckets)))
+    touched = [r.bucket for r in updates.select("bucket").distinct().collect()]  # at most buckets + 1
     if not touched:
         return
     old = read_or_empty(spark, path, updates.schema).where(F.col("bucket").isin(touched))
