@@ -14,15 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _condition(left: DataFrame, right: DataFrame, keys: Sequence[str], null_safe: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & (left[k] == right[k])
-    for k in null_safe:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond
-
-
 def distinct_keys(df: DataFrame, keys: Sequence[str], null_safe: Sequence[str] = (),
                   strict: Sequence[str] = ()) -> DataFrame:
     """Distinct key tuples whose ``strict`` parts are non-null."""
@@ -74,9 +65,7 @@ def presence_join(left: DataFrame, right: DataFrame, keys: Sequence[str], null_s
         cond = cond & (F.col(k) == F.col(f"_r_{k}"))
     for k in null_safe:
         cond = cond & F.col(k).eqNullSafe(F.col(f"_r_{k}"))
-    both = (l.where(F.lit(True) if not keys else F.col(keys[0]).isNotNull())
-            .join(r, cond, "inner")
-            .select(*all_keys, F.lit("both").alias("presence"), *left_names, *right_names))
+    both = l.join(r, cond, "inner").select(*all_keys, F.lit("both").alias("presence"), *left_names, *right_names)
     left_only = (unmatched(left, right, keys, null_safe)
                  .select(*all_keys, F.lit("left_only").alias("presence"), *lsel, *rnull))
     right_only = (unmatched(right, left, keys, null_safe)

@@ -166,3 +166,8 @@ def require_columns(df: DataFrame, required, source: str) -> DataFrame:
     if missing:
         raise ValueError(f"{source} lacks required columns {missing}; found {df.columns}")
     return df
+
+
+def map_columns(df: DataFrame, mapping: dict[str, str], source: str) -> DataFrame:
+    """Check that the vendor columns exist, then rename them to the shared names."""
+    return require_columns(df, list(mapping), source).withColumnsRenamed(mapping)

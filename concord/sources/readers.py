@@ -1,0 +1,49 @@
+"""Reading listed export files with the reader their extension calls for.
+
+Workbooks and CSV files are read into (path, line, cells) rows, Parquet
+datasets as they are; files of other kinds are refused, naming them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from concord.session import local_path
+from concord.sources.csv_files import NULL_TOKENS, read_csv_lines
+from concord.sources.manifest import reader_dispatch
+from concord.sources.workbooks import read_workbooks
+
+
+def read_listed_files(spark: SparkSession, files: DataFrame, folder: str, columns: list[str]) -> DataFrame:
+    """Read every listed file under ``folder`` as (path, line, cells).
+
+    ``files`` is a manifest (path, file_name, header_row, header); ``columns``
+    names the cells read from CSV files.  Rejected kinds raise an error that
+    lists them, before any row is read.
+    """
+    dispatch = reader_dispatch(files)
+    rejected = [r.path for r in dispatch.where(F.col("reader") == "rejected").collect()]  # paths only
+    if rejected:
+        raise ValueError(f"no reader for {rejected}")
+    kinds = {r.reader for r in dispatch.select("reader").distinct().collect()}
+    parts = []
+    if "workbook" in kinds:
+        layout = files.where(F.col("header").isNotNull()).select(
+            F.expr("substring(path, 2)").alias("rel"), "header_row", F.size("header").alias("width"))
+        parts.append(read_workbooks(spark, folder, layout, NULL_TOKENS))
+    if "csv" in kinds:
+        parts.append(read_csv_lines(spark, folder, columns, by_path=False))
+    if "parquet" in kinds:
+        paths = [r.path for r in dispatch.where(F.col("reader") == "parquet").collect()]  # paths only
+        table = spark.read.parquet(*[folder.rstrip("/") + p for p in paths])
+        data = [c for c in table.columns if c not in ("source_path", "source_row")]
+        base = len(local_path(folder.rstrip("/")))
+        path = F.substring(F.regexp_replace(F.col("_metadata.file_path"), "^file:", ""), base + 1, 1 << 20)
+        line = F.col("source_row") if "source_row" in table.columns else F.lit(None).cast("long")
+        parts.append(table.select(path.alias("path"), line.alias("line"),
+                                  F.array(*[F.col(c).cast("string") for c in data]).alias("cells")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

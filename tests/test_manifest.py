@@ -91,3 +91,26 @@ def test_required_columns_name_what_is_missing(spark):
     with pytest.raises(ValueError, match="DATE_ADM"):
         MF.require_columns(df, ("IPP", "NDA", "DATE_ADM"), "admissions")
     assert MF.require_columns(df, ("IPP",), "admissions") is df
+
+
+def test_map_columns_renames_vendor_columns(spark):
+    import pytest
+    df = spark.createDataFrame([("1", "2", "01/05/2024")], "IPP string, NDA string, DATE_ADM string")
+    mapped = MF.map_columns(df, {"IPP": "patient_id", "NDA": "stay_id", "DATE_ADM": "ref_text"}, "admissions")
+    assert mapped.columns == ["patient_id", "stay_id", "ref_text"]
+    with pytest.raises(ValueError, match="IEP"):
+        MF.map_columns(df, {"IEP": "stay_id"}, "admissions")
+
+
+def test_presence_join_pairs_and_lone_rows(spark):
+    from concord.operators.presence import presence_join
+    left = spark.createDataFrame([("1", None, "a"), ("1", None, "b"), ("2", "d", "c"), (None, None, "n")],
+                                 "k string, d string, v string")
+    right = spark.createDataFrame([("1", None, "x"), ("3", "d", "y"), (None, None, "z")],
+                                  "k string, d string, w string")
+    from collections import Counter
+    got = Counter((r.k, r.d, r.presence, r.lv, r.rw) for r in presence_join(
+        left, right, ["k"], ["d"], ["v"], ["w"], ["lv"], ["rw"]).collect())
+    assert got == Counter([("1", None, "both", "a", "x"), ("1", None, "both", "b", "x"),
+                           ("2", "d", "left_only", "c", None), (None, None, "left_only", "n", None),
+                           ("3", "d", "right_only", None, "y"), (None, None, "right_only", None, "z")])

@@ -175,3 +175,26 @@ def test_display_layouts_render_headers_and_day_text(spark, small_root):
     assert days and all(len(d) == 10 and d[2] == "/" and d[5] == "/" for d in days)
     assert jobs.missing_discharge_display(spark, small_root).columns[3] == "Date naissance"
     assert "Date de venue" in jobs.session_gaps_display(spark, small_root).columns
+
+
+def test_listed_files_are_read_by_their_kind(spark):
+    import csv
+    import os
+    import pytest
+    from concord.sources.readers import read_listed_files
+    from concord.sources.workbooks import build_workbook
+    folder = _scratch()
+    # Made-up rows for the test.
+    with open(os.path.join(folder, "a.xlsx"), "wb") as handle:
+        handle.write(build_workbook([["k", "v"], ["1", "x"], ["2", None]]))
+    with open(os.path.join(folder, "b.csv"), "w", newline="", encoding="utf-8") as handle:
+        csv.writer(handle).writerows([["k", "v"], ["3", "y, z"], ["4", "NA"]])
+    files = spark.createDataFrame([("a.xlsx", "/a.xlsx", 0, ["k", "v"]), ("b.csv", "/b.csv", 0, ["k", "v"])],
+                                  "file_name string, path string, header_row int, header array<string>")
+    got = {(r.path, r.line): tuple(r.cells) for r in read_listed_files(spark, files, folder, ["k", "v"]).collect()}
+    assert got == {("/a.xlsx", 1): ("1", "x"), ("/a.xlsx", 2): ("2", None),
+                   ("/b.csv", 1): ("3", "y, z"), ("/b.csv", 2): ("4", None)}
+    odd = spark.createDataFrame([("c.txt", "/c.txt", 0, ["k"])],
+                                "file_name string, path string, header_row int, header array<string>")
+    with pytest.raises(ValueError, match="c.txt"):
+        read_listed_files(spark, odd, folder, ["k"])
