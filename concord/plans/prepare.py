@@ -31,7 +31,7 @@ from concord.sources.manifest import header_check, movement_fallback, require_co
 from concord.session import ensure_checkpoint_dir
 from concord.sources.tables import MANIFEST_TABLE, read_table
 
-BROADCAST_FILE_LIMIT = 1_000_000
+BROADCAST_FILE_LIMIT = 100_000
 
 
 @dataclass(frozen=True)

@@ -129,3 +129,17 @@ def test_per_folder_stays_are_reconciled_within_their_folder(spark, small_root):
     assert per_folder.groupBy("folder").agg(F.min("position").alias("p")).where("p <> 1").count() == 0
     whole = R.stay_gaps(load_main_inputs(spark, small_root))
     assert per_folder.count() >= whole.count()
+
+
+def test_file_facts_give_the_same_rows_local_or_distributed(spark, small_root):
+    from concord.plans.prepare import FileFacts
+    files = read_table(spark, small_root, "export_files")
+    rows = read_table(spark, small_root, "admin_sessions")
+    local = FileFacts.from_manifest(files)
+    distributed = FileFacts.from_manifest(files, limit=0)
+    assert local.small and not distributed.small
+    for family in ("admin_sessions", "clinical"):
+        a = Counter(map(tuple, local.passing(rows, family).collect()))
+        b = Counter(map(tuple, distributed.passing(rows, family).collect()))
+        assert a == b
+    assert local.failing(rows, "admin_sessions").count() == distributed.failing(rows, "admin_sessions").count() > 0
