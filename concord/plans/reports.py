@@ -80,7 +80,10 @@ def stay_gap_rows(inputs: MainInputs) -> DataFrame:
                                inputs.require_admin).select(
         *scope, "stay_id", "last_name", "first_name", "birth_date", "admit_date", "discharge_date",
         F.lit(C.MISSING_IN_ADMIN).alias("gap_origin"), *NOTE_COLUMNS, "source_path", "source_row")
-    right = unmatched(admin, stays, keys).select(
+    # The keys of the first lines per stay are the keys of all stay lines, so the admin side needs no
+    # first-line window unless the stays are already at hand.
+    stay_keys = inputs.stays if inputs.stays is not None else inputs.clinical_stay_lines
+    right = unmatched(admin, stay_keys, keys).select(
         *scope, "stay_id", "last_name", "first_name", "birth_date", "admit_date", "discharge_date",
         F.lit(C.MISSING_IN_CLINICAL).alias("gap_origin"), *_null_notes(), "source_path", "source_row")
     return left.unionByName(right)
