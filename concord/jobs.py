@@ -46,30 +46,37 @@ def _today() -> dt.date:
 # Main reports -----------------------------------------------------------------
 
 def stay_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Inpatient stays held by only one system, newest admission first, with a 1-based position."""
     return R.stay_gaps(load_main_inputs(spark, root))
 
 
 def session_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Treatment-session lines held by only one system, newest visit first, every unmatched line kept."""
     return R.session_gaps(load_main_inputs(spark, root))
 
 
 def missing_discharge(spark: SparkSession, root: str) -> DataFrame:
+    """Stays known to both systems lacking a discharge date on either side, with the recovered date and its source."""
     return R.missing_discharge(load_main_inputs(spark, root))
 
 
 def reconciliation_summary(spark: SparkSession, root: str) -> DataFrame:
+    """The fifteen run counters: input volumes per preparation stage and anomaly report sizes by class."""
     return R.reconciliation_summary(load_main_inputs(spark, root).materialized())
 
 
 def stay_presence(spark: SparkSession, root: str) -> DataFrame:
+    """Every (clinical stay, admin row) pair and every lone stay, marked both, left_only or right_only."""
     return R.stay_presence(load_main_inputs(spark, root))
 
 
 def session_presence(spark: SparkSession, root: str) -> DataFrame:
+    """Every same-day session pair and every lone session line, undated sessions of a stay matching each other."""
     return R.session_presence(load_main_inputs(spark, root))
 
 
 def matched_stays(spark: SparkSession, root: str) -> DataFrame:
+    """Stays known to both systems with both discharge dates side by side and the admin file of each row."""
     return R.matched_stays(load_main_inputs(spark, root))
 
 
@@ -82,60 +89,73 @@ def three_way_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def multiway_presence(spark: SparkSession, root: str) -> DataFrame:
+    """Per (patient, stay) key of the three-way exports: which systems hold it and their earliest times."""
     return R.multiway_presence(load_three_way_rows(spark, root))
 
 
 def earliest_per_key(spark: SparkSession, root: str) -> DataFrame:
+    """Per system and (patient, stay) key: the earliest readable time and the number of rows."""
     return R.earliest_per_key(load_three_way_rows(spark, root))
 
 
 def three_way_display(spark: SparkSession, root: str) -> DataFrame:
+    """The three-way status in its delivered layout and order."""
     return D.ordered(D.three_way_display(R.three_way_status(load_three_way_rows(spark, root))))
 
 
 # Per-folder reports ----------------------------------------------------------
 
 def stay_gaps_by_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Stay gaps with every main export folder reconciled on its own."""
     return R.stay_gaps(load_main_inputs(spark, root, scope=("folder",)))
 
 
 def session_gaps_by_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Session gaps with every main export folder reconciled on its own."""
     return R.session_gaps(load_main_inputs(spark, root, scope=("folder",)))
 
 
 def missing_discharge_by_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Missing discharge dates with every main export folder reconciled on its own."""
     return R.missing_discharge(load_main_inputs(spark, root, scope=("folder",)))
 
 
 def summary_by_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The fifteen counters for every main export folder, zeros included."""
     return R.reconciliation_summary(load_main_inputs(spark, root, scope=("folder",)).materialized())
 
 
 def three_way_status_by_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Three-way status computed separately for every three-way export folder."""
     return R.three_way_status(load_three_way_rows(spark, root), scope=("folder",))
 
 
 # Runs that write ---------------------------------------------------------------
 
 def reconcile_run(spark: SparkSession, root: str) -> DataFrame:
+    """Prepare once, write the four reports for today's date and return the rows written per report."""
     return RUN.reconcile(load_main_inputs(spark, root), _today(), work_dir(spark, "run"))
 
 
 def reconcile_without_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """A whole run with the admin session family skipped: session reporting stays empty."""
     inputs = load_main_inputs(spark, root, skip=("admin_sessions",))
     return RUN.reconcile(inputs, _today(), work_dir(spark, "run"))
 
 
 def reconcile_by_folder(spark: SparkSession, root: str) -> DataFrame:
+    """Audit every main folder, reconcile and write each ready one, and report written or skipped folders."""
     inputs = load_main_inputs(spark, root, scope=("folder",))
     return RUN.reconcile_folders(inputs, _files(spark, root), _today(), work_dir(spark, "folders"))
 
 
 def report_write_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the four delivered reports twice for one date and read them back as text."""
     return RUN.write_round_trip(load_main_inputs(spark, root), _today(), work_dir(spark, "reports"), "parquet")
 
 
 def summary_display(spark: SparkSession, root: str) -> DataFrame:
+    """The run summary in its delivered 24-line layout for the current run time."""
     inputs = load_main_inputs(spark, root).materialized()
     counts = R.summary_counts(inputs, R.stay_gap_rows(inputs), R.session_gap_rows(inputs),
                               R.missing_discharge_rows(inputs))
@@ -145,54 +165,65 @@ def summary_display(spark: SparkSession, root: str) -> DataFrame:
 # Ingestion ---------------------------------------------------------------------
 
 def ingest_clinical_export(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical typed clinical table of files passing the header check, written and read back."""
     canonical = I.canonical_clinical(load_main_inputs(spark, root))
     return I.ingest(canonical, _files(spark, root), _tables(spark, root), work_dir(spark, "clinical"))
 
 
 def ingest_admin_stays(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical admin stay table of files passing the header check, written and read back."""
     canonical = I.canonical_admin_stays(load_main_inputs(spark, root))
     return I.ingest(canonical, _files(spark, root), _tables(spark, root), work_dir(spark, "admin-stays"))
 
 
 def ingest_admin_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical admin session table of files passing the header check, written and read back."""
     canonical = I.canonical_admin_sessions(load_main_inputs(spark, root))
     return I.ingest(canonical, _files(spark, root), _tables(spark, root), work_dir(spark, "admin-sessions"))
 
 
 def ingest_three_way(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical three-way presence table with padded keys and reference times, written and read back."""
     canonical = I.canonical_three_way(_files(spark, root), _tables(spark, root))
     return I.ingest(canonical, _files(spark, root), _tables(spark, root), work_dir(spark, "three-way"))
 
 
 def quarantined_files(spark: SparkSession, root: str) -> DataFrame:
+    """Files failing the header check with the rows they held and the missing columns."""
     return I.quarantined_files(_files(spark, root), _tables(spark, root))
 
 
 # Manifest -------------------------------------------------------------------------
 
 def discover_files(spark: SparkSession, root: str) -> DataFrame:
+    """Input files of each export folder by family, selected by keywords in their names."""
     return MF.discover_files(_files(spark, root))
 
 
 def audit_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Per folder and family: file counts and whether the set of files is usable."""
     return MF.audit_manifest(_files(spark, root))
 
 
 def header_check(spark: SparkSession, root: str) -> DataFrame:
+    """Required columns missing from each discovered file's header."""
     return MF.header_check(_files(spark, root))
 
 
 def normalize_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Trimmed, unique column names for every header cell of every file."""
     return MF.normalize_headers(_files(spark, root))
 
 
 def reader_dispatch(spark: SparkSession, root: str) -> DataFrame:
+    """The reader each listed file needs, from its extension."""
     return MF.reader_dispatch(_files(spark, root))
 
 
 # Cleaning functions over the distinct raw values -----------------------------
 
 def trim_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Clean key of each distinct raw stay number of the clinical and session exports."""
     t = _tables(spark, root, ("clinical_export", "admin_sessions"))
     raw = (t["clinical_export"].select(F.col("stay_id").alias("raw"))
            .unionByName(t["admin_sessions"].select(F.col("stay_id").alias("raw"))))
@@ -200,11 +231,13 @@ def trim_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def strip_key_prefix_values(spark: SparkSession, root: str) -> DataFrame:
+    """Clean key of each distinct raw admin stay number, family prefix removed."""
     raw = read_table(spark, root, "admin_stays").select(F.col("stay_id").alias("raw"))
     return raw.where(F.col("raw").isNotNull()).distinct().select("raw", strip_key_prefix("raw").alias("key"))
 
 
 def pad_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Zero-padded key of each distinct raw patient or stay number of the three-way exports."""
     t = _tables(spark, root, ("admin_visits", "clinical_documents", "procedure_acts"))
     parts = [df.select(F.col(c).alias("raw")) for df in t.values() for c in ("patient_id", "stay_id")]
     raw = parts[0]
@@ -214,6 +247,7 @@ def pad_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_names(spark: SparkSession, root: str) -> DataFrame:
+    """Last and first names of each distinct admin LAST/FIRST name field."""
     t = _tables(spark, root, ("admin_stays", "admin_sessions"))
     raw = t["admin_stays"].select("full_name").unionByName(t["admin_sessions"].select("full_name"))
     last, first = split_name("full_name")
@@ -222,10 +256,12 @@ def split_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar day of each distinct raw date text of the main exports."""
     return M.normalize_dates(_tables(spark, root, MAIN_ROW_TABLES))
 
 
 def parse_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Timestamp of each distinct raw reference date of the three-way exports."""
     t = _tables(spark, root, ("admin_visits", "clinical_documents", "procedure_acts"))
     raw = (t["admin_visits"].select(F.col("admit_date").alias("raw"))
            .unionByName(t["clinical_documents"].select(F.col("doc_date").alias("raw")))
@@ -236,15 +272,18 @@ def parse_timestamps(spark: SparkSession, root: str) -> DataFrame:
 # Line-level operators ----------------------------------------------------------
 
 def exclude_units_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Clinical lines kept by the unit exclusion."""
     return exclude_units(read_table(spark, root, "clinical_export")).select("source_path", "source_row", "unit")
 
 
 def route_by_unit_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Kept clinical lines with their route: session or stay."""
     kept = exclude_units(read_table(spark, root, "clinical_export"))
     return route_by_unit(kept).select("source_path", "source_row", "unit", "route")
 
 
 def clinical_first_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The first clinical line of every inpatient stay, raw dates kept."""
     routed = route_by_unit(exclude_units(read_table(spark, root, "clinical_export")))
     stays = routed.where(F.col("route") == "stay").withColumn("stay_id", trim_key("stay_id"))
     return first_row_per_key(stays, ["stay_id"]).select(
@@ -252,6 +291,7 @@ def clinical_first_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def movement_visit_day(spark: SparkSession, root: str) -> DataFrame:
+    """Visit day of every clinical line, with the per-file movement-column fallback."""
     files = _files(spark, root).where(F.col("header").isNotNull()).select(
         F.col("path").alias("_file"), MF.movement_fallback(F.col("header")).alias("_fb"))
     rows = read_table(spark, root, "clinical_export")
@@ -266,22 +306,27 @@ def movement_visit_day(spark: SparkSession, root: str) -> DataFrame:
 # Metrics ---------------------------------------------------------------------------
 
 def date_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Readable values against rows present for each reconciliation date column."""
     return M.date_coverage(load_main_inputs(spark, root))
 
 
 def sample_dates(spark: SparkSession, root: str) -> DataFrame:
+    """The first three readable values of each reconciliation date column in file order."""
     return M.sample_dates(load_main_inputs(spark, root))
 
 
 def date_form_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per written date form for each raw date column of the main exports."""
     return M.date_form_profile(_tables(spark, root, MAIN_ROW_TABLES))
 
 
 def input_volumes(spark: SparkSession, root: str) -> DataFrame:
+    """Rows delivered per file for every row table."""
     return M.input_volumes(_tables(spark, root))
 
 
 def anomaly_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Size of each anomaly report in total and per class, empty classes included."""
     inputs = load_main_inputs(spark, root).materialized()
     stays = R.stay_gap_rows(inputs)
     sessions = R.session_gap_rows(inputs)
@@ -316,35 +361,42 @@ def _display_layouts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def column_widths(spark: SparkSession, root: str) -> DataFrame:
+    """Display width per column of each delivered report."""
     return M.column_widths(_display_layouts(spark, root)).drop("_i")
 
 
 def gaps_by_source_file(spark: SparkSession, root: str) -> DataFrame:
+    """Stay and session gaps per delivering file."""
     inputs = load_main_inputs(spark, root).materialized()
     return M.gaps_by_source_file(R.stay_gap_rows(inputs), R.session_gap_rows(inputs))
 
 
 def gap_counts_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Stay and session gaps per month and side missing the record."""
     inputs = load_main_inputs(spark, root).materialized()
     return M.gap_counts_by_month(R.stay_gap_rows(inputs), R.session_gap_rows(inputs))
 
 
 def unit_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Clinical lines per trimmed unit with its exclusion, route and distinct stays."""
     return M.unit_activity(read_table(spark, root, "clinical_export"))
 
 
 def repeated_admin_stays(spark: SparkSession, root: str) -> DataFrame:
+    """Admin stay numbers listed on two or more lines, with the files holding them."""
     return M.repeated_admin_stays(load_main_inputs(spark, root).admin_stays)
 
 
 # Delivery-format round trips ----------------------------------------------------
 
 def workbook_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the main exports as workbooks and read them back in parallel."""
     from concord.plans.roundtrip import workbook_round_trip as run
     return run(spark, _files(spark, root), _tables(spark, root, MAIN_ROW_TABLES), work_dir(spark, "workbooks"))
 
 
 def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Write the three-way exports as CSV files and read them back as text."""
     from concord.plans.roundtrip import csv_round_trip as run
     return run(spark, _tables(spark, root, ("admin_visits", "clinical_documents", "procedure_acts")),
                work_dir(spark, "csv"))
@@ -353,6 +405,7 @@ def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
 # Identity, profiles and the gap register ----------------------------------------
 
 def patient_identity_components(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of patient numbers linked through shared stays."""
     from concord.operators.components import component_summary, connected_components
     t = _tables(spark, root, ("admin_visits", "clinical_documents", "procedure_acts"))
     edges = None
@@ -364,16 +417,19 @@ def patient_identity_components(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_stays(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and estimated distinct stay keys per table and folder."""
     from concord.plans.profiles import approx_distinct_stays as run
     return run(_tables(spark, root))
 
 
 def approx_heavy_units(spark: SparkSession, root: str) -> DataFrame:
+    """Units carrying at least 2% of clinical lines, with counts and shares."""
     from concord.plans.profiles import heavy_units
     return heavy_units(read_table(spark, root, "clinical_export"))
 
 
 def gap_register_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The persistent gap register after merging every delivery date in order."""
     from concord.plans.register import maintain_register
     t = _tables(spark, root, MAIN_ROW_TABLES)
     return maintain_register(spark, _files(spark, root), t["clinical_export"], t["admin_stays"],
@@ -381,6 +437,7 @@ def gap_register_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def probable_matches_for_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of clinical-only and admin-only stay gaps likely to be one stay."""
     from concord.plans.matching import probable_matches
     return probable_matches(load_main_inputs(spark, root))
 
