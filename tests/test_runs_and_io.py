@@ -198,3 +198,11 @@ def test_listed_files_are_read_by_their_kind(spark):
                                 "file_name string, path string, header_row int, header array<string>")
     with pytest.raises(ValueError, match="c.txt"):
         read_listed_files(spark, odd, folder, ["k"])
+
+
+def test_command_line_writes_a_job_result(spark, small_root):
+    from concord.__main__ import main
+    out = _scratch() + "/units"
+    main(["approx_heavy_units", small_root, "--out", out, "--format", "csv"])
+    written = spark.read.option("header", True).csv(out)
+    assert written.columns == ["unit", "est_lines", "share"] and written.count() > 0
