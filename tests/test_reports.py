@@ -143,3 +143,11 @@ def test_file_facts_give_the_same_rows_local_or_distributed(spark, small_root):
         b = Counter(map(tuple, distributed.passing(rows, family).collect()))
         assert a == b
     assert local.failing(rows, "admin_sessions").count() == distributed.failing(rows, "admin_sessions").count() > 0
+
+
+def test_skipped_admin_stays_give_empty_stay_reports(spark, small_root):
+    inputs = load_main_inputs(spark, small_root, skip=("admin_stays",))
+    assert R.stay_gaps(inputs).count() == 0 and R.missing_discharge(inputs).count() == 0
+    counters = {r.position: r.value for r in R.reconciliation_summary(inputs).collect()}
+    assert counters[5] == 0 and counters[7] == 0 and counters[13] == 0
+    assert counters[3] > 0 and counters[10] == R.session_gaps(inputs).count()
