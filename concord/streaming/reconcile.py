@@ -85,16 +85,16 @@ class ReconcileStream:
             return
         buckets = sorted(touched)
         new = {k: frozen(v) for k, v in self._state(buckets, batch_id).items()}
+        old = self._previous(buckets, batch_id, new) if self.change_log else None
         marker_rows = self.spark.createDataFrame([(b,) for b in buckets], "bucket int")
         for name in OUTPUTS:
             marked = new[name].withColumn("_marker", F.lit(False))
             markers = marker_rows.withColumn("_marker", F.lit(True))
-            replace_partitions(marked.unionByName(markers, allowMissingColumns=True),
-                               f"{self.root}/{name}", ["bucket"])
+            rows = marked.unionByName(markers, allowMissingColumns=True).withColumn("_batch", F.lit(batch_id))
+            replace_partitions(rows, f"{self.root}/{name}", ["bucket"])
         replace_partitions(new["counters"], f"{self.root}/counters", ["bucket"])
-        if not self.change_log:
+        if old is None:
             return
-        old = self._state(buckets, batch_id - 1)
         for name in ("stays", "sessions"):
             added = new[name].exceptAll(old[name]).withColumn("change", F.lit("+"))
             removed = old[name].exceptAll(new[name]).withColumn("change", F.lit("-"))
@@ -102,10 +102,39 @@ class ReconcileStream:
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batch_id").parquet(f"{self.root}/changes/{name}"))
 
+    def _previous(self, buckets: list[int], batch_id: int, new: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Gap rows of the touched buckets before this batch, for the change log.
+
+        Each state partition records the batch that last wrote it; a bucket
+        already written by this batch (a replay after a restart) has its
+        earlier state recomputed from the arrival tables, all others are read.
+        """
+        out = {}
+        replayed: set[int] = set()
+        stored: dict[str, DataFrame] = {}
+        for name in ("stays", "sessions"):
+            path = f"{self.root}/{name}"
+            if not path_exists(self.spark, path):
+                stored[name] = new[name].where(F.lit(False))
+                continue
+            current = self.spark.read.parquet(path).where(F.col("bucket").isin(buckets))
+            replayed.update(r.bucket for r in current.where(F.col("_batch") == batch_id)
+                            .select("bucket").distinct().collect())  # bounded by the bucket count
+            stored[name] = current.where(~F.col("_marker") & (F.col("_batch") != batch_id)).select(
+                *new[name].columns)
+        recomputed = self._state(sorted(replayed), batch_id - 1) if replayed else None
+        for name in ("stays", "sessions"):
+            rows = stored[name]
+            if recomputed is not None:
+                rows = rows.unionByName(recomputed[name].select(*new[name].columns))
+            out[name] = frozen(rows)
+        return out
+
     # Readers of the current state -----------------------------------------
 
     def _rows(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}").where(~F.col("_marker")).drop("_marker", "bucket")
+        return (self.spark.read.parquet(f"{self.root}/{name}").where(~F.col("_marker"))
+                .drop("_marker", "bucket", "_batch"))
 
     def _admin_counts(self) -> tuple[DataFrame, DataFrame]:
         counters = self.spark.read.parquet(f"{self.root}/counters")

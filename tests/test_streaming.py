@@ -34,6 +34,12 @@ def test_reconcile_stream_restarts_and_ends_equal_to_batch(spark, small_root):
     assert _rows(final.summary()) == _rows(jobs.reconciliation_summary(spark, small_root))
     changes = final.changes("stays")
     assert changes.where(F.col("change") == "-").count() > 0, "late partners retract earlier gaps"
+    columns = ["stay_id", "gap_origin", "source_path", "source_row"]
+    net = Counter()
+    for r in changes.select(*columns, "change").collect():
+        net[tuple(r[c] for c in columns)] += 1 if r.change == "+" else -1
+    stored = Counter(tuple(r) for r in final._rows("stays").select(*columns).collect())
+    assert +net == stored, "added minus retracted rows equal the stored gaps"
 
 
 def test_volume_stream_restarts_without_double_counting(spark, small_root):
