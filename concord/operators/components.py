@@ -1,10 +1,11 @@
-"""Connected components of a bipartite node-link graph by iterative min-label propagation.
+"""Connected components by star contraction.
 
-Each round sends every node's label to its links and back, keeping the
-least; the labels are checkpointed each round so lineage stays short, and
-the loop ends when a round changes no label.  Aggregations by link and by
-node combine partially before their shuffles, so a link shared by many
-nodes does not concentrate raw rows in one task.
+Each round hangs every node's larger neighbours on its smallest one, then
+does the same for its smaller neighbours.  Components shrink to stars around
+their least node in a number of rounds that grows with the logarithm of
+their size, however long their chains are.  Minima are aggregated before
+their shuffles, and the edges are checkpointed once a round so that lineage
+stays short and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -15,24 +16,49 @@ from pyspark.sql import functions as F
 from concord.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, node: str, link: str, max_rounds: int = 10_000) -> DataFrame:
+def linked_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """(node, component) for every node that a link joins to another one.
+
+    ``component`` is the least node reachable.  Links with a null end, and
+    links of a node to itself, join nothing.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    edges = links.where(F.col(left) != F.col(right)).select(
+        F.greatest(left, right).alias("node"), F.least(left, right).alias("near")).distinct()
+    edges, state = _settled(edges)
+    while True:
+        both = edges.union(edges.select("near", "node"))
+        hung = _hang(both).where(F.col("near") > F.col("node")).select(F.col("near").alias("node"), "least").distinct()
+        hung = _hang(hung.withColumnRenamed("least", "near"))
+        edges = hung.select("node", F.col("least").alias("near")).union(
+            hung.where(F.col("near") != F.col("least")).select(F.col("near"), F.col("least"))).distinct()
+        before = state
+        edges, state = _settled(edges)
+        if state == before:
+            roots = edges.select(F.col("near").alias("node")).distinct()
+            return edges.select("node", F.col("near").alias("component")).union(
+                roots.select("node", F.col("node").alias("component")))
+
+
+def _hang(edges: DataFrame) -> DataFrame:
+    """Every edge with the least of its node and the node's neighbours."""
+    least = edges.groupBy("node").agg(F.min("near").alias("least"))
+    return edges.join(least, "node").withColumn("least", F.least("node", "least"))
+
+
+def _settled(edges: DataFrame) -> tuple[DataFrame, tuple]:
+    """The edges written to the checkpoint folder, and a digest of the set."""
+    edges = edges.checkpoint(eager=True)
+    return edges, tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "near"))).first())
+
+
+def connected_components(edges: DataFrame, node: str, link: str) -> DataFrame:
     """(node, component) where component is the least node reachable through shared links."""
-    ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(node, link).where(F.col(node).isNotNull() & F.col(link).isNotNull()).distinct()
-    e = e.checkpoint(eager=True)
-    labels = e.select(node).distinct().withColumn("label", F.col(node)).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        by_link = e.join(labels, node).groupBy(link).agg(F.min("label").alias("link_label"))
-        reached = e.join(by_link, link).groupBy(node).agg(F.min("link_label").alias("reached"))
-        updated = (labels.join(reached, node, "left")
-                   .select(node, F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label"))
-                   .checkpoint(eager=True))
-        changed = (updated.join(labels.withColumnRenamed("label", "previous"), node)
-                   .where(F.col("label") != F.col("previous")).limit(1).count())
-        labels = updated
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    hubs = e.groupBy(link).agg(F.min(node).alias("hub"))
+    linked = linked_components(e.join(hubs, link).select(node, "hub"), node, "hub").withColumnRenamed("node", node)
+    return e.select(node).distinct().join(linked, node, "left") \
+        .select(node, F.coalesce("component", node).alias("component"))
 
 
 def component_summary(edges: DataFrame, components: DataFrame, node: str, link: str) -> DataFrame:
