@@ -12,8 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concord.llm import byte_bpe, near_duplicates, personal_data, token_counts, token_store
-from concord.llm.texts import read_documents
+from concord.llm import (byte_bpe, decontamination, line_dedup, near_duplicates, personal_data, quality_classifier, quality_rules, token_counts,
+                         token_store)
+from concord.llm.texts import read_corpus_table, read_documents
 from concord.session import work_dir
 
 
@@ -73,3 +74,27 @@ def token_totals(spark: SparkSession, root: str) -> DataFrame:
                                         "byte_bpe_50k")
     token_counts.commit_batch(path, "corpus", added=counted)
     return token_counts.totals(spark, path)
+
+
+def quality_votes(spark: SparkSession, root: str) -> DataFrame:
+    """Counts behind the quality rules and the verdict of their weighed votes, per document."""
+    judged = quality_rules.judge_quality(read_documents(spark, root))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", "quality")
+
+
+def site_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document from its words, its source and its language within the source."""
+    return quality_classifier.document_quality(
+        read_documents(spark, root), read_corpus_table(spark, root, "labels"), "source", "lang").drop("row_key")
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark: document, item, place and similarity."""
+    return decontamination.benchmark_matches(
+        read_documents(spark, root), read_corpus_table(spark, root, "benchmark")).drop("row_key")
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the lines removed that an earlier document holds, and their number."""
+    return line_dedup.drop_repeated_lines(read_documents(spark, root)).select("doc_id", "lines_dropped", "text")

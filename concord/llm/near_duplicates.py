@@ -15,10 +15,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concord.llm.texts import utf8
+from concord.llm.texts import row_key, utf8
 from concord.operators.components import linked_components
 from concord.session import ensure_checkpoint_dir
 
@@ -60,10 +60,6 @@ def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int
     return kept.mapInArrow(run, f"id {kept.schema['id'].dataType.simpleString()}, row_key long, fingerprint long")
 
 
-def row_key(id_col: str, text_col: str) -> Column:
-    return F.xxhash64(F.col(id_col), F.col(text_col))
-
-
 def close_pairs(marks: DataFrame, max_bits: int) -> DataFrame:
     """Pairs (a, b) of distinct fingerprints that differ in at most ``max_bits`` bits (3 at most)."""
     if not 0 <= max_bits <= 3:

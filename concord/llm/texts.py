@@ -54,6 +54,11 @@ def utf8(column: str) -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """One number for a row's id and text: rows that repeat both share it, and null ids have one too."""
+    return F.xxhash64(F.col(id_col), F.col(text_col))
+
+
 def lists_of(values: np.ndarray, sizes: Iterable[int], kind: pa.DataType) -> pa.Array:
     """One list per row from the rows' values laid end to end."""
     offsets = np.concatenate(([0], np.cumsum(np.fromiter(sizes, dtype=np.int64))))
