@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concord.llm import (byte_bpe, decontamination, line_dedup, near_duplicates, personal_data, quality_classifier, quality_rules, token_counts,
-                         token_store)
+from concord.llm import (byte_bpe, decontamination, line_dedup, near_duplicates, personal_data, quality_classifier,
+                         quality_rules, token_counts, token_store, toxicity)
 from concord.llm.texts import read_corpus_table, read_documents
 from concord.session import work_dir
 
@@ -98,3 +98,12 @@ def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the lines removed that an earlier document holds, and their number."""
     return line_dedup.drop_repeated_lines(read_documents(spark, root)).select("doc_id", "lines_dropped", "text")
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learned without the third of the labels held out for checking."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    labels = read_corpus_table(spark, root, "labels").where(~held_out)
+    scores = toxicity.score_toxicity(read_documents(spark, root), labels)
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
