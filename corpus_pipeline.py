@@ -44,7 +44,7 @@ def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids of every document that is left, with the text that they decode to."""
     ranks = tokenizer_file("byte_bpe_50k.tiktoken")
     decoded = byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
-    return decoded.select("doc_id", "ids", F.decode("data", F.lit("UTF-8")).alias("text"))
+    return decoded.select("doc_id", "ids", F.decode("data", "UTF-8").alias("text"))
 
 
 STAGES = [

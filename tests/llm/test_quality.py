@@ -35,7 +35,7 @@ def planted(spark):
         text = text + " " + invented_texts(1, seed=1000 + i)[0] + "\n" + " ".join(invented_texts(4, seed=2000 + i))
         if i % 5 == 0:
             words = text.split(" ")
-            text = (" ".join(w for w in words[:40] for _ in range(8)), "### ".join(words), "!! ".join(words).upper())[i // 5 % 3]
+            text = (" ".join(w for w in words[:40] for _ in range(8)), "### ".join(words), "!! ".join(words).upper())[i // 15 % 3]
         rows.append((i, text, f"site{i % 4}", "en", int(i % 5 != 0)))
     return spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, quality int")
 
