@@ -13,7 +13,7 @@ from __future__ import annotations
 import base64
 import functools
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
@@ -87,9 +87,6 @@ class ByteBpe:
         """Token ids of a text; special tokens' names are ordinary text."""
         return np.frombuffer(self.pieces.encode(text), dtype="<u4")
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
     def _piece(self, piece: str) -> bytes:
         return b"".join(map(self.words.__getitem__, self.pattern.findall(piece)))
 
@@ -182,11 +179,21 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
+def parse_ranks(rank_file: bytes) -> dict[bytes, int]:
+    lines = (line.split() for line in rank_file.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in lines}
+
+
 @functools.lru_cache(maxsize=2)
 def coder(rank_file: bytes) -> ByteBpe:
     """The encoder for a rank file's text, built once in each Python process."""
-    lines = (line.split() for line in rank_file.splitlines() if line)
-    return ByteBpe({base64.b64decode(token): int(rank) for token, rank in lines})
+    return ByteBpe(parse_ranks(rank_file))
+
+
+@functools.lru_cache(maxsize=2)
+def token_names(rank_file: bytes) -> dict[int, bytes]:
+    """The bytes of every token id."""
+    return {rank: token for token, rank in parse_ranks(rank_file).items()}
 
 
 def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -217,9 +224,9 @@ def decode(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id", ids_col:
     ranks = encoded.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = coder(ranks.value)
-        for batch in batches:
-            data = [bpe.decode(ids or ()) for ids in batch.column(1).to_pylist()]
+        name = token_names(ranks.value).__getitem__
+        for batch in batches:  # one row's ids at a time: as Python numbers they take much memory
+            data = [b"".join(map(name, ids.values.to_numpy().tolist() if ids.is_valid else ())) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, type=pa.binary())],
                                              names=["id", "ids", "data"])
 
