@@ -42,7 +42,7 @@ class TextEncoder:
         self.added = [t["content"] for t in spec["added_tokens"]]
         self.by_piece = (spec["normalizer"] is None and cut.get("type") == "ByteLevel" and cut.get("use_regex", True)
                          and not cut["add_prefix_space"] and not spec["truncation"] and not spec["padding"])
-        self.pieces = PieceEncoder(self._encode_whole)
+        self.pieces = PieceEncoder(self._encode_whole, limit=500_000)
         self.width = max(self.tokenizer.get_vocab().values()).bit_length()
 
     def _encode_whole(self, text: str) -> bytes:
