@@ -193,6 +193,11 @@ def quarantined_files(spark: SparkSession, root: str) -> DataFrame:
     return I.quarantined_files(_files(spark, root), _tables(spark, root))
 
 
+def quarantined_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of files set aside by the header check, written as a table and returned as written."""
+    return I.write_table(I.quarantined_rows(_files(spark, root), _tables(spark, root)), work_dir(spark, "quarantine"))
+
+
 # Manifest -------------------------------------------------------------------------
 
 def discover_files(spark: SparkSession, root: str) -> DataFrame:
@@ -296,7 +301,7 @@ def movement_visit_day(spark: SparkSession, root: str) -> DataFrame:
         F.col("path").alias("_file"), MF.movement_fallback(F.col("header")).alias("_fb"))
     rows = read_table(spark, root, "clinical_export")
     # One row per file of the manifest, joined by path.
-    joined = rows.join(F.broadcast(files), rows["source_path"] == F.col("_file"), "left")
+    joined = rows.join(files, rows["source_path"] == F.col("_file"), "left")
     fallback = F.coalesce(F.col("_fb"), F.lit(False))
     source = joined.select("source_path", "source_row", fallback.alias("fallback"),
                            F.when(fallback, F.col("admit_date")).otherwise(F.col("visit_date")).alias("_raw"))

@@ -41,14 +41,14 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    ranked = (tagged.join(F.broadcast(offsets), "_pid")
+    ranked = (tagged.join(offsets, "_pid")
               .withColumn(name, F.col("_offset") + F.col("_local") + 1))
     if within:
         # One row per group; the groups are folders, bounded by the manifest.
         starts = ranked.groupBy(*within).agg(F.min(name).alias("_start")).select(
             *[F.col(c).alias(f"_w_{c}") for c in within], "_start")
         cond = [F.col(c).eqNullSafe(F.col(f"_w_{c}")) for c in within]
-        ranked = (ranked.join(F.broadcast(starts), cond)
+        ranked = (ranked.join(starts, cond)
                   .withColumn(name, F.col(name) - F.col("_start") + 1)
                   .drop("_start", *[f"_w_{c}" for c in within]))
     return ranked.drop("_pid", "_local", "_offset")

@@ -5,11 +5,12 @@ or reissued number shows up as two gaps.  Candidate pairs share an exact
 blocking key: (last name, birth day), (birth day, admission day) or
 (last name, admission day), compared after trimming and upper-casing
 names.  Pairs are described by agreement features (names, birth day,
-days between admissions, edits between the stay numbers) and scored by a
-logistic regression learned on stays both systems already agree on:
+days between admissions) and scored by a logistic regression learned on stays both systems already agree on:
 clinical stays paired with their admin rows are positives, and pairs inside
 the same blocks with different numbers are negatives.  A held-out share of
-the training stays measures accuracy.
+the training stays measures accuracy.  Edits between the stay numbers are
+reported but not learned from: agreed stays have equal numbers and gaps
+never do.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ from concord.plans import reports as R
 from concord.plans.prepare import MainInputs
 from concord.session import ensure_checkpoint_dir
 
-FEATURES = ("last_match", "first_match", "birth_match", "admit_close", "admit_days", "key_edits", "key_close")
+FEATURES = ("last_match", "first_match", "birth_match", "admit_close", "admit_days")
+EVIDENCE = (*FEATURES, "key_edits", "key_close")  # reported with the matches
 BLOCKS = (("last_norm", "birth_day"), ("birth_day", "admit_date"), ("last_norm", "admit_date"))
 HELD_OUT_SHARE = 0.2
 
@@ -130,5 +132,5 @@ def probable_matches(inputs: MainInputs, min_probability: float = 0.5) -> DataFr
         F.col("l_last_name").alias("last_name"), F.col("l_first_name").alias("first_name"),
         F.col("l_admit_date").alias("clinical_admit_date"), F.col("r_admit_date").alias("admin_admit_date"),
         F.col("r_source_path").alias("admin_path"), F.col("r_source_row").alias("admin_row"),
-        *[F.col(f) for f in FEATURES if f != "admit_close"],
+        *[F.col(f) for f in EVIDENCE if f != "admit_close"],
         "probability", F.lit(model.held_out_accuracy).alias("model_held_out_accuracy"))

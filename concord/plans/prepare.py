@@ -8,8 +8,7 @@ run prepares them once.
 
 File-level facts (header check, movement-column fallback) come from the
 manifest, which has one row per file.  They are joined to the row tables by
-path with a broadcast when the manifest is within ``BROADCAST_FILE_LIMIT``
-files, checked by counting it, and with a shuffle join beyond that.
+path; Spark chooses the kind of join by the manifest's size.
 """
 
 from __future__ import annotations
@@ -31,50 +30,26 @@ from concord.sources.manifest import header_check, movement_fallback, require_co
 from concord.session import ensure_checkpoint_dir
 from concord.sources.tables import MANIFEST_TABLE, read_table
 
-BROADCAST_FILE_LIMIT = 100_000
-
 
 @dataclass(frozen=True)
 class FileFacts:
     """Per-file facts from the manifest, ready to join to row tables by path."""
 
-    table: DataFrame  # path, family, passes, fallback
-    small: bool
+    checks: DataFrame  # family, path, passes
+    fallbacks: DataFrame  # path, fallback
 
     @staticmethod
-    def from_manifest(files: DataFrame, limit: int = BROADCAST_FILE_LIMIT) -> "FileFacts":
-        """Per-file facts; within ``limit`` files they become a local table.
-
-        Only paths and flags reach the driver, at most ``limit`` of them; a
-        larger manifest stays distributed and is joined with a shuffle.
-        """
-        checks = header_check(files).select("family", "path", "passes")
-        fallback = files.where(F.col("header").isNotNull()).select(
-            "path", movement_fallback(F.col("header")).alias("fallback"))
-        table = checks.join(fallback, "path", "left")
-        rows = table.limit(limit + 1).collect()
-        if len(rows) > limit:
-            ensure_checkpoint_dir(files.sparkSession)
-            return FileFacts(table.checkpoint(eager=True), False)
-        local = files.sparkSession.createDataFrame(rows, table.schema)
-        return FileFacts(local, True)
-
-    def _side(self, df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if self.small else df
+    def from_manifest(files: DataFrame) -> "FileFacts":
+        return FileFacts(header_check(files).select("family", "path", "passes"),
+                         files.where(F.col("header").isNotNull()).select(
+                             F.col("path").alias("_file"), movement_fallback(F.col("header")).alias("fallback")))
 
     def passing(self, rows: DataFrame, family: str, with_fallback: bool = False) -> DataFrame:
         """Rows of ``family`` files whose header passes the check."""
-        cols = ["path"] + (["fallback"] if with_fallback else [])
-        ok = self.table.where((F.col("family") == family) & F.col("passes")).select(*cols).distinct()
-        ok = ok.withColumnRenamed("path", "_file")
-        joined = rows.join(self._side(ok), rows["source_path"] == F.col("_file"), "inner")
-        return joined.drop("_file")
-
-    def failing(self, rows: DataFrame, family: str) -> DataFrame:
-        """Rows of ``family`` files whose header fails the check."""
-        bad = self.table.where((F.col("family") == family) & ~F.col("passes")).select(
-            F.col("path").alias("_file")).distinct()
-        return rows.join(self._side(bad), rows["source_path"] == F.col("_file"), "left_semi")
+        ok = self.checks.where((F.col("family") == family) & F.col("passes")).select(F.col("path").alias("_file"))
+        if with_fallback:
+            ok = ok.join(self.fallbacks, "_file")
+        return rows.join(ok.distinct(), rows["source_path"] == F.col("_file"), "inner").drop("_file")
 
 
 def _provenance(df: DataFrame) -> list:

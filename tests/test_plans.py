@@ -21,7 +21,7 @@ def test_unit_exclusion_reaches_the_clinical_scan(spark, small_root):
 
 def test_key_only_branches_read_only_their_columns(spark, small_root):
     plan = _formatted(R.stay_gap_rows(load_main_inputs(spark, small_root)))
-    assert "ReadSchema: struct<stay_id:string,source_path:string,source_row:bigint>" in plan
+    assert "ReadSchema: struct<stay_id:string,source_path:string>" in plan
 
 
 def test_reports_run_without_python_or_cartesian_products(spark, small_root):

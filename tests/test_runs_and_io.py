@@ -206,3 +206,17 @@ def test_command_line_writes_a_job_result(spark, small_root):
     main(["approx_heavy_units", small_root, "--out", out, "--format", "csv"])
     written = spark.read.option("header", True).csv(out)
     assert written.columns == ["unit", "est_lines", "share"] and written.count() > 0
+
+
+def test_csv_reports_keep_line_breaks(spark, tmp_path):
+    from concord.sources.sinks import read_report, write_report
+    rows = [("1", "first\nsecond"), ("2", 'a "quoted" word')]  # made-up comments
+    write_report(spark.createDataFrame(rows, "stay string, comment string"), str(tmp_path / "report"), "csv")
+    assert sorted(map(tuple, read_report(spark, str(tmp_path / "report"), "csv").collect())) == rows
+
+
+def test_distinct_stays_count_the_empty_key(spark):
+    from concord.plans.profiles import STAY_KEYS, approx_distinct_stays
+    table = spark.createDataFrame([("1", "f/a"), ("", "f/a"), ("2", "f/a"), (None, "f/a")], "stay_id string, source_path string")
+    rows = approx_distinct_stays({name: table for name in STAY_KEYS}).collect()
+    assert {round(r.distinct_stays) for r in rows} == {3} and {r.row_count for r in rows} == {4}
