@@ -79,9 +79,9 @@ class ByteBpe:
         self.pattern = regex.compile(pattern)
         self.halves: dict[int, tuple[int, int]] = {}
         self.prefixes: dict[int, int | None] = {}
-        self.fits: dict[tuple[int, int], bool] = {}
-        self.words = Memo(self._word_bytes)
-        self.pieces = PieceEncoder(self._piece)
+        self.fits: dict[int, bool] = {}
+        self.words = Memo(self._word_bytes, 150_000)
+        self.pieces = PieceEncoder(self._piece, 150_000)
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; special tokens' names are ordinary text."""
@@ -133,11 +133,12 @@ class ByteBpe:
 
     def neighbours(self, left: int, right: int) -> bool:
         """Whether merging leaves these two tokens standing side by side."""
-        known = self.fits.get((left, right))
+        pair = left << 32 | right
+        known = self.fits.get(pair)
         if known is None:
-            if len(self.fits) >= 500_000:
+            if len(self.fits) >= 200_000:
                 self.fits.clear()
-            known = self.fits[left, right] = self._stay_apart(left, right)
+            known = self.fits[pair] = self._stay_apart(left, right)
         return known
 
     def _stay_apart(self, left: int, right: int) -> bool:
