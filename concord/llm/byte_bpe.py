@@ -13,7 +13,8 @@ from __future__ import annotations
 import base64
 import functools
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -27,36 +28,41 @@ from concord.llm.texts import Memo, lists_of
 #: How text is cut into words before merging: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: A space before a visible character, where the split pattern always cuts.
-SAFE_CUT = re.compile(r" (?=\S)")
+#: Where the split pattern always cuts: before a blank that a visible character follows.
+SAFE_CUT = re.compile(r"(?=[ \n]\S)")
 
 
 class PieceEncoder:
     """Encodes texts piece by piece, remembering the pieces' ids.
 
-    ``encode_piece`` maps a string to its ids as little-endian 32-bit bytes.
-    Texts are cut only at spaces followed by a visible character: the
-    split pattern cuts there whatever stands around, so the pieces' ids laid
-    end to end are the ids of the whole text.
+    ``encode_pieces`` maps strings to their ids as little-endian 32-bit bytes.
+    Texts are cut only before a space or line break that a visible character
+    follows: the split pattern cuts there whatever stands around, so the
+    pieces' ids laid end to end are the ids of the whole text.  Pieces new to
+    a text are encoded together.  ``limit`` bounds what is remembered between
+    texts: the pieces' characters, and 50 more for each.
     """
 
-    def __init__(self, encode_piece, limit: int = 200_000):
-        self.encode_piece = encode_piece
-        self.first = Memo(encode_piece, limit // 8)
-        self.after_space = Memo(self._after_space, limit)
-
-    def _after_space(self, piece: str) -> bytes | None:
-        if not piece or piece[0].isspace():
-            return None
-        return self.encode_piece(" " + piece)
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], limit: int = 12_000_000):
+        self.encode_pieces, self.limit = encode_pieces, limit
+        self.known: dict[str, bytes] = {}  # pieces after a space by what follows it, others as they are
+        self.held = 0
 
     def encode(self, text: str) -> bytes:
-        head, *rest = text.split(" ")
-        try:
-            return self.first[head] + b"".join(map(self.after_space.__getitem__, rest))
-        except TypeError:  # runs of white space: cut by the exact rule
+        if self.held > self.limit:
+            self.known.clear()
+            self.held = 0
+        head, *rest = text.replace("\n", " \n").split(" ")
+        new = set(rest).difference(self.known)
+        if any(not piece.lstrip("\n")[:1].strip() for piece in new):  # runs of white space: cut by the exact rule
             head, *rest = SAFE_CUT.split(text)
-            return self.first[head] + b"".join(map(self.after_space.__getitem__, rest))
+            rest = [piece.removeprefix(" ") for piece in rest]
+            new = set(rest).difference(self.known)
+        if new:
+            found = self.encode_pieces([piece if piece[0] == "\n" else " " + piece for piece in new])
+            self.known.update(zip(new, found))
+            self.held += sum(map(len, new)) + 50 * len(new)
+        return b"".join([*self.encode_pieces([head]), *map(self.known.__getitem__, rest)])
 
 
 class ByteBpe:
@@ -78,20 +84,21 @@ class ByteBpe:
             raise ValueError("the 256 single bytes must have the lowest ranks")
         self.pattern = regex.compile(pattern)
         self.halves: dict[int, tuple[int, int]] = {}
-        self.prefixes: dict[int, int | None] = {}
-        self.fits: dict[int, bool] = {}
-        self.words = Memo(self._word_bytes, 150_000)
-        self.pieces = PieceEncoder(self._piece, 150_000)
+        self.shorter = list(map(self._shorter, self.tokens))
+        self.neighbours = Memo(self._stay_apart)
+        self.words = Memo(self._word_bytes, 20_000)
+        self.pieces = PieceEncoder(self._encode_pieces)
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text; special tokens' names are ordinary text."""
         return np.frombuffer(self.pieces.encode(text), dtype="<u4")
 
-    def _piece(self, piece: str) -> bytes:
-        return b"".join(map(self.words.__getitem__, self.pattern.findall(piece)))
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        return [self._word_bytes(piece) if piece.isascii() and piece[1:].isalpha() and piece[0] == " "  # one word
+                else b"".join(map(self.words.__getitem__, self.pattern.findall(piece))) for piece in pieces]
 
     def _word_bytes(self, word: str) -> bytes:
-        return np.array(self.encode_word(word.encode("utf-8")), dtype="<u4").tobytes()
+        return array("I", self.encode_word(word.encode("utf-8"))).tobytes()
 
     def encode_word(self, word: bytes) -> list[int]:
         """Ids of one word's bytes, as merging in rank order gives them.
@@ -99,55 +106,40 @@ class ByteBpe:
         Every prefix has one encoding, so a token found unfit at an offset
         stays unfit there and each is tried at most once.
         """
-        letters, sizes = word.decode("latin-1"), self.sizes
-        ids = [token for _, token in self.automaton.iter_long(letters)]
-        if all(map(self.neighbours, ids, ids[1:])):
-            return ids
+        letters, neighbours, shorter = word.decode("latin-1"), self.neighbours, self.shorter
+        longest = [token for _, token in self.automaton.iter_long(letters)]
+        if all(map(neighbours.__getitem__, zip(longest, longest[1:]))):
+            return longest
         best: dict[int, int | None] = {}  # offset: the longest token not yet found unfit
-        ids, at = [], 0
-        while at < len(letters):
-            if at not in best:
-                for last, token in self.automaton.iter_long(letters, at):
-                    if best.setdefault(last + 1 - sizes[token], token) != token:
-                        break
-            token = best[at]
-            while token is not None and ids and not self.neighbours(ids[-1], token):
-                token = self.shorter(token)
+        ids, at, end = [longest[0]], self.sizes[longest[0]], len(letters)
+        while at < end:
+            token = best[at] if at in best else next(self.automaton.iter_long(letters, at))[1]
+            while token is not None and ids and not neighbours[ids[-1], token]:
+                token = shorter[token]
             best[at] = token
             if token is None:
                 unfit = ids.pop()
-                at -= sizes[unfit]
-                best[at] = self.shorter(unfit)
+                at -= self.sizes[unfit]
+                best[at] = shorter[unfit]
             else:
                 ids.append(token)
-                at += sizes[token]
+                at += self.sizes[token]
         return ids
 
-    def shorter(self, token: int) -> int | None:
+    def _shorter(self, token: bytes) -> int | None:
         """The longest token that is a proper prefix of this one."""
-        if token not in self.prefixes:
-            name = self.tokens[token]
-            ends = range(len(name) - 1, 0, -1)
-            self.prefixes[token] = next((self.ranks[name[:i]] for i in ends if name[:i] in self.ranks), None)
-        return self.prefixes[token]
-
-    def neighbours(self, left: int, right: int) -> bool:
-        """Whether merging leaves these two tokens standing side by side."""
-        pair = left << 32 | right
-        known = self.fits.get(pair)
-        if known is None:
-            if len(self.fits) >= 200_000:
-                self.fits.clear()
-            known = self.fits[pair] = self._stay_apart(left, right)
-        return known
-
-    def _stay_apart(self, left: int, right: int) -> bool:
-        """Undo the two tokens' merges, latest first, looking at the parts that touch.
+        return next((self.ranks[token[:i]] for i in range(len(token) - 1, 0, -1) if token[:i] in self.ranks), None)
+
+    def _stay_apart(self, pair: tuple[int, int]) -> bool:
+        """Whether merging leaves these two tokens standing side by side.
+
+        Undo the two tokens' merges, latest first, looking at the parts that touch.
 
         If the touching parts form a token that ranks before the merge just
         undone, they would have merged first and the two tokens never arise.
         Merges of equal rank run from left to right.
         """
+        left, right = pair
         undone = len(self.tokens)
         while True:
             across = self.ranks.get(self.tokens[left] + self.tokens[right])

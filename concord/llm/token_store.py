@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import json
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,11 +43,35 @@ class TextEncoder:
         self.added = [t["content"] for t in spec["added_tokens"]]
         self.by_piece = (spec["normalizer"] is None and cut.get("type") == "ByteLevel" and cut.get("use_regex", True)
                          and not cut["add_prefix_space"] and not spec["truncation"] and not spec["padding"])
-        self.pieces = PieceEncoder(self._encode_whole, limit=500_000)
+        self.line_break = self._encode_whole("\n")
+        self.by_piece = self.by_piece and len(self.line_break) == 4
+        self.pieces = PieceEncoder(self._encode_pieces)
         self.width = max(self.tokenizer.get_vocab().values()).bit_length()
 
     def _encode_whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4").tobytes()
+
+    def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each piece.
+
+        A space and ASCII letters are one word for the merges, which write
+        the space as a letter of its own.  Other pieces without white space
+        behind their first character are encoded in one call, a line each.
+        """
+        merge, found, lines = self.tokenizer.model.tokenize, {}, []
+        for piece in pieces:
+            if piece.isascii() and piece[1:].isalpha() and piece[0] == " ":
+                found[piece] = array("I", [token.id for token in merge("\u0120" + piece[1:])]).tobytes()
+            elif piece[1:].split() == [piece[1:]]:
+                lines.append(piece)
+            else:
+                found[piece] = self._encode_whole(piece)
+        if lines:
+            ids = np.frombuffer(self._encode_whole("\n".join(piece.removeprefix("\n") for piece in lines)), dtype="<u4")
+            ends = np.flatnonzero(ids == np.frombuffer(self.line_break, dtype="<u4")).tolist()
+            for piece, start, end in zip(lines, [0, *(end + 1 for end in ends)], [*ends, len(ids)]):
+                found[piece] = (self.line_break if piece[0] == "\n" else b"") + ids[start:end].tobytes()
+        return [found[piece] for piece in pieces]
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian 32-bit integers."""
