@@ -31,11 +31,12 @@ def test_ids_equal_those_of_merging(reference):
     texts = [t for t in ODD_TEXTS if t] + invented_texts(50)
     texts += ["".join(rng.choices(letters, k=rng.randint(0, 60))) for _ in range(3000)]
     coder = byte_bpe.coder(byte_bpe.read_ranks(RANKS))
-    with open(DEFINITION, encoding="utf-8") as file:
-        encoder = token_store.text_encoder(file.read())
+    tokenizer = Tokenizer.from_file(DEFINITION)
+    encoder = token_store.text_encoder(tokenizer.to_str())
     for text in texts:
         assert coder.encode(text).tolist() == reference.encode_ordinary(text)
-        assert encoder.encode(text) == coder.encode(text).tobytes()
+        stored = np.frombuffer(encoder.encode(text), dtype="<u4").tolist()
+        assert stored == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_encode_and_decode_keep_every_row(spark, reference):
