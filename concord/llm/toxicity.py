@@ -178,9 +178,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         .groupBy(F.col(id_col).alias("labelled")).agg(F.max(label_col).cast("int").alias("label")) \
         .orderBy(F.xxhash64("labelled")).limit(sample_rows).write.parquet(f"{path}/sample")
     chosen = spark.read.parquet(f"{path}/sample")
-    # Copies of one text would make all its words look telling, so texts with equal first lines are learned from once.
+    # Copies of one text would make all its words look telling, so equal texts are learned from once.
     texts.join(chosen, F.col("id") == F.col("labelled")).select("text", "label") \
-        .withColumn("first_line", F.substring_index("text", "\n", 1)).dropDuplicates(["first_line", "label"]) \
+        .withColumn("digest", F.sha2("text", 256)).dropDuplicates(["digest", "label"]) \
         .write.parquet(f"{path}/texts")
     terms = marked_terms(spark.read.parquet(f"{path}/texts"), least_texts, most_terms)
     if not terms:

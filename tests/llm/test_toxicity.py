@@ -29,6 +29,15 @@ def test_planted_words_are_found_in_texts_held_out(spark):
     assert right >= 0.95 * len(held_out)
 
 
+def test_texts_with_one_header_are_learned_from_each(spark):
+    """Every text has the same first line, and the made-up insults stand only below it."""
+    texts = ["Example Site - Home\n" + text + " zorfel" * (i % 4 == 0) for i, text in enumerate(invented_texts(600, seed=22))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    found = score_toxicity(docs, labels).where("score >= 0.7")
+    assert found.where("doc_id % 4 = 0").count() >= 145 and found.where("doc_id % 4 > 0").count() <= 20
+
+
 def test_odd_rows_and_missing_labels(spark):
     docs = documents(spark, ODD_TEXTS)
     labels = docs.select("doc_id", F.lit(None).cast("int").alias("toxic"))
