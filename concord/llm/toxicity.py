@@ -24,7 +24,7 @@ from concord.session import ensure_checkpoint_dir, work_dir
 
 LETTERS = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5, 6)
-VOTERS = 64
+LEAST_VOTERS = 64  # below this number less precise terms vote too
 TRUST = 10  # unlabelled votes that a labelled one counts as
 
 
@@ -79,38 +79,49 @@ class LabelModel:
     sum of its squared correlations with all voters among toxic texts, so
     several beginnings of one word weigh as one voter.  Voters that abstain say
     nothing, and a text in which all abstain counts as clean.
+
+    Votes are lists of voter numbers, and of the voters' joint votes only those
+    that occur are kept: voters that never vote together don't repeat each other.
     """
 
     def __init__(self, weights: np.ndarray, bias: float):
         self.weights, self.bias = weights, bias
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        return votes.any(axis=1) / (1 + np.exp(-np.clip(votes @ self.weights + self.bias, -30, 30)))
+    def posterior(self, votes: list[list[int]]) -> np.ndarray:
+        cast = np.array([len(v) > 0 for v in votes], dtype=bool)
+        return cast / (1 + np.exp(-np.clip(sums_of(votes, self.weights) + self.bias, -30, 30)))
 
     @classmethod
-    def from_moments(cls, moments: np.ndarray, labelled: np.ndarray) -> LabelModel:
-        """From sums of the votes' products over toxic and over all texts; the last vote is always cast.
-
-        ``labelled`` has each voter's labelled votes in toxic and other texts,
-        which keep the rates where the unlabelled texts alone would let them drift.
+    def from_moments(cls, a: np.ndarray, b: np.ndarray, total: np.ndarray, labelled: np.ndarray) -> LabelModel:
+        """From the number of texts in which votes ``a`` and ``b`` were cast together.
+
+        The vote after the last voter's is always cast.  Toxic texts count by
+        their chance to be so; where ``a`` is one more, ``total`` counts all texts
+        with vote ``b``.  ``labelled`` has each voter's labelled votes in toxic and
+        other texts, which keep the rates where the unlabelled texts alone would
+        let them drift.
         """
-        toxic, every = moments
-        size, rest = toxic[-1, -1] + 1, every[-1, -1] - toxic[-1, -1] + 1
-        rate = toxic[-1, :-1] / size
+        voters = len(labelled)
+        toxic, every = (np.bincount(b[a == row], weights=total[a == row], minlength=voters + 1)
+                        for row in (voters, voters + 1))
+        size, rest = toxic[-1] + 1, every[-1] - toxic[-1] + 1
+        rate = toxic[:-1] / size
         spread = np.sqrt(np.clip(rate * (1 - rate), 1e-9, None))
-        correlation = (toxic[:-1, :-1] / size - np.outer(rate, rate)) / np.outer(spread, spread)
-        np.fill_diagonal(correlation, 1)
-        right = toxic[-1, :-1] + TRUST * labelled[:, 0] + 0.5
-        wrong = (every - toxic)[-1, :-1] + TRUST * labelled[:, 1] + 0.5
+        pairs = (a < voters) & (b < voters) & (a != b)
+        a, b, total = a[pairs], b[pairs], total[pairs]
+        correlation = (total / size - rate[a] * rate[b]) / (spread[a] * spread[b])
+        repeats = 1 + np.bincount(a, weights=np.square(np.clip(correlation, 0, 1)), minlength=voters)
+        right = toxic[:-1] + TRUST * labelled[:, 0] + 0.5
+        wrong = (every - toxic)[:-1] + TRUST * labelled[:, 1] + 0.5
         bias = float(np.log(size / rest))
-        return cls((np.log(right / wrong) - bias) / np.square(np.clip(correlation, 0, 1)).sum(axis=1), bias)
+        return cls((np.log(right / wrong) - bias) / repeats, bias)
 
 
-def vote_matrix(votes: list[list[int]], voters: int) -> np.ndarray:
-    matrix = np.zeros((len(votes), voters))
+def sums_of(votes: list[list[int]], weights: np.ndarray) -> np.ndarray:
+    """The sum of its votes' weights for each text."""
     rows = np.repeat(np.arange(len(votes)), [len(v) for v in votes])
-    matrix[rows, np.fromiter((v for vs in votes for v in vs), dtype=np.int64)] = 1
-    return matrix
+    flat = np.fromiter((v for vs in votes for v in vs), dtype=np.int64)
+    return np.bincount(rows, weights=weights[flat], minlength=len(votes))
 
 
 def fit_label_model(patterns: DataFrame, labelled: np.ndarray, rounds: int) -> LabelModel:
@@ -118,28 +129,32 @@ def fit_label_model(patterns: DataFrame, labelled: np.ndarray, rounds: int) -> L
 
     ``patterns`` has ``votes`` (voter numbers) and ``texts`` that voted so;
     ``labelled`` has each voter's votes in toxic and other labelled texts.
-    Each round reads them where they lie and brings back one matrix of
-    voters by voters for each partition.  The first guess is the chance that
-    one of the votes is right.
+    Each round reads them where they lie and brings back one sum for each two
+    voters that vote together.  The first guess is the chance that one of the
+    votes is right.
     """
-    voters, precision = len(labelled), labelled[:, 0] / labelled.sum(axis=1)
+    voters = len(labelled)
+    doubt = np.log(1 - 0.95 * labelled[:, 0] / labelled.sum(axis=1))
 
-    def gathered(posterior) -> np.ndarray:
+    def gathered(posterior) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((2, voters + 1, voters + 1))
+            total = np.zeros((voters + 2, voters + 1))
             for batch in batches:
-                votes = vote_matrix(batch.column(0).to_pylist(), voters)
-                texts = batch.column(1).to_numpy()
-                rows = np.hstack([votes, np.ones((len(votes), 1))])
-                total += [(rows * (texts * share)[:, None]).T @ rows for share in (posterior(votes), 1.0)]
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], type=pa.binary())], names=["moments"])
-
-        parts = patterns.mapInArrow(run, "moments binary").collect()
-        return sum(np.frombuffer(p.moments) for p in parts).reshape(2, voters + 1, -1)
-
-    model = LabelModel.from_moments(gathered(lambda votes: 1 - np.prod(1 - 0.95 * votes * precision, axis=1)), labelled)
+                votes, texts = batch.column(0).to_pylist(), batch.column(1).to_numpy()
+                for cast, count, toxic in zip(votes, texts, texts * posterior(votes)):
+                    cast = np.array([*cast, voters])
+                    total[cast[:, None], cast] += toxic
+                    total[-1, cast] += count
+            a, b = np.nonzero(total)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(total[a, b])], names=["a", "b", "total"])
+
+        found = patterns.mapInArrow(run, "a long, b long, total double").groupBy("a", "b") \
+            .agg(F.sum("total").alias("total")).toArrow()
+        return tuple(found[name].to_numpy() for name in ("a", "b", "total"))
+
+    model = LabelModel.from_moments(*gathered(lambda votes: 1 - np.exp(sums_of(votes, doubt))), labelled)
     for _ in range(rounds - 1):
-        model = LabelModel.from_moments(gathered(model.posterior), labelled)
+        model = LabelModel.from_moments(*gathered(model.posterior), labelled)
     return model
 
 
@@ -187,7 +202,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         return texts.select(F.col("id").alias(id_col), F.lit(0.0).alias("score"))
 
     # Voters come first, so a text's votes are its terms below their number.
-    voters = sorted(terms, key=lambda t: t[1] < 4 * t[2])[:VOTERS]
+    precise = sum(toxic >= 4 * clean for _, toxic, clean in terms)
+    voters = sorted(terms, key=lambda t: t[1] < 4 * t[2])[:max(precise, LEAST_VOTERS)]
     numbers = {term: i for i, (term, *_) in enumerate(voters + [t for t in terms if t not in set(voters)])}
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,9 +221,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         .agg(F.count(F.lit(1)).alias("texts")).checkpoint()
     model = fit_label_model(patterns, np.array([counts for _, *counts in voters], dtype=float), rounds)
 
-    rows = [r.terms for r in marked.join(chosen, F.col("id") == F.col("labelled")).select("terms").collect()]
-    votes = vote_matrix([[t for t in row if t < len(voters)] for row in rows], len(voters))
-    weights = fit_classifier(rows, model.posterior(votes), len(numbers))
+    learned = marked.join(chosen, F.col("id") == F.col("labelled")).select("terms", "label").collect()
+    rows = [r.terms for r in learned]
+    votes = [[t for t in row if t < len(voters)] for row in rows]
+    # Where every voter abstains the label model knows nothing, and the label itself is the target.
+    targets = np.where([len(v) > 0 for v in votes], model.posterior(votes), [r.label for r in learned])
+    weights = fit_classifier(rows, targets, len(numbers))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -38,6 +38,19 @@ def test_texts_with_one_header_are_learned_from_each(spark):
     assert found.where("doc_id % 4 = 0").count() >= 145 and found.where("doc_id % 4 > 0").count() <= 20
 
 
+def test_every_precise_term_votes(spark):
+    """A hundred made-up insults, each in its own texts: more than a few voters must be heard."""
+    rng = random.Random(3)
+    insults = ["".join(rng.choices("bdfgjklmnprtvz", k=3)) for _ in range(100)]
+    clean = invented_texts(1000, seed=23)
+    texts = [text + f" {insults[i // 5]}" * (i < 500) for i, text in enumerate(clean)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") < 500).cast("int").alias("toxic"))
+    scores = score_toxicity(docs, labels)
+    assert scores.where("doc_id < 500 and score >= 0.7").count() >= 475
+    assert scores.where("doc_id >= 500 and score >= 0.7").count() <= 25
+
+
 def test_odd_rows_and_missing_labels(spark):
     docs = documents(spark, ODD_TEXTS)
     labels = docs.select("doc_id", F.lit(None).cast("int").alias("toxic"))
