@@ -10,10 +10,14 @@ a banded bit-parallel edit distance.
 A line's number carries the parity of its letters' counts in the upper half.
 An edit changes two parities at most, so the join itself turns away nearly
 all lines that merely share a passage.
+
+Nearness does not carry over from line to line, so lines are settled in the
+corpus's order: a line stays unless it is near an earlier one that stays.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,15 +27,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concord.llm.texts import row_key, utf8
-from concord.operators.components import linked_components
 from concord.session import ensure_checkpoint_dir
 
-#: Capitals count as small letters and all digits as 0.
-PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ123456789", b"abcdefghijklmnopqrstuvwxyz000000000")
+#: Capitals count as small letters.  Digits stay: lines of one layout with other numbers say something else.
+PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 PARITY = np.left_shift(np.uint32(1), np.arange(256, dtype=np.uint32) * 7 % 32)
 PARITY[list(b" \t\r\n\x0b\f")] = 0  # blanks at a line's ends don't count
 
 FILTER_WORDS = 1 << 16  # of 64 bits each: the fixed size of the candidates' filter
+LINKS_AT_ONCE = 200_000  # so many links are settled in the driver's memory
 
 
 def plain_lines(text: bytes, least_bytes: int) -> Iterator[tuple[int, int, bytes]]:
@@ -160,15 +164,52 @@ def similar_lines(docs: DataFrame, max_edits: int, least_bytes: int) -> DataFram
     return both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
 
+def settle(earlier: list[int], later: list[int]) -> list[int]:
+    """The lines that are near an earlier line that stays; each link's first end comes first in the corpus."""
+    followers, waits = defaultdict(list), Counter(later)
+    for a, b in zip(earlier, later):
+        followers[a].append(b)
+    settled, gone = [line for line in followers if not waits[line]], set()
+    for line in settled:  # grows as lines have no unsettled one before them
+        for other in followers.get(line, ()):
+            if line not in gone:
+                gone.add(other)
+            waits[other] -= 1
+            if not waits[other]:
+                settled.append(other)
+    return list(gone)
+
+
+def lines_near_kept(links: DataFrame) -> DataFrame:
+    """(gone): the lines within reach of an earlier line that stays.
+
+    ``links`` has ``earlier`` and ``later``, two lines near each other in the
+    corpus's order.  While there are many links, each round settles the lines
+    with no unsettled one before them and those near them.
+    """
+    links, rounds = links.checkpoint(), []
+    while links.count() > LINKS_AT_ONCE:
+        first = links.select("earlier").distinct().join(links.select(F.col("later").alias("earlier")), "earlier", "left_anti")
+        gone = links.join(first, "earlier", "left_semi").select(F.col("later").alias("gone")).distinct().checkpoint()
+        rounds.append(gone)
+        links = links.join(gone, F.col("earlier") == F.col("gone"), "left_anti") \
+            .join(gone, F.col("later") == F.col("gone"), "left_anti").checkpoint()
+    rest = links.toArrow()
+    gone = settle(rest["earlier"].to_pylist(), rest["later"].to_pylist())
+    found = links.sparkSession.createDataFrame(pa.table({"gone": pa.array(gone, type=pa.int64())}))
+    for part in rounds:
+        found = found.union(part)
+    return found
+
+
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_edits: int = 2,
                    least_bytes: int = 20) -> DataFrame:
     """Lines that an earlier line of the corpus equals or nearly equals.
 
     Returns (``row_key``, ``places``): the document row and its repeated
-    lines' places, from 0.  Lines are linked where they are at most
-    ``max_edits`` edits (in UTF-8 bytes) apart, capitals and digits aside;
-    of each linked class the line of the least document id stays, null ids
-    last.  Lines under ``least_bytes`` bytes are left alone.  Rows repeating
+    lines' places, from 0.  A line is repeated if it is at most ``max_edits``
+    edits (in UTF-8 bytes, capitals aside) from an earlier line that stays.
+    Lines come in the order of their document ids, null ids last.  Lines under ``least_bytes`` bytes are left alone.  Rows repeating
     both id and text are one document.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -186,15 +227,18 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                  pa.array(flat[:, 0].astype(np.int32)), pa.array(flat[:, 1])], names=["id", "row_key", "place", "line"])
 
     kind = kept.schema["id"].dataType.simpleString()
-    links = linked_components(similar_lines(kept, max_edits, least_bytes), "a", "b")
-    lines = kept.mapInArrow(run, f"id {kind}, row_key long, place int, line long").checkpoint()
-    classed = lines.join(links, F.col("line") == F.col("node"), "left") \
-        .withColumn("class", F.coalesce("component", "line")) \
-        .withColumn("order", F.struct(F.col("id").isNull(), "id", "row_key", "place")) \
-        .select("class", "order")
-    firsts = classed.groupBy(F.col("class").alias("of")) \
-        .agg(F.min("order").alias("first"), F.count(F.lit(1)).alias("lines")).where("lines > 1")
-    repeats = classed.join(firsts, (F.col("class") == F.col("of")) & (F.col("order") != F.col("first")))
+    lines = kept.mapInArrow(run, f"id {kind}, row_key long, place int, line long") \
+        .select("line", F.struct(F.col("id").isNull(), "id", "row_key", "place").alias("order")).checkpoint()
+    firsts = lines.groupBy("line").agg(F.min("order").alias("first"), F.count(F.lit(1)).alias("lines"))
+    links = similar_lines(kept, max_edits, least_bytes) \
+        .join(firsts.select(F.col("line").alias("a"), F.col("first").alias("first_a")), "a") \
+        .join(firsts.select(F.col("line").alias("b"), F.col("first").alias("first_b")), "b")
+    ordered = F.col("first_a") < F.col("first_b")
+    gone = lines_near_kept(links.select(F.when(ordered, F.col("a")).otherwise(F.col("b")).alias("earlier"),
+                                        F.when(ordered, F.col("b")).otherwise(F.col("a")).alias("later")))
+    marked = firsts.join(gone, F.col("line") == F.col("gone"), "left").where("lines > 1 or gone is not null") \
+        .select(F.col("line").alias("of"), "first", F.col("gone").isNotNull().alias("all"))
+    repeats = lines.join(marked, (F.col("line") == F.col("of")) & (F.col("all") | (F.col("order") != F.col("first"))))
     return repeats.groupBy("order.row_key").agg(F.collect_set("order.place").alias("places"))
 
 

@@ -2,9 +2,13 @@
 
 import random
 
+import pytest
+
+from concord.llm import line_dedup
 from concord.llm.line_dedup import (PLAIN, drop_repeated_lines, index_keys, plain_lines, probe_keys, repeated_lines,
                                     within_edits)
-from tests.llm.samples import ODD_TEXTS, documents, invented_texts, least_reachable
+from concord.llm.texts import row_key
+from tests.llm.samples import ODD_TEXTS, documents, invented_texts
 
 
 def distance(a: bytes, b: bytes) -> int:
@@ -46,27 +50,44 @@ def repeated_texts() -> list:
     return texts
 
 
-def test_repeats_equal_those_of_all_comparisons(spark):
+@pytest.mark.parametrize("at_once", [line_dedup.LINKS_AT_ONCE, 0])
+def test_repeats_equal_those_of_all_comparisons(spark, monkeypatch, at_once):
+    monkeypatch.setattr(line_dedup, "LINKS_AT_ONCE", at_once)
     docs = documents(spark, repeated_texts())
-    rows = {(r.doc_id is None, r.doc_id, r.text) for r in docs.collect()}
-    placed = [(absent, key, text, place, line) for absent, key, text in rows
-              for place, _, line in plain_lines((text or "").encode(), 20)]
-    classes = least_reachable(sorted({p[-1] for p in placed}), lambda a, b: distance(a, b) <= 2)
-    seen: dict = {}
-    for absent, key, text, place, line in placed:
-        seen.setdefault(classes[line], []).append((absent, key, text, place))
+    rows = {(r.doc_id is None, r.doc_id, r.key, r.text)
+            for r in docs.withColumn("key", row_key("doc_id", "text")).collect()}
+    placed = sorted(((absent, doc_id or 0, key, place), line) for absent, doc_id, key, text in rows
+                    for place, _, line in plain_lines((text or "").encode(), 20))
+    staying, expected = [], {}
+    for (_, _, key, place), line in placed:
+        if any(abs(len(line) - len(other)) <= 2 and distance(line, other) <= 2 for other in staying):
+            expected.setdefault(key, set()).add(place)
+        else:
+            staying.append(line)
     dropped = {r.row_key: set(r.places) for r in repeated_lines(docs).collect()}
-    assert sum(map(len, dropped.values())) == sum(len(members) - 1 for members in seen.values())
+    assert dropped == expected and len(expected) > 10
     result = drop_repeated_lines(docs)
     assert result.columns == [*docs.columns, "lines_dropped"] and result.count() == docs.count()
     left = [line for text in {(r.doc_id, r.text) for r in result.collect()}
             for _, _, line in plain_lines((text[1] or "").encode(), 20)]
-    assert len({classes[line] for line in left}) == len(left) == len(seen)
+    assert sorted(left) == sorted(staying)
     untouched = {(r.doc_id, r.text) for r in result.where("lines_dropped = 0").collect()}
     assert untouched <= {(r.doc_id, r.text) for r in docs.collect()}
 
 
+def test_lines_of_one_layout_with_other_numbers_stay(spark):
+    rows = ["2024-01-05 | 118.20 | 4471", "2023-11-28 | 904.75 | 1360", "1999-06-17 | 552.31 | 8829"]
+    docs = spark.createDataFrame(list(enumerate([*rows, rows[0]])), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == dict(enumerate([*rows, ""]))
+
+
+def test_a_line_goes_only_if_a_near_one_stays(spark):
+    chain = ["the line that comes first", "the line that comes firstly", "the line that comes firstlyer"]
+    docs = spark.createDataFrame(list(enumerate(chain)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == {0: chain[0], 1: "", 2: chain[2]}
+
+
 def test_plain_form_and_empty_table(spark):
-    assert "Page 12 of 99".encode().translate(PLAIN) == b"page 00 of 00"
+    assert "Page 12 of 99".encode().translate(PLAIN) == b"page 12 of 99"
     docs = documents(spark, ["x"]).limit(0)
     assert drop_repeated_lines(docs).count() == 0
