@@ -1,16 +1,14 @@
 """Finding benchmark passages in documents.
 
-A document window as long as a benchmark item, laid where the two share a
-shingle, gets a SimHash over its words.  Fingerprints are cut into blocks,
-and two fingerprints within the radius have a block that differs in one bit
-at most, so an equality join of blocks with their one-bit variants finds all
-of them.  Every candidate is then compared exactly: shingles weigh as often
-as they occur, and the similarity is the shared weight over the joint one.
+Document windows as long as a benchmark item are laid where the two share a
+shingle, and compared with the item exactly: shingles weigh as often as they
+occur, and the similarity is the shared weight over the joint one.
 Everything runs in built-in functions.
 
 Windows are not laid at every word.  An item and a window that reach the
-similarity share most of their shingles, so at least one of the item's few
-shingles with the smallest hashes; only those are looked up in the documents.
+similarity share most of the item's shingles, so at least one of the item's
+few shingles with the smallest hashes.  Only those are looked up in the
+documents, and an item is compared with every window that holds one of them.
 """
 
 from __future__ import annotations
@@ -22,8 +20,6 @@ from concord.llm.texts import row_key
 from concord.session import work_dir
 
 SHINGLE = 5
-BLOCKS = 6
-RADIUS = 2 * BLOCKS - 1  # one block differs in one bit at most
 
 
 def words_of(text_col: str) -> Column:
@@ -49,28 +45,6 @@ def numbered(shingles: Column) -> Column:
     return F.transform(ordered, lambda h, i: F.xxhash64(h, i - F.array_position(ordered, h)))
 
 
-def hashes_of(words: Column) -> Column:
-    return F.transform(words, lambda w: F.xxhash64(w))
-
-
-def simhash(hashes: Column) -> Column:
-    """Each bit as most of the words' hashes have it; ``hashes`` is a column, not an expression."""
-    return F.aggregate(F.sequence(F.lit(0), F.lit(63)), F.lit(0).cast("long"), lambda value, bit: F.when(
-        2 * F.size(F.filter(hashes, lambda h: F.getbit(h, bit) == 1)) > F.size(hashes),
-        value.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), bit))).otherwise(value))
-
-
-def blocks(fingerprint: Column, variants: bool) -> Column:
-    """The blocks of a fingerprint, numbered within the value; with ``variants`` also one bit off."""
-    found = []
-    for number in range(BLOCKS):
-        low, high = 64 * number // BLOCKS, 64 * (number + 1) // BLOCKS
-        block = F.shiftrightunsigned(fingerprint, low).bitwiseAND((1 << (high - low)) - 1)
-        flips = [0] + [1 << bit for bit in range(high - low)] * variants
-        found += [block.bitwiseXOR(F.lit(flip).cast("long")) + (number << 32) for flip in flips]
-    return F.array(*found)
-
-
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       item_col: str = "item_id", item_text_col: str = "text", least: float = 0.8) -> DataFrame:
     """Documents holding a passage that resembles a benchmark item.
@@ -84,19 +58,15 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     path = work_dir(spark, "decontamination")
     items = benchmark.select(F.col(item_col).alias("item"), words_of(item_text_col).alias("words")) \
         .where(F.size("words") >= SHINGLE) \
-        .select("item", F.size("words").alias("size"), hashes_of(F.col("words")).alias("hashes"),
-                shingles_of(F.col("words")).alias("shingles")) \
-        .select("item", "size", "shingles", simhash(F.col("hashes")).alias("item_mark"))
-    items.write.parquet(f"{path}/items")
+        .select("item", F.size("words").alias("size"), placed_shingles(F.col("words")).alias("placed"))
+    # A window that reaches the similarity holds this part of the item's shingles at least.
+    shared = F.ceil(F.size("placed") * least - 1e-9)
+    items.select("item", "size", F.col("placed.hash").alias("shingles"), F.slice(
+        F.sort_array("placed"), F.lit(1), (F.size("placed") - shared + 1).cast("int")).alias("lookups")) \
+        .write.parquet(f"{path}/items")
     items = spark.read.parquet(f"{path}/items")
-
-    # An item and a window of its size share this part of their weight at least.
-    shared = F.ceil(F.size("shingles") * (2 * least / (1 + least)) - 1e-9)
-    lookups = items.select("size", F.explode(F.slice(
-        F.sort_array(F.transform("shingles", lambda h, i: F.struct(h.alias("hash"), i.alias("offset")))),
-        F.lit(1), (F.size("shingles") - shared + 1).cast("int"))).alias("lookup")) \
-        .select("size", "lookup.hash", "lookup.offset").distinct()
-    lookups.write.parquet(f"{path}/lookups")
+    items.select("size", F.explode("lookups").alias("lookup")) \
+        .select("size", "lookup.hash", F.col("lookup.at").alias("offset")).distinct().write.parquet(f"{path}/lookups")
     lookups = spark.read.parquet(f"{path}/lookups")
     largest = lookups.agg(F.max("hash")).first()[0]  # what the documents need not be searched beyond
 
@@ -113,16 +83,17 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     windows = keyed.join(spark.read.parquet(f"{path}/windows"), F.col("row_key") == F.col("found_key")) \
         .select("id", "row_key", "size", "start", words_of("text").alias("words")) \
         .select("id", "row_key", "size", "start", F.slice("words", F.col("start") + 1, F.col("size")).alias("window")) \
-        .select("id", "row_key", "size", "start", hashes_of(F.col("window")).alias("hashes"),
-                shingles_of(F.col("window")).alias("found")) \
-        .select("id", "row_key", "size", "start", "found", simhash(F.col("hashes")).alias("mark"))
+        .select("id", "row_key", "size", "start", shingles_of(F.col("window")).alias("found"))
     windows.write.parquet(f"{path}/marked")
     windows = spark.read.parquet(f"{path}/marked")
-    index = items.select("item", "item_mark", F.col("size").alias("item_size"), "shingles",
-                         F.explode(blocks(F.col("item_mark"), variants=True)).alias("item_block"))
-    near = F.bit_count(F.col("mark").bitwiseXOR(F.col("item_mark"))) <= RADIUS
-    pairs = windows.withColumn("block", F.explode(blocks(F.col("mark"), variants=False))) \
-        .join(index, (F.col("block") == F.col("item_block")) & (F.col("size") == F.col("item_size")) & near)
+    index = items.select("item", F.col("size").alias("item_size"), "shingles", F.col("lookups.hash").alias("marks")) \
+        .withColumn("mark", F.explode(F.array_distinct("marks")))
+    # A window and an item may share several marks; the least of them joins the two.
+    least_mark = F.array_min(F.array_intersect("found", "marks"))
+    pairs = windows.withColumn("shingle", F.explode(F.array_distinct(
+        F.filter("found", lambda h: h <= F.lit(largest).cast("long"))))) \
+        .join(index, (F.col("shingle") == F.col("mark")) & (F.col("size") == F.col("item_size"))
+              & (F.col("mark") == least_mark))
     compared = pairs.select("id", "row_key", "item", "start", numbered(F.col("found")).alias("a"),
                             numbered(F.col("shingles")).alias("b"))
     similarity = F.size(F.array_intersect("a", "b")) / F.size(F.array_union("a", "b"))

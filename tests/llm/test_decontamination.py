@@ -49,6 +49,21 @@ def test_matches_equal_those_of_all_windows(spark):
     assert kept.count() == len(clean)
 
 
+def test_passages_with_altered_ends_are_found(spark):
+    """Every passage keeps just enough of its item, with other words at one end."""
+    rng = random.Random(15)
+    items = [" ".join(text.split()[:40]) for text in invented_texts(300, seed=43) if len(text.split()) >= 40]
+    texts = []
+    for i, item in enumerate(items):
+        words, other = item.split(), [f"other{rng.randrange(10 ** 6)}" for _ in range(4)]
+        texts.append(" ".join(["before"] * 9 + (other + words[4:] if i % 2 else words[:-4] + other) + ["after"] * 9))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    expected = {i for i, (text, item) in enumerate(zip(texts, items)) if best(text, item) >= 0.8}
+    found = {r.doc_id for r in benchmark_matches(docs, benchmark).where("doc_id = item_id").collect()}
+    assert found == expected and len(expected) > 100
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ODD_TEXTS)
     benchmark = spark.createDataFrame([(1, "a b c d e f g h")], "item_id long, text string")
