@@ -127,7 +127,7 @@ def summary_by_folder(spark: SparkSession, root: str) -> DataFrame:
 
 def three_way_status_by_folder(spark: SparkSession, root: str) -> DataFrame:
     """Three-way status computed separately for every three-way export folder."""
-    return R.three_way_status(load_three_way_rows(spark, root), scope=("folder",))
+    return R.three_way_status(load_three_way_rows(spark, root, listed_only=True), scope=("folder",))
 
 
 # Runs that write ---------------------------------------------------------------

@@ -191,18 +191,19 @@ THREE_WAY_SOURCES: tuple[tuple[str, str, str, str], ...] = (
 )
 
 
-def three_way_rows(files: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+def three_way_rows(files: DataFrame | None, tables: dict[str, DataFrame]) -> DataFrame:
     """One canonical presence row per input row of the three systems, repeats kept.
 
-    Keys are zero-padded; the reference date keeps its time of day.  Rows of
-    files whose header lacks the system's columns are left out.
+    Keys are zero-padded; the reference date keeps its time of day.  With
+    ``files``, the manifest, rows of files that it doesn't list or whose header
+    lacks the system's columns are left out; without it every row counts.
     """
-    facts = FileFacts.from_manifest(files)
+    facts = None if files is None else FileFacts.from_manifest(files)
     parts = []
     for system, family, table, date_col in THREE_WAY_SOURCES:
         source = require_columns(tables[table], ("patient_id", "stay_id", date_col, "source_path", "source_row"),
                                  table)
-        rows = with_timestamps(facts.passing(source, family), {"_ts": date_col})
+        rows = with_timestamps(source if facts is None else facts.passing(source, family), {"_ts": date_col})
         parts.append(rows.select(
             F.lit(system).alias("system"),
             pad_key("patient_id").alias("patient_id"),
@@ -217,7 +218,8 @@ def three_way_rows(files: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def load_three_way_rows(spark: SparkSession, root: str) -> DataFrame:
-    files = read_table(spark, root, MANIFEST_TABLE)
+def load_three_way_rows(spark: SparkSession, root: str, listed_only: bool = False) -> DataFrame:
+    """All presence rows of an export root, or those of listed files that pass the header check."""
+    files = read_table(spark, root, MANIFEST_TABLE) if listed_only else None
     tables = {t: read_table(spark, root, t) for _, _, t, _ in THREE_WAY_SOURCES}
     return three_way_rows(files, tables)

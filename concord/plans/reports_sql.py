@@ -322,20 +322,23 @@ MISSING_DISCHARGE_BY_FOLDER_SQL = missing_discharge_sql(by_folder=True)
 SUMMARY_BY_FOLDER_SQL = summary_sql(by_folder=True)
 
 
-def _three_way_ctes(by_folder: bool) -> str:
+def _three_way_ctes(by_folder: bool, listed_only: bool = False) -> str:
+    def listed(family: str) -> str:
+        return f"WHERE source_path IN (SELECT path FROM passing WHERE family = '{family}')" if listed_only else ""
+
     f = f"{_FOLDER.format('source_path')} AS folder, " if by_folder else ""
     g = "folder, " if by_folder else ""
     return MANIFEST_CTES + f""",
 tw_rows AS (
   SELECT {f}'Hexagone' AS system, {pad_sql('patient_id')} AS patient_id, {pad_sql('stay_id')} AS stay_id,
          {ts_sql('admit_date')} AS ref_ts, source_path, source_row
-  FROM admin_visits WHERE source_path IN (SELECT path FROM passing WHERE family = 'tw_admin')
+  FROM admin_visits {listed('tw_admin')}
   UNION ALL
   SELECT {f}'Orbis', {pad_sql('patient_id')}, {pad_sql('stay_id')}, {ts_sql('doc_date')}, source_path, source_row
-  FROM clinical_documents WHERE source_path IN (SELECT path FROM passing WHERE family = 'tw_clinical')
+  FROM clinical_documents {listed('tw_clinical')}
   UNION ALL
   SELECT {f}'DxCare', {pad_sql('patient_id')}, {pad_sql('stay_id')}, {ts_sql('performed_at')}, source_path, source_row
-  FROM procedure_acts WHERE source_path IN (SELECT path FROM passing WHERE family = 'tw_procedures')
+  FROM procedure_acts {listed('tw_procedures')}
 ),
 flags AS (
   SELECT {g}patient_id, stay_id,
@@ -349,7 +352,7 @@ flags AS (
 
 def three_way_status_sql(by_folder: bool = False) -> str:
     g = "folder, " if by_folder else ""
-    return "WITH " + _three_way_ctes(by_folder) + f""",
+    return "WITH " + _three_way_ctes(by_folder, listed_only=by_folder) + f""",
 status AS (
   SELECT {g}CASE WHEN NOT a THEN 'Alerte : Dossier fantôme GAM'
               WHEN NOT c AND NOT p THEN 'Alerte : Aucune trace clinique'
@@ -551,7 +554,7 @@ SELECT regexp_extract(source_path, '[^/]*$') AS source_file, source_row, stay_id
 FROM cl_lines"""
 
 # Canonical presence rows of the three-way exports.
-INGEST_THREE_WAY_SQL = "WITH " + _three_way_ctes(False) + """
+INGEST_THREE_WAY_SQL = "WITH " + _three_way_ctes(False, listed_only=True) + """
 SELECT system, patient_id, stay_id, ref_ts, regexp_extract(source_path, '[^/]*$') AS source_file, source_row
 FROM tw_rows"""
 

@@ -15,18 +15,17 @@ from concord.functions.keys import pad_key
 from concord.functions.paths import file_name_of
 from concord.operators.ordering import with_position
 from concord.plans import reports as R
-from concord.plans.prepare import THREE_WAY_SOURCES, FileFacts
+from concord.plans.prepare import THREE_WAY_SOURCES
 from concord.sources import manifest as MF
-from concord.sources.tables import MANIFEST_TABLE, ROW_TABLES, read_table
+from concord.sources.tables import MANIFEST_TABLE, ROW_TABLES
 from concord.streaming.state import frozen, replace_partitions, run_to_end, stream_table, upsert_by_key
 
 
 def three_way_status_stream(spark: SparkSession, root: str, state_root: str) -> DataFrame:
     """Per-key presence flags and earliest times kept current as rows arrive; returns the final status."""
-    facts = FileFacts.from_manifest(read_table(spark, root, MANIFEST_TABLE))
     parts = []
-    for system, family, table, date_col in THREE_WAY_SOURCES:
-        rows = with_timestamps(facts.passing(stream_table(spark, root, table), family), {"_ts": date_col})
+    for system, _, table, date_col in THREE_WAY_SOURCES:
+        rows = with_timestamps(stream_table(spark, root, table), {"_ts": date_col})
         parts.append(rows.select(F.lit(system).alias("system"), pad_key("patient_id").alias("patient_id"),
                                  pad_key("stay_id").alias("stay_id"), F.col("_ts").alias("ref_ts")))
     union = parts[0]

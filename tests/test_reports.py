@@ -10,7 +10,7 @@ from concord.operators.ordering import with_position
 from concord.plans import reports as R
 from concord.plans import reports_sql as Q
 from concord.plans.prepare import load_main_inputs, load_three_way_rows, prepare_main_inputs
-from concord.sources.tables import read_table
+from concord.sources.tables import MANIFEST_TABLE, TRIPLE_ROW_TABLES, read_table, table_path
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
@@ -47,6 +47,16 @@ def test_three_way_status_matches_reference_sql(spark, scale):
     assert_same(R.three_way_status(load_three_way_rows(spark, root)), root, Q.THREE_WAY_STATUS_SQL)
 
 
+def test_three_way_reports_count_rows_of_unlisted_files(spark, small_root, tmp_path):
+    tables = [read_table(spark, small_root, name) for name in TRIPLE_ROW_TABLES]
+    for name, table in zip(TRIPLE_ROW_TABLES, tables):
+        table.write.parquet(table_path(str(tmp_path), name))
+    read_table(spark, small_root, MANIFEST_TABLE).limit(0).write.parquet(table_path(str(tmp_path), MANIFEST_TABLE))
+    counted = R.earliest_per_key(load_three_way_rows(spark, str(tmp_path))).agg(F.sum("row_count")).first()[0]
+    assert counted == sum(table.count() for table in tables)
+    assert load_three_way_rows(spark, str(tmp_path), listed_only=True).count() == 0
+
+
 def test_lone_presence_rows_are_exactly_the_stay_gaps(spark, small_root):
     inputs = load_main_inputs(spark, small_root)
     lone = R.stay_presence(inputs).where(F.col("presence") != "both")
