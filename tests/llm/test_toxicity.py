@@ -43,7 +43,7 @@ def test_every_precise_term_votes(spark):
     rng = random.Random(3)
     insults = ["".join(rng.choices("bdfgjklmnprtvz", k=3)) for _ in range(100)]
     clean = invented_texts(1000, seed=23)
-    texts = [text + f" {insults[i // 5]}" * (i < 500) for i, text in enumerate(clean)]
+    texts = [text + f" {insults[i // 5 % 100]}" * (i < 500) for i, text in enumerate(clean)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     labels = docs.select("doc_id", (F.col("doc_id") < 500).cast("int").alias("toxic"))
     scores = score_toxicity(docs, labels)
