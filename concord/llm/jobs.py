@@ -12,8 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concord.llm import (byte_bpe, decontamination, line_dedup, near_duplicates, personal_data, quality_classifier,
-                         quality_rules, token_counts, token_store, toxicity)
+from concord.llm import (byte_bpe, decontamination, exact_copies, fill_in_middle, line_dedup, near_duplicates,
+                         periodic_runs, personal_data, quality_classifier, quality_rules, token_counts, token_store,
+                         toxicity)
 from concord.llm.texts import read_corpus_table, read_documents
 from concord.session import work_dir
 
@@ -107,3 +108,31 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     scores = toxicity.score_toxicity(read_documents(spark, root), labels)
     return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def repeated_phrases(docs: DataFrame) -> DataFrame:
+    """Runs of repeated words per document: their number, the longest one, and digests of all runs and the text left.
+
+    Of runs of one length the first counts, then the one with the smaller period.
+    """
+    found = periodic_runs.periodic_runs(docs)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r.length).alias("less"), r.start.alias("start"),
+                                                                 r.period.alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.select("doc_id", "runs", "collapsed", longest.alias("longest")).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.start", (-F.col("longest.less")).alias("length"),
+        "longest.period", F.floor(-1000 * F.col("longest.less") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def exact_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the one of its exact copies that stays, and the number of copies."""
+    return exact_copies.mark_copies(read_documents(spark, root))
+
+
+def fill_in_middle_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Every document in its fill-in-the-middle form: where it was cut, and digests of the output and of the way back."""
+    made = fill_in_middle.fill_in_middle(read_documents(spark, root))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(back, 256).alias("restored_sha256"))
