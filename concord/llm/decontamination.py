@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from concord.llm.texts import row_key
+from concord.llm.texts import row_key, unused_name
 from concord.session import work_dir
 
 SHINGLE = 5
@@ -108,5 +108,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                       item_col: str = "item_id", item_text_col: str = "text", least: float = 0.8) -> DataFrame:
     """The documents without benchmark passages, with all their columns."""
     found = benchmark_matches(docs, benchmark, id_col, text_col, item_col, item_text_col, least)
-    found = found.select(F.col("row_key").alias("found_key")).distinct()
-    return docs.join(found, row_key(id_col, text_col) == F.col("found_key"), "left_anti")
+    key = unused_name(docs, "found_key")
+    found = found.select(F.col("row_key").alias(key)).distinct()
+    return docs.join(found, row_key(id_col, text_col) == F.col(key), "left_anti")

@@ -7,9 +7,9 @@ every line is probed with its substrings where such a segment could lie, and
 an equality join gives the candidates.  Only those are compared in full, by
 a banded bit-parallel edit distance.
 
-A line's number carries the parity of its letters' counts in the upper half.
-An edit changes two parities at most, so the join itself turns away nearly
-all lines that merely share a passage.
+Beside its number, a 64-bit hash, a line has a mark: the parity of its
+letters' counts.  An edit changes two parities at most, so the join itself
+turns away nearly all lines that merely share a passage.
 
 Nearness does not carry over from line to line, so lines are settled in the
 corpus's order: a line stays unless it is near an earlier one that stays.
@@ -17,6 +17,7 @@ corpus's order: a line stays unless it is near an earlier one that stays.
 
 from __future__ import annotations
 
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -26,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concord.llm.texts import row_key, utf8
+from concord.llm.texts import row_key, unused_name, utf8
 from concord.session import ensure_checkpoint_dir
 
 #: Capitals count as small letters.  Digits stay: lines of one layout with other numbers say something else.
@@ -38,17 +39,17 @@ FILTER_WORDS = 1 << 16  # of 64 bits each: the fixed size of the candidates' fil
 LINKS_AT_ONCE = 200_000  # so many links are settled in the driver's memory
 
 
-def plain_lines(text: bytes, least_bytes: int) -> Iterator[tuple[int, int, bytes]]:
-    """(place, number, line) of a text's lines in plain form, short ones left out."""
+def plain_lines(text: bytes, least_bytes: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """(place, number, mark, line) of a text's lines in plain form, short ones left out."""
     text = text.translate(PLAIN)
     lines = text.split(b"\n")
     starts = np.cumsum([0] + [len(line) + 1 for line in lines[:-1]])
-    parity = np.bitwise_xor.reduceat(PARITY[np.frombuffer(text + b"\n", dtype=np.uint8)], starts).tolist()
+    parity = np.bitwise_xor.reduceat(PARITY[np.frombuffer(text + b"\n", dtype=np.uint8)], starts) \
+        .view(np.int32).tolist()
     for place, line in enumerate(lines):
         line = line.strip()
         if len(line) >= least_bytes:
-            number = parity[place] << 32 | xxhash.xxh32_intdigest(line)
-            yield place, number - (number >> 63 << 64), line
+            yield place, xxhash.xxh64_intdigest(line) - (1 << 63), parity[place], line
 
 
 def segments(length: int, max_edits: int) -> list[tuple[int, int]]:
@@ -102,17 +103,23 @@ def within_edits(a: bytes, b: bytes, max_edits: int) -> bool:
 
 
 def _keys(docs: DataFrame, keys, max_edits: int, least_bytes: int) -> DataFrame:
-    """(key, line) for the distinct lines of each batch."""
+    """(key, line, mark) for the distinct lines of each batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = {number: line for text in batch.column(0).to_pylist()
-                     for _, number, line in plain_lines(text, least_bytes)}
-            found = [(list(keys(line, max_edits)), number) for number, line in lines.items()]
-            values = np.fromiter((k for ks, _ in found for k in ks), dtype=np.uint64).view(np.int64)
-            numbers = np.repeat(np.fromiter((n for _, n in found), dtype=np.int64), [len(ks) for ks, _ in found])
-            yield pa.RecordBatch.from_arrays([pa.array(values), pa.array(numbers)], names=["key", "line"])
+            lines = {number: (mark, line) for text in batch.column(0).to_pylist()
+                     for _, number, mark, line in plain_lines(text, least_bytes)}
+            sizes, values = [], array("Q")  # plain numbers: a batch has many more keys than lines
+            for _, line in lines.values():
+                before = len(values)
+                values.extend(keys(line, max_edits))
+                sizes.append(len(values) - before)
+            marks = np.fromiter((mark for mark, _ in lines.values()), dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.array(values, dtype=np.uint64).view(np.int64)),
+                 pa.array(np.repeat(np.fromiter(lines, dtype=np.int64), sizes)), pa.array(np.repeat(marks, sizes))],
+                names=["key", "line", "mark"])
 
-    return docs.select("text").mapInArrow(run, "key long, line long")
+    return docs.select("text").mapInArrow(run, "key long, line long, mark int")
 
 
 def _candidate_texts(docs: DataFrame, pairs: DataFrame, least_bytes: int) -> DataFrame:
@@ -133,7 +140,7 @@ def _candidate_texts(docs: DataFrame, pairs: DataFrame, least_bytes: int) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lines = {number: line for text in batch.column(0).to_pylist()
-                     for _, number, line in plain_lines(text, least_bytes)}
+                     for _, number, _, line in plain_lines(text, least_bytes)}
             numbers = np.fromiter(lines, dtype="<i8")
             spots = np.fromiter((xxhash.xxh64_intdigest(n, 42) for n in numbers.view("V8").tolist()), dtype=np.uint64)
             word = (spots.view(np.int64) % FILTER_WORDS).astype(np.int64)
@@ -147,9 +154,10 @@ def _candidate_texts(docs: DataFrame, pairs: DataFrame, least_bytes: int) -> Dat
 
 def similar_lines(docs: DataFrame, max_edits: int, least_bytes: int) -> DataFrame:
     """Pairs (a, b) of different lines within ``max_edits`` edits, each once."""
-    index = _keys(docs, index_keys, max_edits, least_bytes).distinct().withColumnRenamed("line", "a")
-    probes = _keys(docs, probe_keys, max_edits, least_bytes).withColumnRenamed("line", "b")
-    parity = F.bit_count(F.shiftrightunsigned(F.col("a").bitwiseXOR(F.col("b")), 32))
+    index = _keys(docs, index_keys, max_edits, least_bytes).distinct() \
+        .withColumnsRenamed({"line": "a", "mark": "mark_a"})
+    probes = _keys(docs, probe_keys, max_edits, least_bytes).withColumnsRenamed({"line": "b", "mark": "mark_b"})
+    parity = F.bit_count(F.col("mark_a").bitwiseXOR(F.col("mark_b")))
     pairs = index.join(probes, (index.key == probes.key) & (F.col("a") != F.col("b")) & (parity <= 2 * max_edits)) \
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
     texts = _candidate_texts(docs, pairs, least_bytes).checkpoint()
@@ -218,7 +226,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[(place, number) for place, number, _ in plain_lines(text, least_bytes)]
+            found = [[(place, number) for place, number, _, _ in plain_lines(text, least_bytes)]
                      for text in batch.column(2).to_pylist()]
             rows = np.repeat(np.arange(len(found)), [len(lines) for lines in found])
             flat = np.array([pair for lines in found for pair in lines], dtype=np.int64).reshape(-1, 2)
@@ -246,16 +254,18 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         least_bytes: int = 20) -> DataFrame:
     """The documents with their repeated lines taken out of the text, and ``lines_dropped``.
 
-    Rows, other columns and texts without repeated lines stay as they are.
+    Rows, other columns and texts without repeated lines stay as they are.  A
+    column ``lines_dropped`` of an earlier run is replaced.
     """
     repeats = repeated_lines(docs, id_col, text_col, max_edits, least_bytes)
-    repeats = repeats.select(F.col("row_key").alias("repeats_key"), F.col("places").alias("repeated_places"))
-    joined = docs.join(repeats, row_key(id_col, text_col) == F.col("repeats_key"), "left")
+    key, gone, all_lines, staying = (unused_name(docs, name) for name in ("repeats_key", "gone", "all_lines", "staying"))
+    repeats = repeats.select(F.col("row_key").alias(key), F.col("places").alias(gone))
+    joined = docs.join(repeats, row_key(id_col, text_col) == F.col(key), "left")
     lines = F.split(F.col(text_col), "\n")
-    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeated_places"))
-    left = joined.withColumn("lines_left", F.when(F.col("repeated_places").isNotNull(), lines)) \
-        .withColumn("places_left", F.when(F.col("repeated_places").isNotNull(), places))
-    text = F.when(F.col("repeated_places").isNull(), F.col(text_col)).otherwise(
-        F.array_join(F.transform("places_left", lambda i: F.get(F.col("lines_left"), i)), "\n"))
-    return left.select(*(text.alias(c) if c == text_col else F.col(c) for c in docs.columns),
-                       F.coalesce(F.size("repeated_places"), F.lit(0)).alias("lines_dropped"))
+    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(gone))
+    left = joined.withColumn(all_lines, F.when(F.col(gone).isNotNull(), lines)) \
+        .withColumn(staying, F.when(F.col(gone).isNotNull(), places))
+    text = F.when(F.col(gone).isNull(), F.col(text_col)).otherwise(
+        F.array_join(F.transform(staying, lambda i: F.get(F.col(all_lines), i)), "\n"))
+    return left.select(*(text.alias(c) if c == text_col else F.col(c) for c in docs.columns if c != "lines_dropped"),
+                       F.coalesce(F.size(gone), F.lit(0)).alias("lines_dropped"))

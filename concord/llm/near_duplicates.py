@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concord.llm.texts import row_key, utf8
+from concord.llm.texts import row_key, unused_name, utf8
 from concord.operators.components import linked_components
 from concord.session import ensure_checkpoint_dir
 
@@ -115,7 +115,8 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Rows that repeat both id and text are one document and stay once.
     """
     groups = group_copies(docs, id_col, text_col, shingle_words, max_bits)
-    first = F.min(F.struct(F.col(id_col).isNull(), F.col(id_col), F.col("row_key").alias("kept_key"))).alias("first")
-    kept = groups.groupBy("group").agg(first).select("first.kept_key").distinct()
-    keyed = docs.withColumn("kept_key", row_key(id_col, text_col))
-    return keyed.join(kept, "kept_key", "left_semi").dropDuplicates(["kept_key"]).select(docs.columns)
+    key = unused_name(docs, "kept_key")
+    first = F.min(F.struct(F.col(id_col).isNull(), F.col(id_col), F.col("row_key").alias(key))).alias("first")
+    kept = groups.groupBy("group").agg(first).select(f"first.{key}").distinct()
+    keyed = docs.withColumn(key, row_key(id_col, text_col))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from concord.llm.text_stats import text_counts
-from concord.llm.texts import row_key
+from concord.llm.texts import row_key, unused_name
 from concord.session import ensure_checkpoint_dir
 
 
@@ -116,5 +116,6 @@ def drop_rejected(docs: DataFrame, labels: DataFrame, site_col: str, path_col: s
                   text_col: str = "text", label_col: str = "quality", least: float = 0.5) -> DataFrame:
     """The documents whose quality reaches ``least``, with all their columns."""
     judged = document_quality(docs, labels, site_col, path_col, id_col, text_col, label_col, least)
-    rejected = judged.where(~F.col("kept")).select(F.col("row_key").alias("rejected_key")).distinct()
-    return docs.join(rejected, row_key(id_col, text_col) == F.col("rejected_key"), "left_anti")
+    key = unused_name(docs, "rejected_key")
+    rejected = judged.where(~F.col("kept")).select(F.col("row_key").alias(key)).distinct()
+    return docs.join(rejected, row_key(id_col, text_col) == F.col(key), "left_anti")

@@ -59,6 +59,14 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.xxhash64(F.col(id_col), F.col(text_col))
 
 
+def unused_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it; Spark ignores the case of names."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def lists_of(values: np.ndarray, sizes: Iterable[int], kind: pa.DataType) -> pa.Array:
     """One list per row from the rows' values laid end to end."""
     offsets = np.concatenate(([0], np.cumsum(np.fromiter(sizes, dtype=np.int64))))

@@ -4,6 +4,7 @@ import itertools
 import random
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Texts made up for tests; the personal data in them is invented.
 ODD_TEXTS = [
@@ -31,6 +32,13 @@ def documents(spark: SparkSession, texts: list[str | None]) -> DataFrame:
         .repartition(3)
 
 
+def with_clashing_columns(docs: DataFrame) -> DataFrame:
+    """The documents with columns named like those that the filters add for themselves."""
+    names = ("kept_key", "found_key", "rejected_key", "repeats_key", "gone", "all_lines", "staying", "row_key", "places",
+             "line", "group", "fingerprint", "id", "lines_left", "repeated_places")
+    return docs.withColumns({name: F.lit(f"own {name}") for name in names})
+
+
 def least_reachable(nodes: list, linked) -> dict:
     """Node to the least node reachable, by comparing all pairs."""
     least = {n: n for n in nodes}

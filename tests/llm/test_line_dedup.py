@@ -57,7 +57,7 @@ def test_repeats_equal_those_of_all_comparisons(spark, monkeypatch, at_once):
     rows = {(r.doc_id is None, r.doc_id, r.key, r.text)
             for r in docs.withColumn("key", row_key("doc_id", "text")).collect()}
     placed = sorted(((absent, doc_id or 0, key, place), line) for absent, doc_id, key, text in rows
-                    for place, _, line in plain_lines((text or "").encode(), 20))
+                    for place, _, _, line in plain_lines((text or "").encode(), 20))
     staying, expected = [], {}
     for (_, _, key, place), line in placed:
         if any(abs(len(line) - len(other)) <= 2 and distance(line, other) <= 2 for other in staying):
@@ -69,7 +69,7 @@ def test_repeats_equal_those_of_all_comparisons(spark, monkeypatch, at_once):
     result = drop_repeated_lines(docs)
     assert result.columns == [*docs.columns, "lines_dropped"] and result.count() == docs.count()
     left = [line for text in {(r.doc_id, r.text) for r in result.collect()}
-            for _, _, line in plain_lines((text[1] or "").encode(), 20)]
+            for *_, line in plain_lines((text[1] or "").encode(), 20)]
     assert sorted(left) == sorted(staying)
     untouched = {(r.doc_id, r.text) for r in result.where("lines_dropped = 0").collect()}
     assert untouched <= {(r.doc_id, r.text) for r in docs.collect()}
@@ -81,6 +81,13 @@ def test_lines_of_one_layout_with_other_numbers_stay(spark):
     assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == dict(enumerate([*rows, ""]))
 
 
+def test_lines_of_the_same_characters_in_another_order_stay(spark):
+    # Made-up numbers whose lines share the parity of their characters and a 32-bit hash.
+    rows = ["21078545 | 93031762 | 6498", "60365279 | 54427013 | 8198"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()} == dict(enumerate(rows))
+
+
 def test_a_line_goes_only_if_a_near_one_stays(spark):
     chain = ["the line that comes first", "the line that comes firstly", "the line that comes firstlyer"]
     docs = spark.createDataFrame(list(enumerate(chain)), "doc_id long, text string")
