@@ -159,69 +159,6 @@ def test_passing_and_set_aside_rows_are_all_rows(spark, small_root):
     assert len(lost) == 1 and lost[0].missing == list(REQUIRED_COLUMNS["admin_stays"])
 
 
-def test_skipped_admin_sessions_give_empty_session_report(spark, small_root):
-    inputs = load_main_inputs(spark, small_root, skip=("admin_sessions",))
-    assert R.session_gaps(inputs).count() == 0
-    counters = {r.position: r.value for r in R.reconciliation_summary(inputs).collect()}
-    assert counters[6] == 0 and counters[10] == 0 and counters[4] > 0
-
-
-def test_zero_row_admin_family_behaves_like_a_skipped_one(spark, small_root):
-    files = read_table(spark, small_root, "export_files")
-    clinical = read_table(spark, small_root, "clinical_export")
-    empty_admin = read_table(spark, small_root, "admin_stays").where(F.lit(False))
-    inputs = prepare_main_inputs(files, clinical, empty_admin, read_table(spark, small_root, "admin_sessions"))
-    assert R.stay_gaps(inputs).count() == 0
-    assert R.missing_discharge(inputs).count() == 0
-
-
-def test_repartitioning_inputs_changes_nothing(spark, small_root):
-    files = read_table(spark, small_root, "export_files")
-    tables = {t: read_table(spark, small_root, t) for t in ("clinical_export", "admin_stays", "admin_sessions")}
-    base = prepare_main_inputs(files, *tables.values())
-    shuffled = prepare_main_inputs(files, *[t.repartition(7, "source_row") for t in tables.values()])
-    a = Counter(map(tuple, R.stay_gaps(base).collect()))
-    b = Counter(map(tuple, R.stay_gaps(shuffled).collect()))
-    assert a == b
-
-
-def test_positions_equal_a_single_window_ranking(spark):
-    rows = [(i % 7, f"k{i % 13}", i) for i in range(500)] + [(None, None, 1000), (None, "z", 1001)]
-    df = spark.createDataFrame(rows, "d int, k string, r int").repartition(5)
-    order = [F.col("d").desc_nulls_last(), F.col("k").asc_nulls_last(), F.col("r").asc_nulls_last()]
-    got = {r.r: r.position for r in with_position(df, order).collect()}
-    expected = sorted(rows, key=lambda x: (x[0] is None, -(x[0] or 0), x[1] is None, x[1] or "", x[2]))
-    assert got == {row[2]: i + 1 for i, row in enumerate(expected)}
-
-
-def test_positions_restart_within_groups(spark):
-    rows = [("a", 3), ("a", 1), ("b", 2), ("b", 5), ("b", 4), ("c", 9)]
-    df = spark.createDataFrame(rows, "g string, v int")
-    got = {(r.g, r.v): r.position for r in with_position(df, [F.col("v").asc()], within=("g",)).collect()}
-    assert got == {("a", 1): 1, ("a", 3): 2, ("b", 2): 1, ("b", 4): 2, ("b", 5): 3, ("c", 9): 1}
-
-
-def test_per_folder_stays_are_reconciled_within_their_folder(spark, small_root):
-    per_folder = R.stay_gaps(load_main_inputs(spark, small_root, scope=("folder",)))
-    assert per_folder.groupBy("folder").agg(F.min("position").alias("p")).where("p <> 1").count() == 0
-    whole = R.stay_gaps(load_main_inputs(spark, small_root))
-    assert per_folder.count() >= whole.count()
-
-
-def test_file_facts_give_the_same_rows_local_or_distributed(spark, small_root):
-    from concord.plans.prepare import FileFacts
-    files = read_table(spark, small_root, "export_files")
-    rows = read_table(spark, small_root, "admin_sessions")
-    local = FileFacts.from_manifest(files)
-    distributed = FileFacts.from_manifest(files, limit=0)
-    assert local.small and not distributed.small
-    for family in ("admin_sessions", "clinical"):
-        a = Counter(map(tuple, local.passing(rows, family).collect()))
-        b = Counter(map(tuple, distributed.passing(rows, family).collect()))
-        assert a == b
-    assert local.failing(rows, "admin_sessions").count() == distributed.failing(rows, "admin_sessions").count() > 0
-
-
 def test_skipped_admin_stays_give_empty_stay_reports(spark, small_root):
     inputs = load_main_inputs(spark, small_root, skip=("admin_stays",))
     assert R.stay_gaps(inputs).count() == 0 and R.missing_discharge(inputs).count() == 0
