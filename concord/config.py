@@ -47,6 +47,41 @@ FAMILY_TABLES: dict[str, str] = {
     "tw_procedures": "procedure_acts",
 }
 
+# Where each column of a row table stands in its family's files: header cells
+# after trimming, the second of a repeated name with ".1".
+COLUMN_HEADERS: dict[str, dict[str, str]] = {
+    "clinical": {
+        "stay_id": "N° Hospit", "admit_date": "Entrée le", "origin": "Prov", "discharge_date": "Sortie le",
+        "destination": "Dest", "last_name": "Nom", "first_name": "Prénom", "birth_date": "Né(e) le",
+        "main_diagnosis": "Diagnostic prin", "linked_diagnosis": "Diag. Relié", "ghs_value": "Val. GHS",
+        "stay_length": "Durée", "visit_date": "Entrée le.1", "visit_end": "Sortie le.1", "visit_length": "Durée.1",
+        "excluded": "Exclu", "unit": "UM", "age": "Age", "coding_comment": "Comm. codif. in",
+        "review_comment": "Comm. ctrl. DIM",
+    },
+    "admin_stays": {
+        "discharge_date": "Date", "full_name": "Nom/Prénom", "birth_name": "Nom de Naissance", "sex": "Sexe",
+        "birth_date": "Date de naissance", "comment": "Commentaire", "stay_id": "Dossier", "care_unit": "UF",
+        "entry_mode": "Mode", "admit_date": "Date entrée", "exit_mode": "Mode.1",
+    },
+    "admin_sessions": {
+        "full_name": "Nom/Prénom", "birth_name": "Nom de Naissance", "sex": "Sexe", "birth_date": "Date de naissance",
+        "stay_id": "N° Dossier", "visit_date": "Date", "mode_nature": "Mod/Nat", "comment": "Commentaire",
+        "session_type": "Type", "care_unit": "UF", "lodging": "Héber", "building": "Bâtiment", "room_bed": "Chambre/Lit",
+    },
+    "tw_admin": {
+        "patient_id": "IPP", "stay_id": "NDA", "admit_date": "DATE_ADM", "discharge_date": "DATE_SORTIE",
+        "lodging_unit": "UF_HEBERGEMENT", "entry_mode": "MODE_ENTREE", "admin_status": "STATUT_ADM",
+    },
+    "tw_clinical": {
+        "patient_id": "IPP_PATIENT", "stay_id": "NUM_SEJOUR", "doc_id": "ID_DOC", "doc_type": "TYPE_DOCUMENT",
+        "doc_date": "DATE_DOCUMENT", "doc_status": "STATUT_DOC", "signer": "MEDECIN_SIGNATAIRE",
+    },
+    "tw_procedures": {
+        "patient_id": "ID_PAT", "stay_id": "NUM_VENUE", "act_id": "ID_ACTE", "act_label": "LIBELLE_ACTE",
+        "performed_at": "DATE_REALISATION", "exec_service": "SERVICE_EXEC", "act_status": "STATUT_ACTE",
+    },
+}
+
 # Header cell whose second copy carries the per-movement visit date.
 MOVEMENT_HEADER = "Entrée le"
 
@@ -59,6 +94,7 @@ SESSION_UNITS: tuple[str, ...] = ("1400", "1401", "1048")
 MISSING_IN_ADMIN = "Manquant dans Hexagone"
 MISSING_IN_CLINICAL = "Manquant dans Orbis"
 CLINICAL_NAME = "Orbis"
+SHIFTED = "Décalée"
 FOUND_YES = "Oui"
 FOUND_NO = "Non"
 NO_SOURCE = "Aucun"
@@ -79,6 +115,7 @@ SESSION_GAPS_STEM = "Tri_2_Ecarts_Seances"
 MISSING_DISCHARGE_STEM = "Tri_3_Sans_Date_Sortie"
 SUMMARY_STEM = "Synthese_Conciliation"
 THREE_WAY_STEM = "Rapport_Exhaustivite"
+SET_ASIDE_STEM = "Fichiers_Ecartes"
 
 # Summary counters: (position, section, indicator).
 SECTION_INPUTS = "DONNEES EN ENTREE"
@@ -139,7 +176,6 @@ THREE_WAY_DISPLAY: tuple[tuple[str, str], ...] = (
 # Display formats.
 DAY_DISPLAY_FORMAT = "dd/MM/yyyy"
 RUN_TIME_DISPLAY_FORMAT = "dd/MM/yyyy HH:mm"
-RUN_STAMP_FORMAT = "yyyyMMdd"
 
 # Column-width layout: padding added to the longest text and the cap.
 WIDTH_PADDING = 4

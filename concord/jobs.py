@@ -21,6 +21,7 @@ from concord.functions.names import split_name
 from concord.operators.dedup import first_row_per_key
 from concord.operators.units import exclude_units, route_by_unit
 from concord.plans import display as D
+from concord.plans import followups as FU
 from concord.plans import ingest as I
 from concord.plans import metrics as M
 from concord.plans import reports as R
@@ -80,6 +81,23 @@ def matched_stays(spark: SparkSession, root: str) -> DataFrame:
     return R.matched_stays(load_main_inputs(spark, root))
 
 
+# Following up gaps ------------------------------------------------------------
+
+def shifted_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Session gaps by day, with days that the two systems date one apart paired."""
+    return FU.shifted_sessions(R.session_gap_rows(load_main_inputs(spark, root)))
+
+
+def conflicting_stay_details(spark: SparkSession, root: str) -> DataFrame:
+    """Names and dates on which the two systems disagree, one row per stay, admin line and field."""
+    return FU.conflicting_details(load_main_inputs(spark, root))
+
+
+def unbilled_value(spark: SparkSession, root: str) -> DataFrame:
+    """Value of the stays and sessions that the admin system lacks, per report and medical unit."""
+    return FU.unbilled_value(load_main_inputs(spark, root))
+
+
 # Three-way check --------------------------------------------------------------
 
 def three_way_status(spark: SparkSession, root: str) -> DataFrame:
@@ -132,21 +150,32 @@ def three_way_status_by_folder(spark: SparkSession, root: str) -> DataFrame:
 
 # Runs that write ---------------------------------------------------------------
 
-def reconcile_run(spark: SparkSession, root: str) -> DataFrame:
-    """Prepare once, write the four reports for today's date and return the rows written per report."""
-    return RUN.reconcile(load_main_inputs(spark, root), _today(), work_dir(spark, "run"))
+def reconcile_run(spark: SparkSession, root: str, report_root: str | None = None, run_date: dt.date | None = None,
+                  go_on: bool = True) -> DataFrame:
+    """Prepare once, write the four reports for the run date and return the rows written per report."""
+    return RUN.run_exports(spark, root, run_date or _today(), report_root or work_dir(spark, "run"), go_on=go_on)
 
 
-def reconcile_without_sessions(spark: SparkSession, root: str) -> DataFrame:
+def reconcile_without_sessions(spark: SparkSession, root: str, report_root: str | None = None,
+                               run_date: dt.date | None = None) -> DataFrame:
     """A whole run with the admin session family skipped: session reporting stays empty."""
-    inputs = load_main_inputs(spark, root, skip=("admin_sessions",))
-    return RUN.reconcile(inputs, _today(), work_dir(spark, "run"))
+    return RUN.run_exports(spark, root, run_date or _today(), report_root or work_dir(spark, "run"),
+                           skip=("admin_sessions",), go_on=True)
+
+
+def reconcile_without_stays(spark: SparkSession, root: str, report_root: str | None = None,
+                            run_date: dt.date | None = None) -> DataFrame:
+    """A whole run without admin stay files: sessions are reconciled, and the stay reports stay empty."""
+    return RUN.run_exports(spark, root, run_date or _today(), report_root or work_dir(spark, "run"),
+                           skip=("admin_stays",), go_on=True)
 
 
-def reconcile_by_folder(spark: SparkSession, root: str) -> DataFrame:
+def reconcile_by_folder(spark: SparkSession, root: str, report_root: str | None = None,
+                        run_date: dt.date | None = None) -> DataFrame:
     """Audit every main folder, reconcile and write each ready one, and report written or skipped folders."""
     inputs = load_main_inputs(spark, root, scope=("folder",))
-    return RUN.reconcile_folders(inputs, _files(spark, root), _today(), work_dir(spark, "folders"))
+    return RUN.reconcile_folders(inputs, _files(spark, root), run_date or _today(),
+                                 report_root or work_dir(spark, "folders"))
 
 
 def report_write_round_trip(spark: SparkSession, root: str) -> DataFrame:
@@ -355,12 +384,12 @@ def anomaly_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def _display_layouts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     inputs = load_main_inputs(spark, root).materialized()
-    counts = R.summary_counts(inputs, R.stay_gap_rows(inputs), R.session_gap_rows(inputs),
-                              R.missing_discharge_rows(inputs))
-    return {
-        "report_display": D.render(R.stay_gaps(inputs), C.STAY_GAPS_DISPLAY),
-        "session_gaps_display": D.render(R.session_gaps(inputs), C.SESSION_GAPS_DISPLAY),
-        "missing_discharge_display": D.render(R.missing_discharge(inputs), C.MISSING_DISCHARGE_DISPLAY),
+    stays, sessions, discharge = R.stay_gap_rows(inputs), R.session_gap_rows(inputs), R.missing_discharge_rows(inputs)
+    counts = R.summary_counts(inputs, stays, sessions, discharge)
+    return {  # widths don't depend on the order of rows
+        "report_display": D.render(stays, C.STAY_GAPS_DISPLAY),
+        "session_gaps_display": D.render(sessions, C.SESSION_GAPS_DISPLAY),
+        "missing_discharge_display": D.render(discharge, C.MISSING_DISCHARGE_DISPLAY),
         "summary_display": D.summary_display(counts, dt.datetime.now()).drop("row"),
     }
 

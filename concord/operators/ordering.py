@@ -41,7 +41,8 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    ranked = (tagged.join(offsets, "_pid")
+    # Broadcast, so that the rows also stay where the sort has put them.
+    ranked = (tagged.join(F.broadcast(offsets), "_pid")
               .withColumn(name, F.col("_offset") + F.col("_local") + 1))
     if within:
         # One row per group; the groups are folders, bounded by the manifest.

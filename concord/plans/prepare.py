@@ -69,7 +69,7 @@ def clinical_lines(raw: DataFrame, facts: FileFacts) -> DataFrame:
         trim_key("stay_id").alias("stay_id"),
         F.col("_admit").alias("admit_date"), F.col("_discharge").alias("discharge_date"),
         F.col("_visit").alias("visit_date"),
-        "last_name", "first_name", "birth_date", "unit", "excluded", "coding_comment", "review_comment",
+        "last_name", "first_name", "birth_date", "unit", "ghs_value", "excluded", "coding_comment", "review_comment",
         F.col("admit_date").alias("admit_date_raw"), F.col("discharge_date").alias("discharge_date_raw"),
         "visit_date_raw", "fallback",
     )
@@ -154,8 +154,11 @@ class MainInputs:
                        admin_sessions=None if self.admin_sessions is None else self.admin_sessions.checkpoint(eager=True))
         return replace(base, stays=base.clinical_stays.checkpoint(eager=True))
 
-    def without(self, family: str) -> "MainInputs":
-        return replace(self, **{family: None})
+    def in_folders(self, folders: DataFrame) -> "MainInputs":
+        """The inputs of some export folders, given as a table of ``folder``."""
+        names = ("clinical_lines", "admin_stays", "admin_sessions", "scope_values", "stays")
+        held = {name: getattr(self, name) for name in names if getattr(self, name) is not None}
+        return replace(self, **{name: df.join(folders, "folder", "left_semi") for name, df in held.items()})
 
 
 def load_main_inputs(spark: SparkSession, root: str, scope: Sequence[str] = (),

@@ -61,6 +61,25 @@ def in_scopes_with_rows(df: DataFrame, other: DataFrame | None, scope: Sequence[
 
 # ---------------------------------------------------------------- stay gaps
 
+def stays_without_admin(inputs: MainInputs) -> DataFrame:
+    """First clinical lines of the stays that the admin system lacks, with all their columns."""
+    if inputs.admin_stays is None:
+        return _empty_like(inputs.clinical_stays)
+    scope = list(inputs.scope)
+    return in_scopes_with_rows(unmatched(inputs.clinical_stays, inputs.admin_stays, [*scope, "stay_id"]),
+                               inputs.admin_stays, scope, inputs.require_admin)
+
+
+def sessions_without_admin(inputs: MainInputs) -> DataFrame:
+    """Clinical session lines that the admin system lacks, repeats kept, with all their columns."""
+    if inputs.admin_sessions is None:
+        return _empty_like(inputs.clinical_sessions)
+    scope = list(inputs.scope)
+    return in_scopes_with_rows(
+        unmatched(inputs.clinical_sessions, inputs.admin_sessions, [*scope, "stay_id"], ["visit_date"]),
+        inputs.admin_sessions, scope, inputs.require_admin)
+
+
 def stay_gap_rows(inputs: MainInputs) -> DataFrame:
     """Stays held by one side only, with the provenance of the row they come from.
 
@@ -70,14 +89,12 @@ def stay_gap_rows(inputs: MainInputs) -> DataFrame:
     """
     scope = list(inputs.scope)
     keys = [*scope, "stay_id"]
-    stays = inputs.clinical_stays
     admin = inputs.admin_stays
     if admin is None:
         admin_like = inputs.clinical_lines.select(*scope, "stay_id", "last_name", "first_name", "birth_date",
                                                   "admit_date", "discharge_date", "source_path", "source_row")
         admin = _empty_like(admin_like)
-    left = in_scopes_with_rows(unmatched(stays, admin, keys), inputs.admin_stays, scope,
-                               inputs.require_admin).select(
+    left = stays_without_admin(inputs).select(
         *scope, "stay_id", "last_name", "first_name", "birth_date", "admit_date", "discharge_date",
         F.lit(C.MISSING_IN_ADMIN).alias("gap_origin"), *NOTE_COLUMNS, "source_path", "source_row")
     # The keys of the first lines per stay are the keys of all stay lines, so the admin side needs no
@@ -113,8 +130,7 @@ def session_gap_rows(inputs: MainInputs) -> DataFrame:
     if admin is None:
         admin = _empty_like(inputs.clinical_lines.select(
             *scope, "stay_id", "last_name", "first_name", "birth_date", "visit_date", "source_path", "source_row"))
-    left = in_scopes_with_rows(unmatched(sessions, admin, keys, ["visit_date"]), inputs.admin_sessions,
-                               scope, inputs.require_admin).select(
+    left = sessions_without_admin(inputs).select(
         *scope, "stay_id", "last_name", "first_name", "birth_date", "visit_date",
         F.lit(C.MISSING_IN_ADMIN).alias("gap_origin"), *NOTE_COLUMNS, "source_path", "source_row")
     right = unmatched(admin, sessions, keys, ["visit_date"]).select(

@@ -667,3 +667,71 @@ SELECT r.report, 'total', CAST(count(t.report) AS BIGINT)
 FROM (VALUES ('stay_gaps'), ('session_gaps'), ('missing_discharge'), ('missing_discharge_source'),
              ('three_way_status')) AS r(report)
 LEFT JOIN tagged t ON t.report = r.report GROUP BY r.report"""
+
+# Session gaps by day; a gap day is taken by the day before if that is free and from the other system.
+SHIFTED_SESSIONS_SQL = "WITH RECURSIVE " + _main_ctes(False) + _session_gap_rows_cte(False) + """,
+gap_days AS (
+  SELECT stay_id, visit_date, gap_origin, count(*) AS lines,
+         row_number() OVER (PARTITION BY stay_id ORDER BY visit_date) AS n
+  FROM session_gap_rows GROUP BY stay_id, visit_date, gap_origin
+),
+pairable AS (SELECT * FROM gap_days WHERE stay_id <> '' AND visit_date IS NOT NULL),
+walk AS (
+  SELECT stay_id, visit_date, gap_origin, lines, n, false AS taken FROM pairable WHERE n = 1
+  UNION ALL
+  SELECT d.stay_id, d.visit_date, d.gap_origin, d.lines, d.n,
+         NOT w.taken AND d.visit_date = w.visit_date + 1 AND d.gap_origin <> w.gap_origin
+  FROM walk w JOIN pairable d ON d.stay_id = w.stay_id AND d.n = w.n + 1
+),
+found AS (
+  SELECT a.stay_id, a.visit_date, b.visit_date AS other_date, a.gap_origin, a.lines + coalesce(b.lines, 0) AS lines
+  FROM walk a LEFT JOIN walk b ON b.stay_id = a.stay_id AND b.n = a.n + 1 AND b.taken
+  WHERE NOT a.taken
+  UNION ALL
+  SELECT stay_id, visit_date, NULL, gap_origin, lines FROM gap_days
+  WHERE NOT coalesce(stay_id <> '' AND visit_date IS NOT NULL, false)
+)
+SELECT stay_id, CASE WHEN gap_origin = 'Manquant dans Hexagone' THEN visit_date ELSE other_date END AS clinical_day,
+       CASE WHEN gap_origin = 'Manquant dans Hexagone' THEN other_date ELSE visit_date END AS admin_day,
+       CASE WHEN other_date IS NULL THEN gap_origin ELSE 'Décalée' END AS finding, CAST(lines AS BIGINT) AS lines
+FROM found"""
+
+
+def _conflict(field: str, clinical: str, admin: str, name: bool = False) -> str:
+    a, b = (f"nullif({trim_sql(x)}, '')" if name else x for x in (clinical, admin))
+    differ = f"lower({a}) <> lower({b})" if name else f"{a} <> {b}"
+    return (f"SELECT c.stay_id, {_q(field)} AS field, CAST({a} AS VARCHAR) AS clinical_value, "
+            f"CAST({b} AS VARCHAR) AS admin_value, a.source_path AS admin_path, a.source_row AS admin_row "
+            f"FROM cl_stays c JOIN ad_stays a ON a.stay_id = c.stay_id WHERE {differ}")
+
+
+# Fields on which a stay's two records disagree.
+CONFLICTING_STAY_DETAILS_SQL = "WITH " + _main_ctes(False) + " " + " UNION ALL ".join([
+    _conflict("last_name", "c.last_name", "a.last_name", name=True),
+    _conflict("first_name", "c.first_name", "a.first_name", name=True),
+    _conflict("birth_date", day_sql("c.birth_date"), day_sql("a.birth_date")),
+    _conflict("admit_date", "c.admit_date", "a.admit_date"),
+    _conflict("discharge_date", "c.discharge_date", "a.discharge_date"),
+])
+
+# Value of what the admin system lacks, per report and unit; each stay and each session day counts once.
+UNBILLED_VALUE_SQL = "WITH " + _main_ctes(False) + _stay_gap_rows_cte(False) + _session_gap_rows_cte(False) + f""",
+lone AS (
+  SELECT DISTINCT 'stay_gaps' AS report, source_path, source_row FROM stay_gap_rows WHERE gap_origin = 'Manquant dans Hexagone'
+  UNION ALL
+  SELECT report, source_path, source_row FROM (
+    SELECT DISTINCT ON (CASE WHEN stay_id <> '' AND visit_date IS NOT NULL THEN stay_id || '@' || visit_date
+                             ELSE source_row || '#' || source_path END)
+           'session_gaps' AS report, source_path, source_row
+    FROM session_gap_rows WHERE gap_origin = 'Manquant dans Hexagone'
+    ORDER BY source_path, source_row)
+),
+amounts AS (
+  SELECT DISTINCT source_path, source_row, {trim_sql('unit')} AS unit,
+         regexp_replace(ghs_value, '{_WS_CLASS}', '', 'g') AS amount
+  FROM clinical_export
+)
+SELECT report, unit, count(*) AS gaps, count(*) FILTER (regexp_full_match(amount, '[0-9]{{1,16}}([.,][0-9]{{1,2}})?')) AS valued,
+       CAST(coalesce(sum(TRY_CAST(replace(amount, ',', '.') AS DECIMAL(18,2)))
+                     FILTER (regexp_full_match(amount, '[0-9]{{1,16}}([.,][0-9]{{1,2}})?')), 0) AS DECIMAL(38,2)) AS value
+FROM lone JOIN amounts USING (source_path, source_row) GROUP BY report, unit"""

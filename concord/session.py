@@ -8,7 +8,6 @@ splitting), pins the session time zone and keeps the web UI off.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -78,5 +77,7 @@ def local_path(path: str) -> str:
     return path
 
 
-def is_local_filesystem(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on whatever file system the path names."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)

@@ -80,20 +80,22 @@ def header_check(files: DataFrame, required: dict[str, tuple[str, ...]] = REQUIR
     )
 
 
+def column_names(header: Column) -> Column:
+    """A header's trimmed cells, repeats numbered ``.1``, ``.2``..."""
+    trimmed = trimmed_header(header)
+    # Occurrences up to and including position i, minus the cell itself.
+    return F.transform(trimmed, lambda name, i: _numbered(trimmed, name, i))
+
+
 def normalize_headers(files: DataFrame) -> DataFrame:
     """Unique column names per file: trimmed text, repeats numbered ``.1``, ``.2``...
 
     Computed with array functions inside each manifest row, so no shuffle.
     """
-    trimmed = trimmed_header(F.col("header"))
-    # Occurrences up to and including position i, minus the cell itself.
-    numbered = F.transform(
-        trimmed,
-        lambda name, i: _numbered(trimmed, name, i),
-    )
     return (
         files.where(F.col("header").isNotNull())
-        .select("path", F.arrays_zip(F.col("header").alias("raw"), numbered.alias("name")).alias("cells"))
+        .select("path", F.arrays_zip(F.col("header").alias("raw"), column_names(F.col("header")).alias("name"))
+                .alias("cells"))
         .select("path", F.posexplode("cells").alias("pos", "cell"))
         .select("path", (F.col("pos") + 1).cast("int").alias("position"),
                 F.col("cell.raw").alias("raw"), F.col("cell.name").alias("name"))

@@ -55,7 +55,7 @@ def reconcile_new_folders_stream(spark: SparkSession, root: str, state_root: str
         inputs = prepare_main_inputs(files, arrived("clinical_export", folders, batch_id),
                                      arrived("admin_stays", folders, batch_id),
                                      arrived("admin_sessions", folders, batch_id), scope=("folder",))
-        status = RUN.reconcile_folders(inputs, files, run_date, f"{state}/reports", resume=False)
+        status = RUN.reconcile_folders(inputs, files, run_date, f"{state}/reports")
         status = frozen(status.where(F.col("folder").isin(folders)))
         replace_partitions(status.withColumn("_part", F.col("folder")), f"{state}/status", ["_part"])
 

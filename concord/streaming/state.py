@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from concord.session import ensure_checkpoint_dir
+from concord.session import ensure_checkpoint_dir, path_exists
 from concord.sources.tables import table_path
 
 # Number of hash buckets that partition stream state; a batch rewrites only
@@ -30,13 +30,6 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) ->
      .partitionBy(*partition_by).parquet(path))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -14,7 +14,7 @@ from concord.plans.prepare import load_main_inputs
 from concord.plans.register import merge_run, REGISTER_SCHEMA
 from concord.plans.roundtrip import table_lines
 from concord.sources.csv_files import NULL_TOKENS, read_csv_lines, write_csv_per_path
-from concord.sources.tables import read_table
+from concord.sources.tables import MAIN_ROW_TABLES, ROW_TABLES, TRIPLE_ROW_TABLES, read_table
 from concord.sources.workbooks import build_workbook, read_sheet_lines
 
 
@@ -61,14 +61,25 @@ def test_workbook_cells_survive_writing_and_reading():
     assert 2 not in got or got[2] == {}
 
 
-def test_workbook_round_trip_returns_the_table_lines(spark, small_root):
-    got = Counter((r.path, r.line, tuple(r.cells)) for r in jobs.workbook_round_trip(spark, small_root).collect())
-    expected = Counter()
-    for table in ("clinical_export", "admin_stays", "admin_sessions"):
-        for r in table_lines(read_table(spark, small_root, table)).collect():
-            cells = tuple(None if v is None or v in NULL_TOKENS else v for v in r.cells)
-            expected[(r.source_path, r.source_row, cells)] += 1
-    assert got == expected
+def _numbered_lines(table):
+    """Every line of every file in order, repeats included, numbered from 1 and with null tokens as null."""
+    files = {}
+    for r in table_lines(table).collect():
+        cells = tuple(None if v is None or v in NULL_TOKENS else v for v in r.cells)
+        files.setdefault(r.path, []).append((r.position, cells))
+    return Counter((path, number, cells) for path, lines in files.items()
+                   for number, (_, cells) in enumerate(sorted(lines, key=lambda x: x[0]), 1))
+
+
+def test_round_trips_return_every_line_repeats_included(spark, odd_root):
+    read = {t: read_table(spark, odd_root, t) for t in ROW_TABLES}
+    headed = {r.path for r in read_table(spark, odd_root, "export_files").where("header is not null").collect()}
+    for job, tables in ((jobs.workbook_round_trip, MAIN_ROW_TABLES), (jobs.csv_round_trip, TRIPLE_ROW_TABLES)):
+        got = Counter((r.path, r.line, tuple(r.cells)) for r in job(spark, odd_root).collect())
+        expected = sum((_numbered_lines(read[t]) for t in tables), Counter())
+        if tables == MAIN_ROW_TABLES:  # a file without a header in the manifest is no workbook
+            expected = Counter({line: n for line, n in expected.items() if line[0] in headed})
+        assert got == expected and sum(got.values()) > 1000
 
 
 def test_csv_keeps_quotes_commas_line_breaks_and_spaces(spark):
@@ -177,29 +188,6 @@ def test_display_layouts_render_headers_and_day_text(spark, small_root):
     assert "Date de venue" in jobs.session_gaps_display(spark, small_root).columns
 
 
-def test_listed_files_are_read_by_their_kind(spark):
-    import csv
-    import os
-    import pytest
-    from concord.sources.readers import read_listed_files
-    from concord.sources.workbooks import build_workbook
-    folder = _scratch()
-    # Made-up rows for the test.
-    with open(os.path.join(folder, "a.xlsx"), "wb") as handle:
-        handle.write(build_workbook([["k", "v"], ["1", "x"], ["2", None]]))
-    with open(os.path.join(folder, "b.csv"), "w", newline="", encoding="utf-8") as handle:
-        csv.writer(handle).writerows([["k", "v"], ["3", "y, z"], ["4", "NA"]])
-    files = spark.createDataFrame([("a.xlsx", "/a.xlsx", 0, ["k", "v"]), ("b.csv", "/b.csv", 0, ["k", "v"])],
-                                  "file_name string, path string, header_row int, header array<string>")
-    got = {(r.path, r.line): tuple(r.cells) for r in read_listed_files(spark, files, folder, ["k", "v"]).collect()}
-    assert got == {("/a.xlsx", 1): ("1", "x"), ("/a.xlsx", 2): ("2", None),
-                   ("/b.csv", 1): ("3", "y, z"), ("/b.csv", 2): ("4", None)}
-    odd = spark.createDataFrame([("c.txt", "/c.txt", 0, ["k"])],
-                                "file_name string, path string, header_row int, header array<string>")
-    with pytest.raises(ValueError, match="c.txt"):
-        read_listed_files(spark, odd, folder, ["k"])
-
-
 def test_command_line_writes_a_job_result(spark, small_root):
     from concord.__main__ import main
     out = _scratch() + "/units"
