@@ -63,7 +63,7 @@ def missing_discharge(spark: SparkSession, root: str) -> DataFrame:
 
 def reconciliation_summary(spark: SparkSession, root: str) -> DataFrame:
     """The fifteen run counters: input volumes per preparation stage and anomaly report sizes by class."""
-    return R.reconciliation_summary(load_main_inputs(spark, root).materialized())
+    return R.reconciliation_summary(load_main_inputs(spark, root))
 
 
 def stay_presence(spark: SparkSession, root: str) -> DataFrame:
@@ -140,7 +140,7 @@ def missing_discharge_by_folder(spark: SparkSession, root: str) -> DataFrame:
 
 def summary_by_folder(spark: SparkSession, root: str) -> DataFrame:
     """The fifteen counters for every main export folder, zeros included."""
-    return R.reconciliation_summary(load_main_inputs(spark, root, scope=("folder",)).materialized())
+    return R.reconciliation_summary(load_main_inputs(spark, root, scope=("folder",)))
 
 
 def three_way_status_by_folder(spark: SparkSession, root: str) -> DataFrame:
@@ -185,10 +185,7 @@ def report_write_round_trip(spark: SparkSession, root: str) -> DataFrame:
 
 def summary_display(spark: SparkSession, root: str) -> DataFrame:
     """The run summary in its delivered 24-line layout for the current run time."""
-    inputs = load_main_inputs(spark, root).materialized()
-    counts = R.summary_counts(inputs, R.stay_gap_rows(inputs), R.session_gap_rows(inputs),
-                              R.missing_discharge_rows(inputs))
-    return D.summary_display(counts, dt.datetime.now())
+    return D.summary_display(R.summary_counts(load_main_inputs(spark, root)), dt.datetime.now())
 
 
 # Ingestion ---------------------------------------------------------------------
@@ -385,7 +382,7 @@ def anomaly_counts(spark: SparkSession, root: str) -> DataFrame:
 def _display_layouts(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     inputs = load_main_inputs(spark, root).materialized()
     stays, sessions, discharge = R.stay_gap_rows(inputs), R.session_gap_rows(inputs), R.missing_discharge_rows(inputs)
-    counts = R.summary_counts(inputs, stays, sessions, discharge)
+    counts = R.summary_counts(inputs)
     return {  # widths don't depend on the order of rows
         "report_display": D.render(stays, C.STAY_GAPS_DISPLAY),
         "session_gaps_display": D.render(sessions, C.SESSION_GAPS_DISPLAY),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from concord import config as C
 from concord.operators.ordering import with_position
 from concord.operators.presence import unmatched
-from concord.operators.units import is_session_unit
+from concord.operators.units import is_session_unit, kept_by_unit
 from concord.plans.prepare import MainInputs
 
 NOTE_COLUMNS = ("excluded", "coding_comment", "review_comment")
@@ -264,44 +264,67 @@ def session_presence(inputs: MainInputs) -> DataFrame:
 
 # ------------------------------------------------------------- summary
 
-def _stacked(df: DataFrame, scope: Sequence[str], counters: Sequence[tuple[int, Column]]) -> DataFrame:
-    """One aggregation pass over ``df`` giving (scope..., position, value) rows."""
-    aggs = [expr.alias(f"_c{pos}") for pos, expr in counters]
-    grouped = df.groupBy(*scope).agg(*aggs)
-    pairs = ", ".join(f"{pos}, _c{pos}" for pos, _ in counters)
-    return grouped.selectExpr(*[f"`{c}`" for c in scope],
-                              f"stack({len(counters)}, {pairs}) as (position, value)")
+def _records_by_key(inputs: MainInputs) -> DataFrame:
+    """Per stay, and per day of a session stay: the lines of each side, counted in one shuffle.
 
-
-def summary_counts(inputs: MainInputs, stay_rows: DataFrame, session_rows: DataFrame,
-                   discharge_rows: DataFrame) -> DataFrame:
-    """The fifteen counters as (scope..., position, value), zeros included."""
+    ``kind`` is ``stay``, ``session`` or ``excluded``; all excluded lines are
+    one group.  ``first`` is the first clinical line of a stay, with whether
+    it lacks a discharge date; ``open`` counts the admin lines that lack one.
+    """
     scope = list(inputs.scope)
-    one = F.lit(1)
-    lines = inputs.clinical_lines
-    kept = F.col("unit").isNull() | ~F.col("unit").contains(C.EXCLUDED_UNIT)
-    session = is_session_unit(F.col("unit"))
-    parts = [
-        _stacked(lines, scope, [(1, F.count(one)), (2, F.count_if(kept)), (4, F.count_if(kept & session))]),
-        _stacked(inputs.clinical_stays, scope, [(3, F.count(one))]),
-        _stacked(stay_rows, scope, [(7, F.count(one)),
-                                    (8, F.count_if(F.col("gap_origin") == C.MISSING_IN_ADMIN)),
-                                    (9, F.count_if(F.col("gap_origin") == C.MISSING_IN_CLINICAL))]),
-        _stacked(session_rows, scope, [(10, F.count(one)),
-                                       (11, F.count_if(F.col("gap_origin") == C.MISSING_IN_ADMIN)),
-                                       (12, F.count_if(F.col("gap_origin") == C.MISSING_IN_CLINICAL))]),
-        _stacked(discharge_rows, scope, [(13, F.count(one)),
-                                         (14, F.count_if(F.col("found_elsewhere") == C.FOUND_YES)),
-                                         (15, F.count_if(F.col("found_elsewhere") == C.FOUND_NO))]),
-    ]
+    unit = F.col("unit")
+    kind = F.when(~kept_by_unit(unit), "excluded").when(is_session_unit(unit), "session").otherwise("stay")
+    first = F.struct("source_path", "source_row", F.col("discharge_date").isNull().alias("open"))
+    lines = inputs.clinical_lines.select(*scope, kind.alias("kind"), "stay_id", "visit_date", first.alias("first")).select(
+        *scope, "kind", F.when(F.col("kind") != "excluded", F.col("stay_id")).alias("stay_id"),
+        F.when(F.col("kind") == "session", F.col("visit_date")).alias("day"), F.lit(True).alias("clinical"),
+        F.when(F.col("kind") == "stay", F.col("first")).alias("first"), F.lit(False).alias("open"))
     if inputs.admin_stays is not None:
-        parts.append(_stacked(inputs.admin_stays, scope, [(5, F.count(one))]))
+        lines = lines.unionByName(inputs.admin_stays.select(
+            *scope, F.lit("stay").alias("kind"), "stay_id", F.lit(None).cast("date").alias("day"),
+            F.lit(False).alias("clinical"), F.lit(None).alias("first"), F.col("discharge_date").isNull().alias("open")))
     if inputs.admin_sessions is not None:
-        parts.append(_stacked(inputs.admin_sessions, scope, [(6, F.count(one))]))
-    counts = parts[0]
-    for part in parts[1:]:
-        counts = counts.unionByName(part)
-    counts = counts.groupBy(*scope, "position").agg(F.sum("value").alias("value"))
+        lines = lines.unionByName(inputs.admin_sessions.select(
+            *scope, F.lit("session").alias("kind"), "stay_id", F.col("visit_date").alias("day"),
+            F.lit(False).alias("clinical"), F.lit(None).alias("first"), F.lit(False).alias("open")))
+    return lines.groupBy(*scope, "kind", "stay_id", "day").agg(
+        F.count_if("clinical").alias("clinical"), F.count_if(~F.col("clinical")).alias("admin"),
+        F.min("first").alias("first"), F.count_if("open").alias("open"))
+
+
+def summary_counts(inputs: MainInputs) -> DataFrame:
+    """The fifteen counters as (scope..., position, value), zeros included.
+
+    They follow from the number of lines that each side holds per key, so no
+    report is computed for them.
+    """
+    scope = list(inputs.scope)
+    clinical, admin, open_lines = F.col("clinical"), F.col("admin"), F.col("open")
+    stay, session = F.col("kind") == "stay", F.col("kind") == "session"
+    matched = F.col("stay_id").isNotNull() & (clinical > 0) & (admin > 0)
+
+    def total(value: Column, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, value)), F.lit(0))
+
+    first_open = F.col("first.open")
+    sums = {
+        1: total(clinical, F.lit(True)), 2: total(clinical, stay | session), 3: F.count_if(stay & (clinical > 0)),
+        4: total(clinical, session), 5: total(admin, stay), 6: total(admin, session),
+        8: F.count_if(stay & (clinical > 0) & ~matched), 9: total(admin, stay & ~matched),
+        11: total(clinical, session & ~matched), 12: total(admin, session & ~matched),
+        14: total(F.when(first_open, admin - open_lines).otherwise(open_lines), stay & matched),
+        15: total(open_lines, stay & matched & first_open),
+    }
+    counted = _records_by_key(inputs).groupBy(*scope).agg(*[value.alias(f"c{position}") for position, value in sums.items()])
+    # Without any admin line, no clinical record is reported as missing there.
+    for family, held, missing in ((inputs.admin_stays, "c5", "c8"), (inputs.admin_sessions, "c6", "c11")):
+        if family is None or inputs.require_admin:
+            counted = counted.withColumn(missing, F.when(F.col(held) > 0, F.col(missing)).otherwise(0))
+    counted = counted.withColumns({"c7": F.col("c8") + F.col("c9"), "c10": F.col("c11") + F.col("c12"),
+                                   "c13": F.col("c14") + F.col("c15")})
+    pairs = ", ".join(f"{position}, c{position}" for position, _, _ in C.SUMMARY_COUNTERS)
+    counts = counted.selectExpr(*[f"`{c}`" for c in scope],
+                                f"stack({len(C.SUMMARY_COUNTERS)}, {pairs}) as (position, value)")
 
     positions = F.sequence(F.lit(1), F.lit(len(C.SUMMARY_COUNTERS)))
     if scope:
@@ -324,9 +347,7 @@ def label_counters(counts: DataFrame) -> DataFrame:
 
 def reconciliation_summary(inputs: MainInputs) -> DataFrame:
     """Fifteen run counters: input volumes per preparation stage and report sizes per class."""
-    counts = summary_counts(inputs, stay_gap_rows(inputs), session_gap_rows(inputs),
-                            missing_discharge_rows(inputs))
-    return label_counters(counts)
+    return label_counters(summary_counts(inputs))
 
 
 # ---------------------------------------------------------- three-way

@@ -67,7 +67,7 @@ class ReconcileStream:
         sessions = R.session_gap_rows(inputs)
         discharge = R.missing_discharge_rows(inputs)
         return {"stays": stays, "sessions": sessions, "discharge": discharge,
-                "counters": R.summary_counts(inputs, stays, sessions, discharge)}
+                "counters": R.summary_counts(inputs)}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = frozen(batch)
