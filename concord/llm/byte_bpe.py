@@ -80,6 +80,7 @@ class ByteBpe:
             self.automaton.add_word(token.decode("latin-1"), rank)
         self.automaton.make_automaton()
         self.sizes = [len(t) for t in self.tokens]
+        self.longest = max(self.sizes)
         if max(ranks[bytes([b])] for b in range(256)) != 255:
             raise ValueError("the 256 single bytes must have the lowest ranks")
         self.pattern = regex.compile(pattern)
@@ -113,7 +114,8 @@ class ByteBpe:
         best: dict[int, int | None] = {}  # offset: the longest token not yet found unfit
         ids, at, end = [longest[0]], self.sizes[longest[0]], len(letters)
         while at < end:
-            token = best[at] if at in best else next(self.automaton.iter_long(letters, at))[1]
+            # Only as much of the word as a token can cover, so that a long word takes linear time.
+            token = best[at] if at in best else next(self.automaton.iter_long(letters[at:at + self.longest]))[1]
             while token is not None and ids and not neighbours[ids[-1], token]:
                 token = shorter[token]
             best[at] = token

@@ -3,6 +3,7 @@
 import base64
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -39,6 +40,18 @@ def test_ids_equal_those_of_merging(reference):
         assert stored == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_time_grows_with_a_word_not_with_its_square(reference):
+    coder = byte_bpe.coder(byte_bpe.read_ranks(RANKS))
+    assert coder.encode_word(b"ab" * 2000) == reference.encode_ordinary("ab" * 2000)
+
+    def seconds(size: int) -> float:
+        start = time.process_time()
+        coder.encode_word(b"ab" * size)
+        return time.process_time() - start
+
+    assert seconds(120_000) < 6 * seconds(40_000)
+
+
 def test_encode_and_decode_keep_every_row(spark, reference):
     texts = ODD_TEXTS + invented_texts(20)
     docs = documents(spark, texts)
