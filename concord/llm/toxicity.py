@@ -25,6 +25,7 @@ from concord.session import ensure_checkpoint_dir, work_dir
 LETTERS = re.compile(r"[^\W\d_]+")
 BEGINNINGS = (4, 5, 6)
 LEAST_VOTERS = 64  # below this number less precise terms vote too
+PATTERNS_AT_ONCE = 50_000  # one task sums so many different votes, however many partitions hold them
 TRUST = 10  # unlabelled votes that a labelled one counts as
 
 
@@ -134,6 +135,7 @@ def fit_label_model(patterns: DataFrame, labelled: np.ndarray, rounds: int) -> L
     votes is right.
     """
     voters = len(labelled)
+    patterns = patterns.coalesce(max(1, -(-patterns.count() // PATTERNS_AT_ONCE)))
     doubt = np.log(1 - 0.95 * labelled[:, 0] / labelled.sum(axis=1))
 
     def gathered(posterior) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -181,8 +183,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """The chance that each text is toxic: ``id_col`` and ``score``, one row per input row.
 
     ``labels`` are the rows to learn from: terms and classifier are fitted
-    on at most ``sample_rows`` of them, picked by a hash of their ids; the
-    label model is fitted on all documents.  Null and empty texts score as
+    on at most ``sample_rows`` of them, picked by a hash of their ids, and the
+    ``most_terms`` terms that most toxic texts hold are used; the label model is fitted on all documents.  Null and empty texts score as
     texts without marked terms.  Without toxic labels every score is 0.
     """
     spark = docs.sparkSession
