@@ -584,7 +584,7 @@ folders AS (
   FROM export_files
 ),
 counts AS (SELECT folder, family, count(*) AS files, count(DISTINCT path) AS distinct_paths
-           FROM discovered GROUP BY folder, family),
+           FROM discovered JOIN export_files USING (folder, path, file_name) GROUP BY folder, family),
 grid AS (
   SELECT f.folder, kf.family, coalesce(c.files, 0) AS files, coalesce(c.distinct_paths, 0) AS distinct_paths
   FROM folders f JOIN {_KIND_FAMILIES} ON kf.kind = f.kind

@@ -36,6 +36,11 @@ def discover_files(files: DataFrame, kinds: dict[str, dict[str, tuple[str, ...]]
     lower-cased as substrings; a file matching several keywords of a family
     appears once for it, and may belong to several families.
     """
+    return listed_by_family(files, kinds).dropDuplicates(["family", "path"])
+
+
+def listed_by_family(files: DataFrame, kinds: dict[str, dict[str, tuple[str, ...]]] = FOLDER_KINDS) -> DataFrame:
+    """As ``discover_files``, but a path that the manifest lists several times is there as often."""
     kind = folder_kind(F.col("folder"))
     name = F.lower(F.col("file_name"))
     matches = []
@@ -49,7 +54,6 @@ def discover_files(files: DataFrame, kinds: dict[str, dict[str, tuple[str, ...]]
         files.where(~F.col("file_name").startswith("~"))
         .select("folder", "path", "file_name", F.explode(F.array(*matches)).alias("family"))
         .where(F.col("family").isNotNull())
-        .dropDuplicates(["family", "path"])
         .select("folder", "family", "path", "file_name")
     )
 
@@ -120,7 +124,7 @@ def audit_manifest(files: DataFrame) -> DataFrame:
     families need 0 or exactly 3 files and are ``missing`` only when both
     are empty.
     """
-    discovered = discover_files(files)
+    discovered = listed_by_family(files)
     counts = discovered.groupBy("folder", "family").agg(
         F.count(F.lit(1)).alias("files"), F.count_distinct("path").alias("distinct_paths"))
     kind = folder_kind(F.col("folder"))

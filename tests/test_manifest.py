@@ -114,3 +114,13 @@ def test_presence_join_pairs_and_lone_rows(spark):
     assert got == Counter([("1", None, "both", "a", "x"), ("1", None, "both", "b", "x"),
                            ("2", "d", "left_only", "c", None), (None, None, "left_only", "n", None),
                            ("3", "d", "right_only", None, "y"), (None, None, "right_only", None, "z")])
+
+
+def test_a_path_listed_twice_is_reported(spark):
+    from concord.sources.manifest import audit_manifest, discover_files
+    # Made-up manifest rows.
+    files = spark.createDataFrame([("/main/a", f"/main/a/{name}", name) for name in ("orbis.xlsx", "orbis.xlsx", "hospit.xlsx")],
+                                  "folder string, path string, file_name string")
+    found = {r.family: (r.files, r.distinct_paths, r.status) for r in audit_manifest(files).collect()}
+    assert found == {"clinical": (2, 1, "duplicate path"), "admin_stays": (1, 1, "partial"), "admin_sessions": (0, 0, "ok")}
+    assert discover_files(files).count() == 2
