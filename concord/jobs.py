@@ -24,12 +24,15 @@ from concord.plans import display as D
 from concord.plans import followups as FU
 from concord.plans import ingest as I
 from concord.plans import metrics as M
+from concord.plans import records as RC
 from concord.plans import reports as R
+from concord.plans import revisions, rule_changes
 from concord.plans import runs as RUN
 from concord.plans.prepare import load_main_inputs, load_three_way_rows
 from concord.session import work_dir
 from concord.sources import manifest as MF
 from concord.sources.tables import MANIFEST_TABLE, MAIN_ROW_TABLES, ROW_TABLES, read_table
+from concord.sources.versions import publish_tables, read_published
 
 
 def _files(spark: SparkSession, root: str) -> DataFrame:
@@ -98,6 +101,31 @@ def unbilled_value(spark: SparkSession, root: str) -> DataFrame:
     return FU.unbilled_value(load_main_inputs(spark, root))
 
 
+def consolidated_stays(spark: SparkSession, root: str, report_root: str | None = None) -> DataFrame:
+    """The register of complete stay records, written with the lines that have no stay number and the rows set aside."""
+    lines = RC.stay_lines(load_main_inputs(spark, root))
+    out = report_root or work_dir(spark, "stay-register")
+    publish_tables(spark, out, {
+        "stays": RC.consolidated_stays(lines), "lines_without_number": lines.where(~RC.has_number()),
+        "set_aside": I.quarantined_rows(_files(spark, root), _tables(spark, root, ("clinical_export", "admin_stays")))})
+    return read_published(spark, out, "stays")
+
+
+def overlapping_stays(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of inpatient stays that one patient can't both have had, the mark of a stay registered twice."""
+    return RC.overlapping_stays(RC.consolidated_stays(RC.stay_lines(load_main_inputs(spark, root))))
+
+
+def sessions_missing_everywhere(spark: SparkSession, root: str) -> DataFrame:
+    """Holes in the rhythm of session series, where both systems may lack a session."""
+    return RC.holes_in_series(load_main_inputs(spark, root))
+
+
+def rule_change_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Gap report rows that the planned unit rules add or remove: no unit left out, sessions in 1400 and 1401 only."""
+    return rule_changes.rule_change_impact(load_main_inputs(spark, root))
+
+
 # Three-way check --------------------------------------------------------------
 
 def three_way_status(spark: SparkSession, root: str) -> DataFrame:
@@ -178,6 +206,13 @@ def reconcile_by_folder(spark: SparkSession, root: str, report_root: str | None
                                  report_root or work_dir(spark, "folders"))
 
 
+def revise_folder_reports(spark: SparkSession, root: str, report_root: str | None = None,
+                          run_date: dt.date | None = None) -> DataFrame:
+    """Write every folder's gap reports, then take out the gaps that other deliveries close."""
+    return revisions.revise_folder_reports(load_main_inputs(spark, root), run_date or _today(),
+                                           report_root or work_dir(spark, "revised"))
+
+
 def report_write_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Write the four delivered reports twice for one date and read them back as text."""
     return RUN.write_round_trip(load_main_inputs(spark, root), _today(), work_dir(spark, "reports"), "parquet")
@@ -193,19 +228,19 @@ def summary_display(spark: SparkSession, root: str) -> DataFrame:
 def ingest_clinical_export(spark: SparkSession, root: str) -> DataFrame:
     """Canonical typed clinical table of files passing the header check, written and read back."""
     canonical = I.canonical_clinical(load_main_inputs(spark, root))
-    return I.ingest(canonical, _files(spark, root), _tables(spark, root), work_dir(spark, "clinical"))
+    return I.ingest(canonical, _files(spark, root), _tables(spark, root, ("clinical_export",)), work_dir(spark, "clinical"))
 
 
 def ingest_admin_stays(spark: SparkSession, root: str) -> DataFrame:
     """Canonical admin stay table of files passing the header check, written and read back."""
     canonical = I.canonical_admin_stays(load_main_inputs(spark, root))
-    return I.ingest(canonical, _files(spark, root), _tables(spark, root), work_dir(spark, "admin-stays"))
+    return I.ingest(canonical, _files(spark, root), _tables(spark, root, ("admin_stays",)), work_dir(spark, "admin-stays"))
 
 
 def ingest_admin_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Canonical admin session table of files passing the header check, written and read back."""
     canonical = I.canonical_admin_sessions(load_main_inputs(spark, root))
-    return I.ingest(canonical, _files(spark, root), _tables(spark, root), work_dir(spark, "admin-sessions"))
+    return I.ingest(canonical, _files(spark, root), _tables(spark, root, ("admin_sessions",)), work_dir(spark, "admin-sessions"))
 
 
 def ingest_three_way(spark: SparkSession, root: str) -> DataFrame:

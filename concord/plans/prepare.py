@@ -25,7 +25,7 @@ from concord.functions.keys import pad_key, strip_key_prefix, trim_key
 from concord.functions.names import split_name
 from concord.functions.paths import file_name_of, folder_of
 from concord.operators.dedup import first_row_per_key
-from concord.operators.units import exclude_units, is_session_unit
+from concord.operators.units import UnitRules, exclude_units, is_session_unit
 from concord.sources.manifest import header_check, movement_fallback, require_columns
 from concord.session import ensure_checkpoint_dir
 from concord.sources.tables import MANIFEST_TABLE, read_table
@@ -117,18 +117,19 @@ class MainInputs:
     scope: tuple[str, ...] = ()
     require_admin: bool = True
     stays: DataFrame | None = None  # first lines per stay, when already computed
+    units: UnitRules = UnitRules()
 
     @property
     def clinical_kept(self) -> DataFrame:
-        return exclude_units(self.clinical_lines)
+        return exclude_units(self.clinical_lines, code=self.units.excluded)
 
     @property
     def clinical_sessions(self) -> DataFrame:
-        return self.clinical_kept.where(is_session_unit(F.col("unit")))
+        return self.clinical_kept.where(is_session_unit(F.col("unit"), self.units.sessions))
 
     @property
     def clinical_stay_lines(self) -> DataFrame:
-        return self.clinical_kept.where(~is_session_unit(F.col("unit")))
+        return self.clinical_kept.where(~is_session_unit(F.col("unit"), self.units.sessions))
 
     @property
     def clinical_stays(self) -> DataFrame:
@@ -140,6 +141,10 @@ class MainInputs:
     def scoped(self, scope: Sequence[str]) -> "MainInputs":
         return replace(self, scope=tuple(scope), stays=None)
 
+    def under(self, units: UnitRules) -> "MainInputs":
+        """The same lines excluded and routed by other unit rules."""
+        return replace(self, units=units, stays=None)
+
     def materialized(self) -> "MainInputs":
         """The same inputs prepared once and stored in the shared checkpoint folder.
 

@@ -273,7 +273,8 @@ def _records_by_key(inputs: MainInputs) -> DataFrame:
     """
     scope = list(inputs.scope)
     unit = F.col("unit")
-    kind = F.when(~kept_by_unit(unit), "excluded").when(is_session_unit(unit), "session").otherwise("stay")
+    kind = F.when(~kept_by_unit(unit, inputs.units.excluded), "excluded") \
+        .when(is_session_unit(unit, inputs.units.sessions), "session").otherwise("stay")
     first = F.struct("source_path", "source_row", F.col("discharge_date").isNull().alias("open"))
     lines = inputs.clinical_lines.select(*scope, kind.alias("kind"), "stay_id", "visit_date", first.alias("first")).select(
         *scope, "kind", F.when(F.col("kind") != "excluded", F.col("stay_id")).alias("stay_id"),

@@ -135,7 +135,7 @@ _SESSION_LIST = ", ".join(_q(u) for u in SESSION_UNITS)
 _FOLDER = "regexp_extract({}, '^(.*)/[^/]*$', 1)"
 
 
-def _main_ctes(by_folder: bool) -> str:
+def _main_ctes(by_folder: bool, excluded: str | None = EXCLUDED_UNIT, sessions: tuple[str, ...] = SESSION_UNITS) -> str:
     """Prepared main inputs: clinical lines, stays (first line per key), sessions, admin rows.
 
     With ``by_folder`` every row carries its folder and stays are first lines
@@ -144,6 +144,8 @@ def _main_ctes(by_folder: bool) -> str:
     fc = f"{_FOLDER.format('c.source_path')} AS folder, " if by_folder else ""
     fa = f"{_FOLDER.format('a.source_path')} AS folder, " if by_folder else ""
     part = "folder, " if by_folder else ""
+    kept = "true" if excluded is None else f"unit IS NULL OR NOT contains(unit, {_q(excluded)})"
+    is_session = f"coalesce({trim_sql('unit')} IN ({', '.join(map(_q, sessions))}), false)"
     return MANIFEST_CTES + f""",
 cl_lines AS (
   SELECT {fc}c.source_path, c.source_row, {trim_sql('c.stay_id')} AS stay_id,
@@ -154,12 +156,12 @@ cl_lines AS (
   JOIN (SELECT DISTINCT path FROM passing WHERE family = 'clinical') p ON p.path = c.source_path
   LEFT JOIN fallback fb ON fb.path = c.source_path
 ),
-cl_kept AS (SELECT * FROM cl_lines WHERE unit IS NULL OR NOT contains(unit, {_q(EXCLUDED_UNIT)})),
-cl_sessions AS (SELECT * FROM cl_kept WHERE coalesce({trim_sql('unit')} IN ({_SESSION_LIST}), false)),
+cl_kept AS (SELECT * FROM cl_lines WHERE {kept}),
+cl_sessions AS (SELECT * FROM cl_kept WHERE {is_session}),
 cl_stays AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY {part}stay_id ORDER BY source_path, source_row) AS rn
-    FROM cl_kept WHERE NOT coalesce({trim_sql('unit')} IN ({_SESSION_LIST}), false)
+    FROM cl_kept WHERE NOT {is_session}
   ) WHERE rn = 1
 ),
 ad_stays AS (
@@ -735,3 +737,95 @@ SELECT report, unit, count(*) AS gaps, count(*) FILTER (regexp_full_match(amount
        CAST(coalesce(sum(TRY_CAST(replace(amount, ',', '.') AS DECIMAL(18,2)))
                      FILTER (regexp_full_match(amount, '[0-9]{{1,16}}([.,][0-9]{{1,2}})?')), 0) AS DECIMAL(38,2)) AS value
 FROM lone JOIN amounts USING (source_path, source_row) GROUP BY report, unit"""
+
+
+def _first_of(field: str) -> str:
+    return f"arg_min({field}, (is_admin, source_path, source_row)) FILTER ({field} IS NOT NULL) AS {field}"
+
+
+def _stay_line(columns: str, table: str) -> str:
+    return (f"SELECT stay_id, source_path, source_row, {columns}, nullif({trim_sql('last_name')}, '') AS last_name, "
+            f"nullif({trim_sql('first_name')}, '') AS first_name, {day_sql('birth_date')} AS birth_date, admit_date, "
+            f"discharge_date FROM {table}")
+
+
+_CONSOLIDATED_CTES = _main_ctes(False) + f""",
+stay_lines AS (
+  {_stay_line("false AS is_admin", "cl_kept")} WHERE NOT coalesce({trim_sql('unit')} IN ({_SESSION_LIST}), false)
+  UNION ALL {_stay_line("true AS is_admin", "ad_stays")}
+),
+consolidated AS (
+  SELECT stay_id, {", ".join(map(_first_of, ("last_name", "first_name", "birth_date", "admit_date", "discharge_date")))},
+         coalesce(arg_min(CASE WHEN is_admin THEN regexp_extract(source_path, '[^/]*$') ELSE 'Orbis' END,
+                          (is_admin, source_path, source_row)) FILTER (discharge_date IS NOT NULL), 'Aucun') AS discharge_source,
+         bool_or(NOT is_admin) AS in_clinical, bool_or(is_admin) AS in_admin
+  FROM stay_lines WHERE stay_id <> '' GROUP BY stay_id
+)"""
+
+# One record per stay number, each field from the first line that holds it.
+CONSOLIDATED_STAYS_SQL = "WITH " + _CONSOLIDATED_CTES + " SELECT * FROM consolidated"
+
+# Pairs of stays of one patient that share a night or have the same dates.
+OVERLAPPING_STAYS_SQL = "WITH " + _CONSOLIDATED_CTES + """
+SELECT a.stay_id, b.stay_id AS other_stay_id, a.last_name, a.first_name, a.birth_date,
+       CAST(least(a.discharge_date, b.discharge_date) - greatest(a.admit_date, b.admit_date) AS INTEGER) AS nights,
+       a.in_admin AND b.in_admin AS both_in_admin
+FROM consolidated a JOIN consolidated b
+  ON a.stay_id < b.stay_id AND a.birth_date = b.birth_date AND lower(a.last_name) = lower(b.last_name)
+ AND lower(a.first_name) = lower(b.first_name)
+WHERE a.discharge_date >= a.admit_date AND b.discharge_date >= b.admit_date
+  AND (least(a.discharge_date, b.discharge_date) > greatest(a.admit_date, b.admit_date)
+       OR (a.admit_date = b.admit_date AND a.discharge_date = b.discharge_date))"""
+
+# Intervals of at least twice the median one between the session days of a stay.
+SESSIONS_MISSING_EVERYWHERE_SQL = "WITH " + _main_ctes(False) + """,
+series AS (
+  SELECT stay_id, visit_date FROM cl_sessions WHERE stay_id <> '' AND visit_date IS NOT NULL
+  UNION SELECT stay_id, visit_date FROM ad_sessions WHERE stay_id <> '' AND visit_date IS NOT NULL
+),
+steps AS (
+  SELECT a.stay_id, a.visit_date AS last_day, min(b.visit_date) AS next_day, min(b.visit_date) - a.visit_date AS days
+  FROM series a JOIN series b ON b.stay_id = a.stay_id AND b.visit_date > a.visit_date GROUP BY a.stay_id, a.visit_date
+)
+SELECT stay_id, last_day, next_day, CAST(usual AS DOUBLE) AS usual, CAST(floor(days / usual) AS BIGINT) - 1 AS missing
+FROM steps JOIN (SELECT stay_id, median(days) AS usual FROM steps GROUP BY stay_id) USING (stay_id) WHERE days >= 2 * usual"""
+
+
+def _reports_under(excluded: str | None, sessions: tuple[str, ...]) -> str:
+    """The rows of the three gap reports under one set of unit rules."""
+    person = "stay_id, last_name, first_name, birth_date"
+    notes = "excluded, coding_comment, review_comment"
+    return ("WITH " + _main_ctes(False, excluded, sessions) + _stay_gap_rows_cte(False) + _session_gap_rows_cte(False)
+            + _missing_rows_cte(False) + f"""
+SELECT 'stay_gaps' AS report, {person}, admit_date AS day, discharge_date, gap_origin AS finding, NULL AS date_source, {notes}
+FROM stay_gap_rows
+UNION ALL SELECT 'session_gaps', {person}, visit_date, NULL, gap_origin, NULL, {notes} FROM session_gap_rows
+UNION ALL SELECT 'missing_discharge', {person}, admit_date, discharge_date, found_elsewhere, date_source, {notes}
+FROM missing_rows""")
+
+
+# Gap report rows that today's and the planned unit rules give a different number of times.
+RULE_CHANGE_IMPACT_SQL = f"""
+SELECT * EXCLUDE (in_new), count(*) FILTER (NOT in_new) AS old_rows, count(*) FILTER (in_new) AS new_rows
+FROM (SELECT *, false AS in_new FROM ({_reports_under(EXCLUDED_UNIT, SESSION_UNITS)})
+      UNION ALL SELECT *, true FROM ({_reports_under(None, ("1400", "1401"))}))
+GROUP BY ALL HAVING old_rows <> new_rows"""
+
+
+def _settled(report: str, day: str, holder: str, origin: str, same_day: str) -> str:
+    return f"""
+SELECT g.folder, '{report}' AS report, g.stay_id, g.{day} AS day, g.gap_origin,
+       (SELECT arg_min(h.folder, (regexp_extract(h.folder, '[^/]*$'), h.folder)) FROM {holder} h
+        WHERE h.stay_id = g.stay_id{same_day}) AS settled_by
+FROM {report[:-1]}_rows g WHERE g.gap_origin = '{origin}'"""
+
+
+_SAME_DAY = " AND h.visit_date IS NOT DISTINCT FROM g.visit_date"
+
+# Each folder's gaps with the folder, first by delivery date, that holds the missing line.
+REVISE_FOLDER_REPORTS_SQL = "WITH " + _main_ctes(True) + _stay_gap_rows_cte(True) + _session_gap_rows_cte(True) + " UNION ALL ".join([
+    _settled("stay_gaps", "admit_date", "ad_stays", "Manquant dans Hexagone", ""),
+    _settled("stay_gaps", "admit_date", "cl_stays", "Manquant dans Orbis", ""),
+    _settled("session_gaps", "visit_date", "ad_sessions", "Manquant dans Hexagone", _SAME_DAY),
+    _settled("session_gaps", "visit_date", "cl_sessions", "Manquant dans Orbis", _SAME_DAY),
+])

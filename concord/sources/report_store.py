@@ -55,9 +55,10 @@ class ReportStore:
         last = runs.orderBy(F.desc("run")).first()
         return last.run if last and not last.ended else _stamp()
 
-    def done(self, run: str) -> DataFrame:
-        """(folder) whose reports the run has committed."""
-        return self.commits().where((F.col("run") == run) & F.col("folder").isNotNull()).select("folder").distinct()
+    def done(self, run: str, times: int = 1) -> DataFrame:
+        """(folder) whose reports the run has committed at least ``times`` times."""
+        return self.commits().where((F.col("run") == run) & F.col("folder").isNotNull()).groupBy("folder") \
+            .agg(F.count_distinct("version").alias("versions")).where(F.col("versions") >= times).select("folder")
 
     def publish(self, run: str, folders: DataFrame, reports: dict[str, DataFrame]) -> None:
         """Write reports, which have a ``folder`` column, and make them visible for ``folders``."""
