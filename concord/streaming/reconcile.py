@@ -6,6 +6,10 @@ counter states of the touched buckets are then recomputed from the arrived
 rows of those buckets only, and replace the earlier state partitions.  A
 change log records, per batch, the gap rows that appeared or were retracted.
 
+Manifest rows arrive like any others.  A file's rows count once the manifest
+lists it with a header that passes, so a batch that lists a file also touches
+the buckets holding rows of it that came earlier.
+
 Because a batch only ever recomputes from arrival tables, replaying it after
 a restart rewrites the same partitions with the same content.
 """
@@ -14,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
@@ -23,7 +27,7 @@ from concord.functions.keys import strip_key_prefix, trim_key
 from concord.operators.ordering import with_position
 from concord.plans import reports as R
 from concord.plans.prepare import prepare_main_inputs
-from concord.sources.tables import MAIN_ROW_TABLES, MANIFEST_TABLE, read_table
+from concord.sources.tables import MAIN_ROW_TABLES, MANIFEST_TABLE
 from concord.streaming.state import (
     STATE_BUCKETS, bucket_of, frozen, path_exists, read_or_empty, replace_partitions, run_to_end, stream_table,
     with_fields,
@@ -34,9 +38,13 @@ OUTPUTS = ("stays", "sessions", "discharge")
 
 
 class ReconcileStream:
-    """State of an incremental reconciliation kept under ``state_root``."""
+    """State of an incremental reconciliation kept under ``state_root``.
+
+    ``files`` is the whole manifest, or ``None`` if its rows arrive in the
+    batches; ``schemas`` then has the manifest's, too.
+    """
 
-    def __init__(self, spark: SparkSession, files: DataFrame, schemas: dict, state_root: str,
+    def __init__(self, spark: SparkSession, files: DataFrame | None, schemas: dict, state_root: str,
                  change_log: bool = True, buckets: int = STATE_BUCKETS):
         self.spark = spark
         self.files = files
@@ -51,9 +59,33 @@ class ReconcileStream:
         df = read_or_empty(self.spark, path, schema)
         return df.where(F.col("bucket").isin(buckets) & (F.col("batch_id") <= upto)).drop("bucket", "batch_id")
 
+    def _listed(self, upto: int) -> DataFrame:
+        """The manifest as known after batch ``upto``: each file as listed last."""
+        if self.files is not None:
+            return self.files
+        schema = with_fields(self.schemas[MANIFEST_TABLE], batch_id=LongType())
+        rows = read_or_empty(self.spark, f"{self.root}/arrived/{MANIFEST_TABLE}", schema).where(F.col("batch_id") <= upto)
+        newest = Window.partitionBy("path").orderBy(F.desc("batch_id"), F.desc_nulls_last("modified_at"))
+        return rows.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n", "batch_id")
+
+    def _list_files(self, batch: DataFrame, batch_id: int) -> set[int]:
+        """Store a batch's manifest rows; returns the buckets that hold earlier rows of these files."""
+        listed = frozen(batch.where(F.col("_table") == MANIFEST_TABLE).select(*self.schemas[MANIFEST_TABLE].fieldNames())
+                        .withColumn("batch_id", F.lit(batch_id)))
+        if listed.isEmpty():
+            return set()
+        replace_partitions(listed, f"{self.root}/arrived/{MANIFEST_TABLE}", ["batch_id"])
+        paths, waiting = listed.select(F.col("path").alias("source_path")), set()
+        for table in MAIN_ROW_TABLES:
+            schema = with_fields(self.schemas[table], bucket=IntegerType(), batch_id=LongType())
+            rows = read_or_empty(self.spark, f"{self.root}/arrived/{table}", schema)
+            held = rows.where(F.col("batch_id") < batch_id).join(paths, "source_path", "left_semi").select("bucket").distinct()
+            waiting.update(r.bucket for r in held.collect())  # bounded by the bucket count
+        return waiting
+
     def _state(self, buckets: list[int], upto: int) -> dict[str, DataFrame]:
         tables = {t: self._arrived(t, buckets, upto) for t in MAIN_ROW_TABLES}
-        inputs = prepare_main_inputs(self.files, tables["clinical_export"], tables["admin_stays"],
+        inputs = prepare_main_inputs(self._listed(upto), tables["clinical_export"], tables["admin_stays"],
                                      tables["admin_sessions"])
         bucket = bucket_of(F.col("stay_id"), buckets=self.buckets)
         inputs = replace(
@@ -71,7 +103,7 @@ class ReconcileStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         batch = frozen(batch)
-        touched: set[int] = set()
+        touched = self._list_files(batch, batch_id) if self.files is None else set()
         for table, clean in KEY_CLEANERS.items():
             rows = (batch.where(F.col("_table") == table).select(*self.schemas[table].fieldNames())
                     .withColumn("bucket", bucket_of(clean("stay_id"), buckets=self.buckets))
@@ -183,19 +215,18 @@ class ReconcileStream:
 
 def start_reconcile_stream(spark: SparkSession, root: str, state_root: str,
                            buckets: int = STATE_BUCKETS) -> ReconcileStream:
-    """Consume the main export tables as streams until no data is left; return the state.
+    """Consume the manifest and the main export tables as streams until no data is left; return the state.
 
     ``buckets`` sets how finely the state is partitioned by key: a batch
     rewrites the buckets its keys fall in, so more buckets mean less work per
     batch on large state (keep it fixed for the life of a state folder).
     """
-    files = read_table(spark, root, MANIFEST_TABLE)
-    streams = {t: stream_table(spark, root, t) for t in MAIN_ROW_TABLES}
+    streams = {t: stream_table(spark, root, t) for t in (MANIFEST_TABLE, *MAIN_ROW_TABLES)}
     schemas = {t: s.schema for t, s in streams.items()}
     union = None
     for table, stream in streams.items():
         tagged = stream.withColumn("_table", F.lit(table))
         union = tagged if union is None else union.unionByName(tagged, allowMissingColumns=True)
-    state = ReconcileStream(spark, files, schemas, state_root, buckets=buckets)
+    state = ReconcileStream(spark, None, schemas, state_root, buckets=buckets)
     run_to_end(union.writeStream.foreachBatch(state.process), f"{state_root.rstrip('/')}/_checkpoint")
     return state

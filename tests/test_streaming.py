@@ -23,11 +23,14 @@ def _rows(df):
 
 
 def test_reconcile_stream_restarts_and_ends_equal_to_batch(spark, small_root):
+    """Half of the files are listed only after some of their rows have come."""
     target = tempfile.mkdtemp(prefix="run-concord-stream-")
     state = tempfile.mkdtemp(prefix="run-concord-state-")
-    spark.read.parquet(table_path(small_root, "export_files")).write.parquet(table_path(target, "export_files"))
+    files = spark.read.parquet(table_path(small_root, "export_files"))
+    files.where(F.col("file_id") % 2 == 0).coalesce(1).write.parquet(table_path(target, "export_files"))
     _deliver(spark, small_root, target, MAIN_ROW_TABLES, 1)
     start_reconcile_stream(spark, target, state)
+    files.where(F.col("file_id") % 2 == 1).coalesce(1).write.mode("append").parquet(table_path(target, "export_files"))
     _deliver(spark, small_root, target, MAIN_ROW_TABLES, 0)
     final = start_reconcile_stream(spark, target, state)
     assert _rows(final.stay_gaps()) == _rows(jobs.stay_gaps(spark, small_root))
@@ -42,6 +45,19 @@ def test_reconcile_stream_restarts_and_ends_equal_to_batch(spark, small_root):
     assert +net == stored, "added minus retracted rows equal the stored gaps"
 
 
+def test_files_listed_after_all_their_rows_count(spark, small_root):
+    target = tempfile.mkdtemp(prefix="run-concord-stream-")
+    state = tempfile.mkdtemp(prefix="run-concord-state-")
+    files = spark.read.parquet(table_path(small_root, "export_files"))
+    files.limit(0).write.parquet(table_path(target, "export_files"))
+    for part in (0, 1):
+        _deliver(spark, small_root, target, MAIN_ROW_TABLES, part)
+    assert start_reconcile_stream(spark, target, state).stay_gaps().isEmpty()
+    files.coalesce(1).write.mode("append").parquet(table_path(target, "export_files"))
+    final = start_reconcile_stream(spark, target, state)
+    assert _rows(final.stay_gaps()) == _rows(jobs.stay_gaps(spark, small_root))
+
+
 def test_volume_stream_restarts_without_double_counting(spark, small_root):
     target = tempfile.mkdtemp(prefix="run-concord-stream-")
     state = tempfile.mkdtemp(prefix="run-concord-state-")
