@@ -24,8 +24,10 @@ def shifted_sessions(gaps: DataFrame) -> DataFrame:
     one pairs with the one behind it.  Days without a stay number or a date
     never pair.  ``lines`` counts the gap rows behind each row.
     """
-    days = gaps.groupBy("stay_id", "visit_date", "gap_origin").agg(F.count(F.lit(1)).alias("lines"))
-    can_pair = F.coalesce((F.col("stay_id") != "") & F.col("visit_date").isNotNull(), F.lit(False))
+    # ``dated`` is an aggregate so that no condition on the day is pushed down, which would read the dates twice.
+    days = gaps.groupBy("stay_id", "visit_date", "gap_origin").agg(
+        F.count(F.lit(1)).alias("lines"), F.bool_and(F.col("visit_date").isNotNull()).alias("dated"))
+    can_pair = F.coalesce((F.col("stay_id") != "") & F.col("dated"), F.lit(False))
     in_order = Window.partitionBy("stay_id").orderBy("visit_date", "gap_origin")
     follows = ((F.lag("visit_date").over(in_order) == F.date_sub("visit_date", 1))
                & (F.lag("gap_origin").over(in_order) != F.col("gap_origin")))

@@ -91,7 +91,9 @@ def holes_in_series(inputs: MainInputs) -> DataFrame:
     days = inputs.clinical_sessions.select("stay_id", "visit_date")
     if inputs.admin_sessions is not None:
         days = days.unionByName(inputs.admin_sessions.select("stay_id", "visit_date"))
-    series = days.where(has_number() & F.col("visit_date").isNotNull()).distinct()
+    # An undated line comes first in its series and bounds no interval.  Filtering it out here would repeat the
+    # reading of dates in the pushed-down condition.
+    series = days.where(has_number()).distinct()
     stay = Window.partitionBy("stay_id")
     steps = series.select("stay_id", F.col("visit_date").alias("last_day"),
                           F.lead("visit_date").over(stay.orderBy("visit_date")).alias("next_day"))
