@@ -35,3 +35,10 @@ def test_reports_run_without_python_or_cartesian_products(spark, small_root):
 def test_first_line_per_stay_limits_groups_before_the_shuffle(spark, small_root):
     plan = _formatted(load_main_inputs(spark, small_root).clinical_stays)
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_rows_meet_the_manifest_without_being_sent_round(spark, small_root):
+    inputs = load_main_inputs(spark, small_root)
+    for rows in (inputs.clinical_lines, inputs.admin_stays, inputs.admin_sessions):
+        plan = _formatted(rows.select("stay_id"))
+        assert "SortMergeJoin" not in plan and "BuildLeft" not in plan
