@@ -42,3 +42,8 @@ def test_rows_meet_the_manifest_without_being_sent_round(spark, small_root):
     for rows in (inputs.clinical_lines, inputs.admin_stays, inputs.admin_sessions):
         plan = _formatted(rows.select("stay_id"))
         assert "SortMergeJoin" not in plan and "BuildLeft" not in plan
+
+
+def test_session_pairs_broadcast_file_facts_only(spark, small_root):
+    plan = _formatted(R.session_presence(load_main_inputs(spark, small_root)))
+    assert "BuildLeft" not in plan
