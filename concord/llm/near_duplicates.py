@@ -82,7 +82,8 @@ def close_pairs(marks: DataFrame, max_bits: int) -> DataFrame:
     zeros, ones = signatures(0, "a"), signatures(1, "b").drop("whole")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
     once = ~F.col("whole") | (F.col("a") < F.col("b"))
-    return zeros.join(ones, (zeros.signature == ones.signature) & near & once).select("a", "b")
+    # Spark sizes both sides before their rows are multiplied, and would broadcast millions of signatures.
+    return zeros.hint("merge").join(ones, (zeros.signature == ones.signature) & near & once).select("a", "b")
 
 
 def group_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
