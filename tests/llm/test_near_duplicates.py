@@ -32,6 +32,11 @@ def test_pairs_equal_those_of_all_comparisons(spark):
     assert set(found) == expected and len(expected) > 50
 
 
+def test_signatures_are_shuffled_however_few_the_fingerprints(spark, capsys):
+    close_pairs(spark.createDataFrame([(1,), (2,)], "fingerprint long"), 3).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def copies() -> list:
     rng = random.Random(3)
     texts = list(ODD_TEXTS)
