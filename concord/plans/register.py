@@ -8,10 +8,9 @@ Each run writes a new version of the register and records itself in a run
 log, so rerunning a merged date changes nothing and a restarted job resumes
 at the first unmerged date.
 
-Runs are incremental: each delivery's rows are added to the bucketed
-reconciliation state used by the streaming jobs, and only the key buckets
-those rows touch are recomputed, so a run costs the size of its delivery
-and of the open gaps rather than of every earlier delivery.
+A gap only depends on how many lines each system holds of a stay, or of a
+session day.  So all new deliveries are read once and kept as such counts by
+delivery date, and a run adds up the counts up to its date.
 """
 
 from __future__ import annotations
@@ -21,14 +20,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from concord import config as C
 from concord.functions.paths import folder_of
 from concord.plans import reports as R
 from concord.plans.prepare import prepare_main_inputs
-from concord.streaming.state import path_exists
+from concord.session import path_exists
+from concord.streaming.state import read_or_empty, replace_partitions
 
 KEYS = ("report", "stay_id", "day", "gap_origin")
 REGISTER_SCHEMA = ("report string, stay_id string, day date, gap_origin string, first_seen date, "
                    "last_seen date, closed_on date, occurrences long")
+FILES_PER_DATE = 8  # at most so many files keep the counts of one delivery date
 
 
 def folder_date(folder):
@@ -73,42 +75,61 @@ def merge_run(register: DataFrame, run: DataFrame, d: dt.date) -> DataFrame:
         F.when(seen, F.col("n")).otherwise(F.col("occurrences")).cast("long").alias("occurrences"))
 
 
-def run_gap_keys(stays: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Gap occurrences per register key from a run's stay and session gap rows."""
-    keyed = stays.select(F.lit("stay_gaps").alias("report"), "stay_id", F.lit(None).cast("date").alias("day"),
-                         "gap_origin").unionByName(
-        sessions.select(F.lit("session_gaps").alias("report"), "stay_id", F.col("visit_date").alias("day"),
-                        "gap_origin"))
-    return keyed.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n"))
+def lines_by_delivery(files: DataFrame, clinical: DataFrame, admin_stays: DataFrame, admin_sessions: DataFrame,
+                      dates: list[dt.date]) -> DataFrame:
+    """Number of ``clinical`` and ``admin`` lines per stay, or session day, in the deliveries of some dates."""
+    inputs = prepare_main_inputs(files, clinical, admin_stays, admin_sessions)
+    lines = None
+    for rows, report, is_clinical in ((inputs.clinical_stay_lines, "stay_gaps", True), (inputs.admin_stays, "stay_gaps", False),
+                                      (inputs.clinical_sessions, "session_gaps", True),
+                                      (inputs.admin_sessions, "session_gaps", False)):
+        day = F.col("visit_date") if report == "session_gaps" else F.lit(None).cast("date")
+        part = rows.select(folder_date(F.col("folder")).alias("run_date"), F.lit(report).alias("report"), "stay_id",
+                           day.alias("day"), F.lit(is_clinical).alias("is_clinical")).where(F.col("run_date").isin(dates))
+        lines = part if lines is None else lines.unionByName(part)
+    return lines.groupBy("run_date", "report", "stay_id", "day").agg(
+        F.count_if("is_clinical").alias("clinical"), F.count_if(~F.col("is_clinical")).alias("admin"))
+
+
+def counted_gap_keys(lines: DataFrame, with_admin: list[str]) -> DataFrame:
+    """Gap occurrences per register key from the lines of all deliveries of a run.
+
+    A stay that the admin system lacks is one gap however many lines it has;
+    other gaps are lines.  Only reports ``with_admin`` lines have such gaps.
+    """
+    clinical, admin = F.col("clinical"), F.col("admin")
+    held = lines.groupBy("report", "stay_id", "day").agg(F.sum("clinical").alias("clinical"), F.sum("admin").alias("admin"))
+    missing_in_admin = F.when(~F.col("report").isin(with_admin), 0) \
+        .when(F.col("report") == "stay_gaps", F.least(clinical, F.lit(1))).otherwise(clinical)
+    gaps = F.inline(F.array(F.struct(F.lit(C.MISSING_IN_ADMIN).alias("gap_origin"), missing_in_admin.alias("n")),
+                            F.struct(F.lit(C.MISSING_IN_CLINICAL).alias("gap_origin"), admin.alias("n"))))
+    return held.where(F.col("stay_id").isNull() | (clinical == 0) | (admin == 0)) \
+        .select("report", "stay_id", "day", gaps).where("n > 0")
 
 
 def maintain_register(spark: SparkSession, files: DataFrame, clinical: DataFrame, admin_stays: DataFrame,
                       admin_sessions: DataFrame, root: str) -> DataFrame:
     """Merge every unmerged delivery date in order; return the register after the last run."""
-    from concord.streaming.reconcile import ReconcileStream
-
     base = root.rstrip("/")
     log_path = f"{base}/_runs"
     done = set()
     if path_exists(spark, log_path):
         done = {r.run_date for r in spark.read.parquet(log_path).collect()}  # one row per delivery date
     current = _latest(spark, base, done)
-    tables = {"clinical_export": clinical, "admin_stays": admin_stays, "admin_sessions": admin_sessions}
-    state = ReconcileStream(spark, files, {t: df.schema for t, df in tables.items()}, f"{base}/_state",
-                            change_log=False)
-    for d in run_dates(files):
-        if d in done:
-            continue  # merged runs already hold their delivery in the state
-        delivery = None
-        for table, df in tables.items():
-            rows = df.where(folder_date(folder_of("source_path")) == F.lit(d)).withColumn("_table", F.lit(table))
-            delivery = rows if delivery is None else delivery.unionByName(rows, allowMissingColumns=True)
-        state.process(delivery, int(d.strftime("%Y%m%d")))
+    dates = [d for d in run_dates(files) if d not in done]
+    if not dates:
+        return current
+    new = lines_by_delivery(files, clinical, admin_stays, admin_sessions, dates)
+    replace_partitions(new.repartition("run_date", F.pmod(F.xxhash64("stay_id"), F.lit(FILES_PER_DATE))),
+                       f"{base}/_lines", ["run_date"])
+    lines = read_or_empty(spark, f"{base}/_lines", new.schema)
+    first_admin = {r.report: r.since for r in lines.where("admin > 0").groupBy("report")
+                   .agg(F.min("run_date").alias("since")).collect()}  # a row per report
+    for d in dates:
         version = f"{base}/v_{d.strftime('%Y%m%d')}"
-        merged = merge_run(current, run_gap_keys(*state.current_gap_rows()), d)
-        merged.write.mode("overwrite").parquet(version)
+        run = counted_gap_keys(lines.where(F.col("run_date") <= F.lit(d)), [r for r, since in first_admin.items() if since <= d])
+        merge_run(current, run, d).write.mode("overwrite").parquet(version)
         spark.createDataFrame([(d,)], "run_date date").write.mode("append").parquet(log_path)
-        done.add(d)
         current = spark.read.parquet(version)
     return current
 
