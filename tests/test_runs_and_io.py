@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from concord import config as C
 from concord import jobs
 from concord.operators.components import component_summary, connected_components
 from concord.plans import reports as R
@@ -122,6 +123,21 @@ def test_incremental_register_equals_full_recomputation_and_reruns_are_no_ops(sp
     assert Counter(map(tuple, again.collect())) == Counter(map(tuple, expected.collect()))
 
 
+def test_gaps_follow_from_the_number_of_lines_of_each_system(spark):
+    from concord.plans.register import counted_gap_keys
+    day = dt.date(2024, 1, 1)
+    rows = [("stay_gaps", "1", None, 2, 0), ("stay_gaps", "2", None, 0, 1), ("stay_gaps", "2", None, 0, 1),
+            ("stay_gaps", "3", None, 1, 0), ("stay_gaps", "3", None, 0, 1), ("stay_gaps", None, None, 3, 2),
+            ("session_gaps", "1", day, 2, 0), ("session_gaps", "1", None, 0, 4)]
+    lines = spark.createDataFrame(rows, "report string, stay_id string, day date, clinical long, admin long")
+    stays = {("stay_gaps", "1", None, C.MISSING_IN_ADMIN, 1), ("stay_gaps", "2", None, C.MISSING_IN_CLINICAL, 2),
+             ("stay_gaps", None, None, C.MISSING_IN_ADMIN, 1), ("stay_gaps", None, None, C.MISSING_IN_CLINICAL, 2)}
+    late = ("session_gaps", "1", None, C.MISSING_IN_CLINICAL, 4)
+    lone = ("session_gaps", "1", day, C.MISSING_IN_ADMIN, 2)
+    assert set(map(tuple, counted_gap_keys(lines, ["stay_gaps"]).collect())) == stays | {late}
+    assert set(map(tuple, counted_gap_keys(lines, ["stay_gaps", "session_gaps"]).collect())) == stays | {late, lone}
+
+
 def test_components_match_a_brute_force_union(spark):
     # Patients 1-2 share stay a, 2-3 share b; 4 alone; 5-6 share c and d.
     edges = spark.createDataFrame([("1", "a"), ("2", "a"), ("2", "b"), ("3", "b"), ("4", "e"),
