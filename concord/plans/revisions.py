@@ -80,7 +80,7 @@ def revise_folder_reports(inputs: MainInputs, run_date: dt.date, out_root: str)
         if todo.isEmpty():
             continue
         store.publish(run, todo, {
-            stem: render_by_folder((gaps.where("settled_by IS NULL") if revised else gaps).join(todo, "folder", "left_semi"),
+            stem: render_by_folder((gaps.where("settled_by IS NULL") if revised else gaps).join(F.broadcast(todo), "folder", "left_semi"),
                                    DISPLAYS[stem])
             for stem, gaps in reports.items()})
     store.end(run)

@@ -47,3 +47,8 @@ def test_rows_meet_the_manifest_without_being_sent_round(spark, small_root):
 def test_session_pairs_broadcast_file_facts_only(spark, small_root):
     plan = _formatted(R.session_presence(load_main_inputs(spark, small_root)))
     assert "BuildLeft" not in plan
+
+
+def test_no_task_gathers_a_folder(spark, small_root):
+    plan = _formatted(R.session_gap_rows(load_main_inputs(spark, small_root, scope=("folder",))))
+    assert "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin LeftSemi" not in plan
