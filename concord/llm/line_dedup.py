@@ -7,9 +7,10 @@ every line is probed with its substrings where such a segment could lie, and
 an equality join gives the candidates.  Only those are compared in full, by
 a banded bit-parallel edit distance.
 
-Beside its number, a 64-bit hash, a line has a mark: the parity of its
-letters' counts.  An edit changes two parities at most, so the join itself
-turns away nearly all lines that merely share a passage.
+Beside its number, a 64-bit hash, a line has a mark: its letters' counts
+modulo 4, two bits each, in Gray code.  An edit changes two counts by one, and
+so two bits at most: the join itself turns away nearly all lines that merely
+share a passage, also those that differ in a doubled letter.
 
 Nearness does not carry over from line to line, so lines are settled in the
 corpus's order: a line stays unless it is near an earlier one that stays.
@@ -20,6 +21,7 @@ from __future__ import annotations
 from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,29 +29,41 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concord.llm.texts import row_key, unused_name, utf8
+from concord.llm.texts import in_parts, row_key, unused_name, utf8
 from concord.session import ensure_checkpoint_dir
 
 #: Capitals count as small letters.  Digits stay: lines of one layout with other numbers say something else.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-PARITY = np.left_shift(np.uint32(1), np.arange(256, dtype=np.uint32) * 7 % 32)
-PARITY[list(b" \t\r\n\x0b\f")] = 0  # blanks at a line's ends don't count
+LETTER_BIT = np.left_shift(np.uint32(1), np.arange(256, dtype=np.uint32) * 7 % 32)
+LETTER_BIT[list(b" \t\r\n\x0b\f")] = 0  # blanks at a line's ends don't count
 
 FILTER_WORDS = 1 << 16  # of 64 bits each: the fixed size of the candidates' filter
+LINES_AT_ONCE = 10_000  # so many lines' keys are held at once
 LINKS_AT_ONCE = 200_000  # so many links are settled in the driver's memory
 
 
-def plain_lines(text: bytes, least_bytes: int) -> Iterator[tuple[int, int, int, bytes]]:
-    """(place, number, mark, line) of a text's lines in plain form, short ones left out."""
+def line_marks(text: bytes, lines: list[bytes]) -> list[int]:
+    """For each line of a text its letters' counts modulo 4: the upper half holds the twos.
+
+    A letter adds to the twos if an odd number of the same letter stands before it.
+    """
+    starts = np.cumsum([0] + [len(line) + 1 for line in lines[:-1]])
+    letters = LETTER_BIT[np.frombuffer(text + b"\n", dtype=np.uint8)]
+    before = np.bitwise_xor.accumulate(letters) ^ letters
+    ones = np.bitwise_xor.reduceat(letters, starts)
+    twos = np.bitwise_xor.reduceat(letters & before, starts) ^ ones & before[starts]
+    return (twos.astype(np.uint64) << np.uint64(32) | ones ^ twos).view(np.int64).tolist()
+
+
+def plain_lines(text: bytes, least_bytes: int, marked: bool = False) -> Iterator[tuple[int, int, int, bytes]]:
+    """(place, number, mark, line) of a text's lines in plain form, short ones left out; marks are 0 unless asked for."""
     text = text.translate(PLAIN)
     lines = text.split(b"\n")
-    starts = np.cumsum([0] + [len(line) + 1 for line in lines[:-1]])
-    parity = np.bitwise_xor.reduceat(PARITY[np.frombuffer(text + b"\n", dtype=np.uint8)], starts) \
-        .view(np.int32).tolist()
+    marks = line_marks(text, lines) if marked else [0] * len(lines)
     for place, line in enumerate(lines):
         line = line.strip()
         if len(line) >= least_bytes:
-            yield place, xxhash.xxh64_intdigest(line) - (1 << 63), parity[place], line
+            yield place, xxhash.xxh64_intdigest(line) - (1 << 63), marks[place], line
 
 
 def segments(length: int, max_edits: int) -> list[tuple[int, int]]:
@@ -106,20 +120,23 @@ def _keys(docs: DataFrame, keys, max_edits: int, least_bytes: int) -> DataFrame:
     """(key, line, mark) for the distinct lines of each batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = {number: (mark, line) for text in batch.column(0).to_pylist()
-                     for _, number, mark, line in plain_lines(text, least_bytes)}
-            sizes, values = [], array("Q")  # plain numbers: a batch has many more keys than lines
-            for _, line in lines.values():
-                before = len(values)
-                values.extend(keys(line, max_edits))
-                sizes.append(len(values) - before)
-            marks = np.fromiter((mark for mark, _ in lines.values()), dtype=np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array(values, dtype=np.uint64).view(np.int64)),
-                 pa.array(np.repeat(np.fromiter(lines, dtype=np.int64), sizes)), pa.array(np.repeat(marks, sizes))],
-                names=["key", "line", "mark"])
-
-    return docs.select("text").mapInArrow(run, "key long, line long, mark int")
+            lines = {number: (mark, line) for part in in_parts([batch]) for text in part.column(0).to_pylist()
+                     for _, number, mark, line in plain_lines(text, least_bytes, marked=True)}
+            found = iter(lines.items())
+            while some := list(islice(found, LINES_AT_ONCE)):
+                sizes, values = [], array("Q")  # plain numbers: there are many more keys than lines
+                for _, (_, line) in some:
+                    before = len(values)
+                    values.extend(keys(line, max_edits))
+                    sizes.append(len(values) - before)
+                numbers = np.fromiter((number for number, _ in some), dtype=np.int64)
+                marks = np.fromiter((mark for _, (mark, _) in some), dtype=np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.array(values, dtype=np.uint64).view(np.int64)),
+                     pa.array(np.repeat(numbers, sizes)), pa.array(np.repeat(marks, sizes))],
+                    names=["key", "line", "mark"])
+
+    return docs.select("text").mapInArrow(run, "key long, line long, mark long")
 
 
 def _candidate_texts(docs: DataFrame, pairs: DataFrame, least_bytes: int) -> DataFrame:
@@ -157,8 +174,8 @@ def similar_lines(docs: DataFrame, max_edits: int, least_bytes: int) -> DataFram
     index = _keys(docs, index_keys, max_edits, least_bytes).distinct() \
         .withColumnsRenamed({"line": "a", "mark": "mark_a"})
     probes = _keys(docs, probe_keys, max_edits, least_bytes).withColumnsRenamed({"line": "b", "mark": "mark_b"})
-    parity = F.bit_count(F.col("mark_a").bitwiseXOR(F.col("mark_b")))
-    pairs = index.join(probes, (index.key == probes.key) & (F.col("a") != F.col("b")) & (parity <= 2 * max_edits)) \
+    differing = F.bit_count(F.col("mark_a").bitwiseXOR(F.col("mark_b")))
+    pairs = index.join(probes, (index.key == probes.key) & (F.col("a") != F.col("b")) & (differing <= 2 * max_edits)) \
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().checkpoint()
     texts = _candidate_texts(docs, pairs, least_bytes).checkpoint()
     both = pairs.join(texts.select(F.col("line").alias("a"), F.col("text").alias("text_a")), "a") \
@@ -225,7 +242,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                        utf8(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found = [[(place, number) for place, number, _, _ in plain_lines(text, least_bytes)]
                      for text in batch.column(2).to_pylist()]
             rows = np.repeat(np.arange(len(found)), [len(lines) for lines in found])

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concord.llm.texts import row_key, unused_name, utf8
+from concord.llm.texts import in_parts, row_key, unused_name, utf8
 from concord.operators.components import linked_components
 from concord.session import ensure_checkpoint_dir
 
@@ -50,7 +50,7 @@ def simhash(text: bytes, shingle_words: int) -> int:
 def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle_words: int) -> DataFrame:
     """(id, row_key, fingerprint) for every row; ``row_key`` hashes the id and the text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found = [simhash(text, shingle_words) for text in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, type=pa.int64())],
                                              names=["id", "row_key", "fingerprint"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -67,6 +67,13 @@ def unused_name(docs: DataFrame, name: str) -> str:
     return name
 
 
+def in_parts(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches cut into parts of so many rows: a task then holds few texts twice, as Arrow and as Python values."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def lists_of(values: np.ndarray, sizes: Iterable[int], kind: pa.DataType) -> pa.Array:
     """One list per row from the rows' values laid end to end."""
     offsets = np.concatenate(([0], np.cumsum(np.fromiter(sizes, dtype=np.int64))))

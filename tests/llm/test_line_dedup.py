@@ -40,6 +40,22 @@ def test_distance_and_keys_find_every_near_line():
                 assert set(probe_keys(longer, most)) & set(index_keys(shorter, most))
 
 
+def mark_of(line: bytes) -> int:
+    """The mark of a text's second line."""
+    return [mark for _, _, mark, _ in plain_lines(b"first\n" + line, 1, marked=True)][1]
+
+
+def test_marks_follow_edits_and_see_doubled_letters():
+    rng = random.Random(8)
+    for _ in range(2000):
+        line = bytes(rng.choices(b"abc 12", k=rng.randint(1, 40))) + b"d"
+        edits = rng.randint(0, 3)
+        other = edited(line, edits, rng) + b"d"
+        assert (mark_of(line + b"d") ^ mark_of(other)).bit_count() <= 2 * edits
+    shared = b"a passage that both lines share "
+    assert (mark_of(shared + b"ffggkk") ^ mark_of(shared + b"mmppzz")).bit_count() == 12
+
+
 def repeated_texts() -> list:
     rng = random.Random(7)
     texts = list(ODD_TEXTS) + invented_texts(12)
@@ -75,6 +91,14 @@ def test_repeats_equal_those_of_all_comparisons(spark, monkeypatch, at_once):
     assert untouched <= {(r.doc_id, r.text) for r in docs.collect()}
 
 
+def test_every_letter_may_be_the_one_that_differs(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    rows = [(2 * n + more, f"{letter * 12} stands before a long passage {letter * more}{letter * 12}")
+            for n, letter in enumerate(letters) for more in (0, 1)]
+    dropped = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).where("lines_dropped = 1")
+    assert sorted(r.doc_id for r in dropped.collect()) == [2 * n + 1 for n in range(len(letters))]
+
+
 def test_lines_of_one_layout_with_other_numbers_stay(spark):
     rows = ["2024-01-05 | 118.20 | 4471", "2023-11-28 | 904.75 | 1360", "1999-06-17 | 552.31 | 8829"]
     docs = spark.createDataFrame(list(enumerate([*rows, rows[0]])), "doc_id long, text string")
