@@ -15,6 +15,7 @@ import functools
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -23,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from concord.llm.texts import Memo, lists_of
+from concord.llm.texts import Memo, in_parts, lists_of
 
 #: How text is cut into words before merging: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,6 +32,14 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Where the split pattern always cuts: before a blank that a visible character follows.
 SAFE_CUT = re.compile(r"(?=[ \n]\S)")
 
+SIGNS = ".,;:!?"  # the pattern cuts between a letter or digit and these, too
+LATIN_END = "\u0250"  # below it, Python and the pattern agree on what a letter is
+
+
+def is_word(letters: str) -> bool:
+    """Whether a text is Latin letters alone, and so one word of the split pattern."""
+    return letters.isalpha() and (letters.isascii() or max(letters) < LATIN_END)
+
 
 class PieceEncoder:
     """Encodes texts piece by piece, remembering the pieces' ids.
@@ -38,15 +47,18 @@ class PieceEncoder:
     ``encode_pieces`` maps strings to their ids as little-endian 32-bit bytes.
     Texts are cut only before a space or line break that a visible character
     follows: the split pattern cuts there whatever stands around, so the
-    pieces' ids laid end to end are the ids of the whole text.  Pieces new to
-    a text are encoded together.  ``limit`` bounds what is remembered between
-    texts: the pieces' characters, and 50 more for each.
+    pieces' ids laid end to end are the ids of the whole text.  Signs that end
+    a piece are a word of their own, so the piece without them is encoded once
+    for all signs.  Pieces new to a text are encoded together.  ``limit``
+    bounds what is remembered between texts: the pieces' characters, and 50
+    more for each.
     """
 
     def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], limit: int = 12_000_000):
         self.encode_pieces, self.limit = encode_pieces, limit
         self.known: dict[str, bytes] = {}  # pieces after a space by what follows it, others as they are
         self.held = 0
+        self.signs = Memo(lambda signs: encode_pieces([signs])[0])
 
     def encode(self, text: str) -> bytes:
         if self.held > self.limit:
@@ -59,11 +71,23 @@ class PieceEncoder:
             rest = [piece.removeprefix(" ") for piece in rest]
             new = set(rest).difference(self.known)
         if new:
-            found = self.encode_pieces([piece if piece[0] == "\n" else " " + piece for piece in new])
-            self.known.update(zip(new, found))
-            self.held += sum(map(len, new)) + 50 * len(new)
+            self._learn(new)
         return b"".join([*self.encode_pieces([head]), *map(self.known.__getitem__, rest)])
 
+    def _learn(self, new: set[str]) -> None:
+        bare = {}
+        for piece in new:
+            if piece[-1] in SIGNS:
+                word = piece.rstrip(SIGNS)
+                if word[-1:].isalnum() and word[-1] < LATIN_END:
+                    bare[piece] = word
+        whole = new.difference(bare).union(bare.values()).difference(self.known)
+        found = self.encode_pieces([piece if piece[0] == "\n" else " " + piece for piece in whole])
+        self.known.update(zip(whole, found))
+        for piece, word in bare.items():
+            self.known[piece] = self.known[word] + self.signs[piece[len(word):]]
+        self.held += sum(map(len, whole)) + sum(map(len, bare)) + 50 * (len(whole) + len(bare))
+
 
 class ByteBpe:
     """Encoder and decoder for a vocabulary of byte strings ranked in merge order.
@@ -95,7 +119,7 @@ class ByteBpe:
         return np.frombuffer(self.pieces.encode(text), dtype="<u4")
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        return [self._word_bytes(piece) if piece.isascii() and piece[1:].isalpha() and piece[0] == " "  # one word
+        return [self._word_bytes(piece) if piece[:1] == " " and is_word(piece[1:])
                 else b"".join(map(self.words.__getitem__, self.pattern.findall(piece))) for piece in pieces]
 
     def _word_bytes(self, word: str) -> bytes:
@@ -111,7 +135,8 @@ class ByteBpe:
         longest = [token for _, token in self.automaton.iter_long(letters)]
         if all(map(neighbours.__getitem__, zip(longest, longest[1:]))):
             return longest
-        best: dict[int, int | None] = {}  # offset: the longest token not yet found unfit
+        # For each offset the longest token not yet found unfit.
+        best: dict[int, int | None] = dict(zip(accumulate(map(self.sizes.__getitem__, longest), initial=0), longest))
         ids, at, end = [longest[0]], self.sizes[longest[0]], len(letters)
         while at < end:
             # Only as much of the word as a token can cover, so that a long word takes linear time.
@@ -201,7 +226,7 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = coder(ranks.value)
-        for batch in batches:
+        for batch in in_parts(batches):
             found = [bpe.pieces.encode(text or "") for text in batch.column(1).to_pylist()]
             ids = lists_of(np.frombuffer(b"".join(found), dtype="<i4"), (len(x) // 4 for x in found), pa.int32())
             yield pa.RecordBatch.from_arrays([batch.column(0), ids], names=["id", "ids"])
@@ -220,7 +245,7 @@ def decode(encoded: DataFrame, ranks_path: str, id_col: str = "doc_id", ids_col:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = token_names(ranks.value).__getitem__
-        for batch in batches:  # one row's ids at a time: as Python numbers they take much memory
+        for batch in in_parts(batches):  # one row's ids at a time: as Python numbers they take much memory
             data = [b"".join(map(name, ids.values.to_numpy().tolist() if ids.is_valid else ())) for ids in batch.column(1)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, type=pa.binary())],
                                              names=["id", "ids", "data"])

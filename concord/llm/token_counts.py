@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concord.llm.byte_bpe import coder, read_ranks
+from concord.llm.texts import in_parts
 
 KEYS = ("source", "lang", "tokenizer")
 
@@ -27,7 +28,7 @@ def count_tokens(docs: DataFrame, ranks_path: str, tokenizer: str, text_col: str
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = coder(ranks.value).pieces.encode
-        for batch in batches:
+        for batch in in_parts(batches):
             counts = [len(encode(text or "")) // 4 for text in batch.column(2).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(counts, type=pa.int64())],
                                              names=["source", "lang", "n_tokens"])

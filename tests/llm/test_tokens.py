@@ -40,6 +40,28 @@ def test_ids_equal_those_of_merging(reference):
         assert stored == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_a_word_is_encoded_once_for_all_signs_behind_it():
+    asked = []
+
+    def letters(pieces: list[str]) -> list[bytes]:
+        asked.extend(pieces)
+        return [piece.encode() for piece in pieces]
+
+    text = "So été, été. été?! (été) 12, 12: été...\nété; x\u00d7, ..."
+    assert byte_bpe.PieceEncoder(letters).encode(text) == text.encode()
+    assert asked.count(" été") == asked.count(" 12") == asked.count("\nété") == 1
+    assert not {" été,", " été.", " été?!", " 12,", " 12:"} & set(asked)
+
+
+def test_pieces_of_signs_and_letters_equal_whole_texts():
+    with open(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", encoding="utf-8") as file:
+        encoder = token_store.TextEncoder(file.read())
+    rng = random.Random(12)
+    for _ in range(5000):
+        text = "".join(rng.choices(" \n\t.,;:!?'sabcZéßÖ×÷ªµ²¼1٣Ωж中\u0301\u0250\u00ad\u00a0\x00", k=rng.randint(0, 14)))
+        assert encoder.encode(text) == encoder._encode_whole(text), text
+
+
 def test_time_grows_with_a_word_not_with_its_square(reference):
     coder = byte_bpe.coder(byte_bpe.read_ranks(RANKS))
     assert coder.encode_word(b"ab" * 2000) == reference.encode_ordinary("ab" * 2000)
