@@ -22,11 +22,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from concord.llm.byte_bpe import PieceEncoder
+from concord.llm.byte_bpe import PieceEncoder, is_word
+from concord.llm.texts import in_parts
 from concord.llm.wavelet import WaveletMatrix
 
 END_OF_TEXT = 0
 
+#: Byte-level tokenizers write each byte as a visible character: itself, or one from U+0100 on.
+VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in VISIBLE)}
+
 
 class TextEncoder:
     """Encodes texts with a tokenizer file of the ``tokenizers`` library.
@@ -54,14 +59,18 @@ class TextEncoder:
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Ids of each piece.
 
-        A space and ASCII letters are one word for the merges, which write
-        the space as a letter of its own.  Other pieces without white space
-        behind their first character are encoded in one call, a line each.
+        Latin letters, with the space before them, are one word for the
+        merges.  Other pieces without white space behind their first character
+        are encoded in one call, a line each.
         """
         merge, found, lines = self.tokenizer.model.tokenize, {}, []
         for piece in pieces:
-            if piece.isascii() and piece[1:].isalpha() and piece[0] == " ":
-                found[piece] = array("I", [token.id for token in merge("\u0120" + piece[1:])]).tobytes()
+            start, letters = piece[:1], piece[1:]
+            if (start == " " or start == "\n") and is_word(letters):
+                if not letters.isascii():
+                    letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+                ids = array("I", [token.id for token in merge("\u0120" + letters if start == " " else letters)]).tobytes()
+                found[piece] = ids if start == " " else self.line_break + ids
             elif piece[1:].split() == [piece[1:]]:
                 lines.append(piece)
             else:
@@ -111,7 +120,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, id_col: str =
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         schema = None
-        for batch in batches:
+        for batch in in_parts(batches):
             schema = schema or pa.schema([
                 ("part", pa.int32()), ("number", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64()),
                 ("ids", pa.list_(batch.schema.field(0).type)), ("sizes", pa.list_(pa.int64())),
