@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import re
 
 from concord.plans import reports as R
 from concord.plans.prepare import load_main_inputs
@@ -52,3 +53,19 @@ def test_session_pairs_broadcast_file_facts_only(spark, small_root):
 def test_no_task_gathers_a_folder(spark, small_root):
     plan = _formatted(R.session_gap_rows(load_main_inputs(spark, small_root, scope=("folder",))))
     assert "BroadcastHashJoin LeftSemi" in plan and "SortMergeJoin LeftSemi" not in plan
+
+
+def test_code_that_prepares_lines_is_short_enough_for_java_to_compile(spark, small_root):
+    """Java interprets methods over 8,000 bytes for ever, several times as slowly."""
+    inputs = load_main_inputs(spark, small_root)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # adaptive plans show no code before they run
+    try:
+        for lines in (inputs.clinical_lines, inputs.admin_stays, inputs.admin_sessions):
+            out = io.StringIO()
+            with contextlib.redirect_stdout(out):
+                lines.select("*").explain("codegen")
+            sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", out.getvalue())]
+            assert sizes and max(sizes) < 8000
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
