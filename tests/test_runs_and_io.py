@@ -1,9 +1,12 @@
 """Runs that write, delivery-format round trips, the gap register, components and profiles."""
 
 import datetime as dt
+import io
 import tempfile
+import zipfile
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from concord import config as C
@@ -14,6 +17,7 @@ from concord.plans import runs as RUN
 from concord.plans.prepare import load_main_inputs
 from concord.plans.register import merge_run, REGISTER_SCHEMA
 from concord.plans.roundtrip import table_lines
+from concord.sources import workbooks
 from concord.sources.csv_files import NULL_TOKENS, read_csv_lines, write_csv_per_path
 from concord.sources.tables import MAIN_ROW_TABLES, ROW_TABLES, TRIPLE_ROW_TABLES, read_table
 from concord.sources.workbooks import build_workbook, read_sheet_lines
@@ -62,6 +66,31 @@ def test_workbook_cells_survive_writing_and_reading():
     assert 2 not in got or got[2] == {}
 
 
+def test_written_workbooks_are_read_without_an_xml_parser(monkeypatch):
+    lines = [["a & b", None, "<c>", "_x0041_", " d ", ""], ["é", "1"]]
+    book = build_workbook(lines)
+    monkeypatch.setattr(workbooks, "_parsed_lines", None)
+    assert list(read_sheet_lines(book)) == [
+        (number, {i: cell for i, cell in enumerate(cells) if cell is not None}) for number, cells in enumerate(lines, 1)]
+
+
+@pytest.mark.parametrize("rows, expected", [
+    ('<row r="2" ht="9"/><row r="4"><c r="B4" s="1"/><c r="C4"><v>45966.0</v></c><c r="D4" t="str"><v>a&amp;lt;</v></c></row>',
+     [(2, {}), (4, {2: "45966", 3: "a&lt;"})]),
+    ('<row r="2"><c r="A2"><f>1+1</f><v>2</v></c></row><row r="3"><c r="A3"><v>3</v></c></row>', [(2, {0: "2"}), (3, {0: "3"})]),
+    ('<!-- <row r="2"></row> --><row><c t="inlineStr"><is><r><t>b</t></r><r><t>&#233;</t></r></is></c></row>', [(2, {0: "bé"})]),
+])
+def test_sheets_of_other_writers_are_read_whole(rows, expected):
+    """Made-up sheets: a plain first row, then what other applications may write."""
+    plain = build_workbook([["first"]])
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(plain)) as source, zipfile.ZipFile(out, "w") as target:
+        for name in source.namelist():
+            text = source.read(name).decode()
+            target.writestr(name, text.replace("</sheetData>", rows + "</sheetData>") if "worksheets" in name else text)
+    assert list(read_sheet_lines(out.getvalue())) == [(1, {0: "first"}), *expected]
+
+
 def _numbered_lines(table):
     """Every line of every file in order, repeats included, numbered from 1 and with null tokens as null."""
     files = {}
