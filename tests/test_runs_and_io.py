@@ -57,6 +57,20 @@ def test_report_round_trip_reads_back_one_write(spark, small_root):
         Counter((r.folder, tuple(r.cells)) for r in twice.collect())
 
 
+def test_repeated_writes_count_the_summary_once(spark, small_root, monkeypatch):
+    plans = []
+    write = RUN.write_report
+
+    def noted(df, folder, fmt):
+        if C.SUMMARY_STEM in folder:
+            plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, folder, fmt)
+
+    monkeypatch.setattr(RUN, "write_report", noted)
+    RUN.write_round_trip(load_main_inputs(spark, small_root), dt.date(2024, 5, 1), _scratch())
+    assert len(plans) == 2 and not any("Aggregate" in plan for plan in plans)
+
+
 def test_workbook_cells_survive_writing_and_reading():
     # Made-up cells for the test: control characters, spaces, accents and escape look-alikes.
     lines = [["Titre"], [], ["A", "B", "C"], [" 0012 ", None, "é x"], ["_x0041_", "a\rb", "\u001c1\u001f"]]
