@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import functools
 import re
+import string
 from array import array
 from collections.abc import Callable, Iterator
 from itertools import accumulate
@@ -32,10 +33,14 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Where the split pattern always cuts: before a blank that a visible character follows.
 SAFE_CUT = re.compile(r"(?=[ \n]\S)")
 
-SIGNS = ".,;:!?"  # the pattern cuts between a letter or digit and these, too
+SIGNS = string.punctuation  # the pattern cuts between a letter or digit and these, too
 LATIN_END = "\u0250"  # below it, Python and the pattern agree on what a letter is
 
 
+class BlanksInARow(Exception):
+    """A text has a run of white space, which cuts at single blanks would tear apart."""
+
+
 def is_word(letters: str) -> bool:
     """Whether a text is Latin letters alone, and so one word of the split pattern."""
     return letters.isalpha() and (letters.isascii() or max(letters) < LATIN_END)
@@ -49,44 +54,31 @@ class PieceEncoder:
     follows: the split pattern cuts there whatever stands around, so the
     pieces' ids laid end to end are the ids of the whole text.  Signs that end
     a piece are a word of their own, so the piece without them is encoded once
-    for all signs.  Pieces new to a text are encoded together.  ``limit``
-    bounds what is remembered between texts: the pieces' characters, and 50
-    more for each.
+    for all signs.  At most twice ``limit`` pieces are remembered.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], limit: int = 12_000_000):
-        self.encode_pieces, self.limit = encode_pieces, limit
-        self.known: dict[str, bytes] = {}  # pieces after a space by what follows it, others as they are
-        self.held = 0
+    def __init__(self, encode_pieces: Callable[[list[str]], list[bytes]], limit: int = 100_000):
+        self.encode_pieces = encode_pieces
+        self.known = Memo(self._learn, limit)  # pieces after a space by what follows it, others as they are
         self.signs = Memo(lambda signs: encode_pieces([signs])[0])
 
     def encode(self, text: str) -> bytes:
-        if self.held > self.limit:
-            self.known.clear()
-            self.held = 0
         head, *rest = text.replace("\n", " \n").split(" ")
-        new = set(rest).difference(self.known)
-        if any(not piece.lstrip("\n")[:1].strip() for piece in new):  # runs of white space: cut by the exact rule
+        try:
+            found = list(map(self.known.__getitem__, rest))
+        except BlanksInARow:  # cut by the exact rule
             head, *rest = SAFE_CUT.split(text)
-            rest = [piece.removeprefix(" ") for piece in rest]
-            new = set(rest).difference(self.known)
-        if new:
-            self._learn(new)
-        return b"".join([*self.encode_pieces([head]), *map(self.known.__getitem__, rest)])
-
-    def _learn(self, new: set[str]) -> None:
-        bare = {}
-        for piece in new:
-            if piece[-1] in SIGNS:
-                word = piece.rstrip(SIGNS)
-                if word[-1:].isalnum() and word[-1] < LATIN_END:
-                    bare[piece] = word
-        whole = new.difference(bare).union(bare.values()).difference(self.known)
-        found = self.encode_pieces([piece if piece[0] == "\n" else " " + piece for piece in whole])
-        self.known.update(zip(whole, found))
-        for piece, word in bare.items():
-            self.known[piece] = self.known[word] + self.signs[piece[len(word):]]
-        self.held += sum(map(len, whole)) + sum(map(len, bare)) + 50 * (len(whole) + len(bare))
+            found = [self.known[piece.removeprefix(" ")] for piece in rest]
+        return b"".join([*self.encode_pieces([head]), *found])
+
+    def _learn(self, piece: str) -> bytes:
+        if not piece.lstrip("\n")[:1].strip():
+            raise BlanksInARow
+        if piece[-1] in SIGNS:
+            word = piece.rstrip(SIGNS)
+            if word[-1:].isalnum() and word[-1] < LATIN_END:
+                return self.known[word] + self.signs[piece[len(word):]]
+        return self.encode_pieces([piece if piece[0] == "\n" else " " + piece])[0]
 
 
 class ByteBpe:

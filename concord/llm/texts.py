@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,6 +75,15 @@ def in_parts(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa
             yield batch.slice(start, rows)
 
 
+def in_parts_of_bytes(batches: Iterable[pa.RecordBatch], column: int, size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """The batches cut where another ``size`` bytes of the texts in ``column`` are full."""
+    for batch in batches:
+        full = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(), dtype=np.int64) // size
+        cuts = [0, *(np.flatnonzero(np.diff(full)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            yield batch.slice(start, end - start)
+
+
 def lists_of(values: np.ndarray, sizes: Iterable[int], kind: pa.DataType) -> pa.Array:
     """One list per row from the rows' values laid end to end."""
     offsets = np.concatenate(([0], np.cumsum(np.fromiter(sizes, dtype=np.int64))))

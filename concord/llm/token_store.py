@@ -12,18 +12,20 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from concord.llm.byte_bpe import PieceEncoder, is_word
-from concord.llm.texts import in_parts
+from concord.llm.texts import in_parts_of_bytes
 from concord.llm.wavelet import WaveletMatrix
 
 END_OF_TEXT = 0
@@ -32,6 +34,9 @@ END_OF_TEXT = 0
 VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(b for b in range(256) if b not in VISIBLE)}
 
+#: What Python takes for white space, in the notation of Arrow's patterns.
+WHITE_SPACE = "".join(rf"\x{{{code:x}}}" for code in range(0x3001) if chr(code).isspace())
+
 
 class TextEncoder:
     """Encodes texts with a tokenizer file of the ``tokenizers`` library.
@@ -50,37 +55,28 @@ class TextEncoder:
                          and not cut["add_prefix_space"] and not spec["truncation"] and not spec["padding"])
         self.line_break = self._encode_whole("\n")
         self.by_piece = self.by_piece and len(self.line_break) == 4
-        self.pieces = PieceEncoder(self._encode_pieces)
+        self.merge = self.tokenizer.model.tokenize
+        self.pieces = PieceEncoder(self._encode_pieces, limit=500_000)
         self.width = max(self.tokenizer.get_vocab().values()).bit_length()
+        self.kind = np.uint16 if self.width <= 16 else np.uint32
+        self.apart = "|".join([f"(?:^|[ \\n])(?:[{WHITE_SPACE}]|$)", *map(re.escape, self.added)])
 
     def _encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4").tobytes()
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        """Ids of each piece.
-
-        Latin letters, with the space before them, are one word for the
-        merges.  Other pieces without white space behind their first character
-        are encoded in one call, a line each.
-        """
-        merge, found, lines = self.tokenizer.model.tokenize, {}, []
-        for piece in pieces:
-            start, letters = piece[:1], piece[1:]
-            if (start == " " or start == "\n") and is_word(letters):
-                if not letters.isascii():
-                    letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
-                ids = array("I", [token.id for token in merge("\u0120" + letters if start == " " else letters)]).tobytes()
-                found[piece] = ids if start == " " else self.line_break + ids
-            elif piece[1:].split() == [piece[1:]]:
-                lines.append(piece)
-            else:
-                found[piece] = self._encode_whole(piece)
-        if lines:
-            ids = np.frombuffer(self._encode_whole("\n".join(piece.removeprefix("\n") for piece in lines)), dtype="<u4")
-            ends = np.flatnonzero(ids == np.frombuffer(self.line_break, dtype="<u4")).tolist()
-            for piece, start, end in zip(lines, [0, *(end + 1 for end in ends)], [*ends, len(ids)]):
-                found[piece] = (self.line_break if piece[0] == "\n" else b"") + ids[start:end].tobytes()
-        return [found[piece] for piece in pieces]
+        return list(map(self._encode_piece, pieces))
+
+    def _encode_piece(self, piece: str) -> bytes:
+        """Ids of a piece; Latin letters, with the space before them, are one word for the merges."""
+        start, letters = piece[:1], piece[1:]
+        if not (start == " " or start == "\n") or not is_word(letters):
+            return self._encode_whole(piece)
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+        if start == " ":
+            return array("I", [token.id for token in self.merge("\u0120" + letters)]).tobytes()
+        return self.line_break + array("I", [token.id for token in self.merge(letters)]).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian 32-bit integers."""
@@ -88,6 +84,32 @@ class TextEncoder:
             return self.pieces.encode(text)
         return self._encode_whole(text)
 
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
+        """Token ids of each text and the end id behind them; null texts count as empty.
+
+        Texts that can be cut at every blank are cut together, and each
+        distinct piece is looked up once for all of them.
+        """
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        alone = pc.match_substring_regex(texts, self.apart) if self.by_piece else pa.repeat(True, len(texts))
+        # Behind a line break, a text's first piece is one like the others.  The break's id makes room for the end id.
+        spaced = pc.replace_substring(texts.filter(pc.invert(alone)), "\n", " \n")
+        line_break, nothing = pa.scalar("\n", texts.type), pa.scalar("", texts.type)
+        cut = pc.split_pattern(pc.binary_join_element_wise(line_break, spaced, nothing), " ")
+        pieces = cut.flatten().dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = pa.array(list(map(self.pieces.known.__getitem__, distinct)), type=pa.binary())
+        sizes = pc.binary_length(known).to_numpy(zero_copy_only=False)[pieces.indices.to_numpy()] // 4
+        ends = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))[cut.offsets.to_numpy()]
+        ids = np.frombuffer(b"".join(known.cast(pa.large_binary()).take(pieces.indices).buffers()[2:]), dtype="<u4")
+        ids = np.append(ids[1:ends[-1]], END_OF_TEXT).astype(self.kind)
+        ids[ends[1:] - 1] = END_OF_TEXT
+        together = iter(np.split(ids, ends[1:]))
+        return [self._ended(text.as_py()) if apart else next(together) for text, apart in zip(texts, alone.to_pylist())]
+
+    def _ended(self, text: str) -> np.ndarray:
+        return np.append(np.frombuffer(self.encode(text), dtype="<u4"), END_OF_TEXT).astype(self.kind)
+
 
 @functools.lru_cache(maxsize=2)
 def text_encoder(definition: str) -> TextEncoder:
@@ -113,22 +135,20 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, id_col: str =
         ids, sizes, found, held = [], [], [], 0
 
         def shard() -> pa.RecordBatch:
-            values = np.frombuffer(b"".join(found), dtype="<u4")
-            matrix = WaveletMatrix.build(values.astype(np.uint16) if encoder.width <= 16 else values, encoder.width)
+            matrix = WaveletMatrix.build(np.concatenate(found), encoder.width)
             row = {"part": part, "number": number, "before": before, "n_tokens": held, "ids": ids, "sizes": sizes,
                    "zeros": matrix.zeros, "planes": matrix.planes.tobytes(), "ones": matrix.ones.tobytes()}
             return pa.RecordBatch.from_pylist([row], schema=schema)
 
         schema = None
-        for batch in in_parts(batches):
+        for batch in in_parts_of_bytes(batches, 1):
             schema = schema or pa.schema([
                 ("part", pa.int32()), ("number", pa.int32()), ("before", pa.int64()), ("n_tokens", pa.int64()),
                 ("ids", pa.list_(batch.schema.field(0).type)), ("sizes", pa.list_(pa.int64())),
                 ("zeros", pa.list_(pa.int64())), ("planes", pa.binary()), ("ones", pa.binary())])
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                tokens = encoder.encode(text or "") + END_OF_TEXT.to_bytes(4, "little")
+            for key, tokens in zip(batch.column(0).to_pylist(), encoder.encode_all(batch.column(1))):
                 ids.append(key)
-                sizes.append(len(tokens) // 4)
+                sizes.append(len(tokens))
                 found.append(tokens)
                 held += sizes[-1]
                 if held >= shard_tokens:

@@ -28,13 +28,13 @@ class WaveletMatrix:
         planes, zeros, ones = [], [], []
         padded = -(-max(len(ids), 1) // BLOCK) * BLOCK // 8
         for bit in range(width - 1, -1, -1):
-            high = (ids >> bit & 1).astype(bool)
+            high = ids & ids.dtype.type(1 << bit) != 0
             plane = np.zeros(padded, dtype=np.uint8)
             packed = np.packbits(high)
             plane[:len(packed)] = packed
             counts = np.bitwise_count(plane).reshape(-1, BLOCK // 8).sum(axis=1, dtype=np.uint32)
-            low = ids[~high]
-            ids = np.concatenate((low, ids[high]))
+            low = ids.take(np.flatnonzero(~high))  # for mixed bits, places are faster than a mask
+            ids = np.concatenate((low, ids.take(np.flatnonzero(high))))
             planes.append(plane)
             zeros.append(len(low))
             ones.append(np.concatenate(([0], np.cumsum(counts)[:-1])).astype("<u4"))
@@ -46,8 +46,8 @@ class WaveletMatrix:
         for bit, (plane, zeros) in enumerate(zip(self.planes[::-1], self.zeros[::-1])):
             high = np.unpackbits(plane, count=self.size).view(bool)
             dealt, ids = ids, np.empty_like(ids)
-            ids[~high] = dealt[:zeros]
-            ids[high] = dealt[zeros:] | ids.dtype.type(1 << bit)
+            ids[np.flatnonzero(~high)] = dealt[:zeros]
+            ids[np.flatnonzero(high)] = dealt[zeros:] | ids.dtype.type(1 << bit)
         return ids.astype("<u4")
 
     def __getitem__(self, at: int) -> int:

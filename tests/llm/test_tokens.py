@@ -7,11 +7,13 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from concord.llm import byte_bpe, token_counts, token_store
+from concord.llm.texts import in_parts_of_bytes
 from concord.llm.wavelet import WaveletMatrix
 from tests.llm.samples import ODD_TEXTS, documents, invented_texts
 
@@ -62,6 +64,35 @@ def test_pieces_of_signs_and_letters_equal_whole_texts():
         assert encoder.encode(text) == encoder._encode_whole(text), text
 
 
+def test_texts_encoded_together_equal_whole_texts():
+    tokenizer = Tokenizer.from_file(DEFINITION)
+    encoder = token_store.TextEncoder(tokenizer.to_str())
+    rng = random.Random(5)
+    signs = " \n\t.,'#sabcZé×٣Ωж中\u00a0\x1c"
+    texts = [*ODD_TEXTS, *invented_texts(30), "a<|endoftext|>b", "\n", "x\n", "\nx", " x", "x  y"]
+    texts += ["".join(rng.choices(signs, k=rng.randint(0, 9))) for _ in range(3000)]
+    for kind in (pa.string(), pa.large_string()):
+        found = encoder.encode_all(pa.array(texts, type=kind).slice(1))
+        assert [ids.tolist() for ids in found] == \
+            [tokenizer.encode(text or "", add_special_tokens=False).ids + [0] for text in texts[1:]]
+
+
+def test_a_word_is_looked_up_once_for_all_texts_of_a_batch():
+    with open(DEFINITION, encoding="utf-8") as file:
+        encoder = token_store.TextEncoder(file.read())
+    asked, merge = [], encoder.merge
+    encoder.merge = lambda word: asked.append(word) or merge(word)
+    encoder.pieces.known.limit = 2  # even where the memory is too small for the words
+    encoder.encode_all(pa.array(["So one two three four"] * 20))
+    assert sorted(asked) == ["So", "\u0120four", "\u0120one", "\u0120three", "\u0120two"]
+
+
+def test_parts_hold_so_many_bytes_of_text():
+    batch = pa.RecordBatch.from_pydict({"id": range(6), "text": ["abcd", None, "abcd", "x" * 50, "", "abcd"]})
+    parts = list(in_parts_of_bytes([batch, batch.slice(0, 0)], 1, 10))
+    assert [part.column(0).to_pylist() for part in parts] == [[0, 1, 2], [3, 4], [5], []]
+
+
 def test_time_grows_with_a_word_not_with_its_square(reference):
     coder = byte_bpe.coder(byte_bpe.read_ranks(RANKS))
     assert coder.encode_word(b"ab" * 2000) == reference.encode_ordinary("ab" * 2000)
