stay_gaps_stream: clean a batch's lines once for all reports

Symptom: Every report of a batch read the arrived rows again, joined them to the file list and parsed their dates again.
Evidence: On 0.01 GB of exports the job had read 1,055,416 rows when it was stopped for using over 1500 MB of driver memory.
Fix: The cleaned lines of the touched buckets are stored once, without the columns no report uses, and all reports and counters read those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2196 -> 1708 s, shuffle 2.80 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 1.40 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 8470 -> 6528 s, shuffle 16.79 -> 16.79 GB, spill 8.11 -> 8.70 GB, read 17.32 -> 7.93 GB, longest task 42 -> 40 s, peak JVM execution memory of a task 1007 -> 940 MB; with hot keys, at 1 GB of input CPU 2294 -> 1713 s, shuffle 2.96 -> 2.96 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 1.45 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -35,6 +35,8 @@ from concord.streaming.state import (
 
 KEY_CLEANERS = {"clinical_export": trim_key, "admin_stays": strip_key_prefix, "admin_sessions": trim_key}
 OUTPUTS = ("stays", "sessions", "discharge")
+# Columns of the cleaned lines that the reports don't use.
+UNREPORTED = ("folder", "ghs_value", "admit_date_raw", "discharge_date_raw", "visit_date_raw", "fallback")
 
 
 class ReconcileStream:
@@ -88,11 +90,12 @@ class ReconcileStream:
         inputs = prepare_main_inputs(self._listed(upto), tables["clinical_export"], tables["admin_stays"],
                                      tables["admin_sessions"])
         bucket = bucket_of(F.col("stay_id"), buckets=self.buckets)
+        # Every report reads these lines several times, so the arrived rows are cleaned once for all.
         inputs = replace(
             inputs,
-            clinical_lines=inputs.clinical_lines.withColumn("bucket", bucket),
-            admin_stays=inputs.admin_stays.withColumn("bucket", bucket),
-            admin_sessions=inputs.admin_sessions.withColumn("bucket", bucket),
+            clinical_lines=frozen(inputs.clinical_lines.withColumn("bucket", bucket).drop(*UNREPORTED)),
+            admin_stays=frozen(inputs.admin_stays.withColumn("bucket", bucket).drop(*UNREPORTED)),
+            admin_sessions=frozen(inputs.admin_sessions.withColumn("bucket", bucket).drop(*UNREPORTED)),
             scope_values=self.spark.createDataFrame([(b,) for b in buckets], "bucket int"),
             scope=("bucket",), require_admin=False)
         stays = R.stay_gap_rows(inputs)

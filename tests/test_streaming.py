@@ -58,6 +58,27 @@ def test_files_listed_after_all_their_rows_count(spark, small_root):
     assert _rows(final.stay_gaps()) == _rows(jobs.stay_gaps(spark, small_root))
 
 
+def test_reports_of_a_batch_share_the_cleaned_lines(spark, small_root):
+    """The rows that have arrived are read and cleaned once, not again for every report."""
+    final = start_reconcile_stream(spark, small_root, tempfile.mkdtemp(prefix="run-concord-state-"))
+    for name, rows in final._state(list(range(-1, final.buckets)), 0).items():
+        assert rows.inputFiles() == [], f"{name} reads the arrival tables itself"
+
+
+def test_lines_without_key_and_repeated_lines_end_equal_to_batch(spark, small_root):
+    """The rows are altered for the test: some lose their stay number, some come twice."""
+    target = tempfile.mkdtemp(prefix="run-concord-stream-")
+    spark.read.parquet(table_path(small_root, "export_files")).write.parquet(table_path(target, "export_files"))
+    for name in MAIN_ROW_TABLES:
+        rows = spark.read.parquet(table_path(small_root, name)).withColumn(
+            "stay_id", F.when(F.col("source_row") % 7 != 0, F.col("stay_id")))
+        rows.unionByName(rows.where("source_row % 5 = 0")).write.parquet(table_path(target, name))
+    final = start_reconcile_stream(spark, target, tempfile.mkdtemp(prefix="run-concord-state-"))
+    assert _rows(final.stay_gaps()) == _rows(jobs.stay_gaps(spark, target))
+    assert _rows(final.session_gaps()) == _rows(jobs.session_gaps(spark, target))
+    assert _rows(final.summary()) == _rows(jobs.reconciliation_summary(spark, target))
+
+
 def test_volume_stream_restarts_without_double_counting(spark, small_root):
     target = tempfile.mkdtemp(prefix="run-concord-stream-")
     state = tempfile.mkdtemp(prefix="run-concord-state-")
