session_gaps_stream: store arriving rows without a second copy

Symptom: The rows of a batch were copied once as a whole and once more for each table, only to learn which key buckets they fall in.
Evidence: On 992,389 clinical, 506,638 admin stay and 239,618 session rows, Spark's event log shows 302 CPU seconds in tasks, 50 scans of copied rows and 92 stages.
Fix: The rows go from the batch's one copy straight to the arrival tables, and that write reports the buckets it has seen.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2044 -> 2039 s, shuffle 2.73 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 1.31 GB, longest task 18 -> 28 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 8137 -> 7134 s, shuffle 16.33 -> 16.32 GB, spill 8.11 -> 8.68 GB, read 16.78 -> 7.39 GB, longest task 37 -> 48 s, peak JVM execution memory of a task 1007 -> 906 MB; with hot keys, at 1 GB of input CPU 2306 -> 1842 s, shuffle 2.90 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 3.22 -> 1.36 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
@@ -111,11 +111,10 @@ class ReconcileStream:
             rows = (batch.where(F.col("_table") == table).select(*self.schemas[table].fieldNames())
                     .withColumn("bucket", bucket_of(clean("stay_id"), buckets=self.buckets))
                     .withColumn("batch_id", F.lit(batch_id)))
-            rows = frozen(rows)
-            buckets = [r.bucket for r in rows.select("bucket").distinct().collect()]  # bounded by bucket count
-            if buckets:
-                replace_partitions(rows, f"{self.root}/arrived/{table}", ["bucket", "batch_id"])
-                touched.update(buckets)
+            found = Observation()
+            replace_partitions(rows.observe(found, F.collect_set("bucket").alias("buckets")),
+                               f"{self.root}/arrived/{table}", ["bucket", "batch_id"])
+            touched.update(found.get["buckets"])  # bounded by the bucket count
         if not touched:
             return
         buckets = sorted(touched)

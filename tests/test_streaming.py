@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from concord import jobs
 from concord.sources.tables import MAIN_ROW_TABLES, ROW_TABLES, table_path
+from concord.streaming import reconcile
 from concord.streaming.aggregates import input_volumes_stream
 from concord.streaming.reconcile import start_reconcile_stream
+from concord.streaming.state import frozen
 
 
 def _deliver(spark, source_root, target_root, tables, part):
@@ -65,6 +67,14 @@ def test_reports_of_a_batch_share_the_cleaned_lines(spark, small_root):
         assert rows.inputFiles() == [], f"{name} reads the arrival tables itself"
 
 
+def test_arriving_rows_are_stored_without_another_copy(spark, small_root, monkeypatch):
+    copied = []
+    monkeypatch.setattr(reconcile, "frozen", lambda df: copied.append(set(df.columns)) or frozen(df))
+    start_reconcile_stream(spark, small_root, tempfile.mkdtemp(prefix="run-concord-state-"))
+    assert copied, "the batch itself is copied, as its source is read only once"
+    assert not [columns for columns in copied if {"bucket", "batch_id"} <= columns]
+
+
 def test_lines_without_key_and_repeated_lines_end_equal_to_batch(spark, small_root):
     """The rows are altered for the test: some lose their stay number, some come twice."""
     target = tempfile.mkdtemp(prefix="run-concord-stream-")
