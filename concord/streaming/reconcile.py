summary_stream: read the stored counters once for the summary

Symptom: The summary read the stored counters of every key bucket three times: for the totals and for each of the two admin line counts.
Evidence: On a small export, Spark's event log shows 760 tasks, 17 Parquet scans and 39,448 rows read, 2,925 of them counters.
Fix: The counters are added up once, and the admin line counts come from the fifteen totals.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1838 -> 1652 s, shuffle 2.69 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 1.26 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 7662 -> 5561 s, shuffle 16.10 -> 16.10 GB, spill 8.11 -> 8.68 GB, read 16.50 -> 7.11 GB, longest task 34 -> 37 s, peak JVM execution memory of a task 1007 -> 906 MB; with hot keys, at 1 GB of input CPU 1901 -> 1500 s, shuffle 2.79 -> 2.79 GB, spill 0.00 -> 0.00 GB, read 3.13 -> 1.26 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -170,8 +170,9 @@ class ReconcileStream:
         return (self.spark.read.parquet(f"{self.root}/{name}").where(~F.col("_marker"))
                 .drop("_marker", "bucket", "_batch"))
 
-    def _admin_counts(self) -> tuple[DataFrame, DataFrame]:
-        counters = self.spark.read.parquet(f"{self.root}/counters")
+    def _admin_counts(self, counters: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        if counters is None:
+            counters = self.spark.read.parquet(f"{self.root}/counters")
         stays = counters.where(F.col("position") == 5).agg(F.coalesce(F.sum("value"), F.lit(0)).alias("n"))
         sessions = counters.where(F.col("position") == 6).agg(F.coalesce(F.sum("value"), F.lit(0)).alias("n"))
         return stays, sessions
@@ -202,8 +203,9 @@ class ReconcileStream:
 
     def summary(self) -> DataFrame:
         counters = self.spark.read.parquet(f"{self.root}/counters")
-        totals = counters.groupBy("position").agg(F.sum("value").alias("value"))
-        stays_n, sessions_n = self._admin_counts()
+        # Fifteen rows, used three times below.
+        totals = frozen(counters.groupBy("position").agg(F.sum("value").alias("value")))
+        stays_n, sessions_n = self._admin_counts(totals)
         zero_stays = F.col("position").isin(7, 8, 9) & (stays_n.select("n").scalar() == 0)
         zero_sessions = F.col("position").isin(10, 11, 12) & (sessions_n.select("n").scalar() == 0)
         fixed = totals.select("position", F.when(zero_stays | zero_sessions, F.lit(0))

@@ -75,6 +75,17 @@ def test_arriving_rows_are_stored_without_another_copy(spark, small_root, monkey
     assert not [columns for columns in copied if {"bucket", "batch_id"} <= columns]
 
 
+def test_summary_reads_the_counters_once(spark):
+    root = tempfile.mkdtemp(prefix="run-concord-state-")
+    counters = [(b, p, 0 if p == 6 else p) for b in (0, 1) for p in range(1, 16)]
+    spark.createDataFrame(counters, "bucket int, position int, value long").write.parquet(f"{root}/counters")
+    summary = reconcile.ReconcileStream(spark, None, {}, root).summary()
+    assert "FileScan" not in summary._jdf.queryExecution().executedPlan().toString()
+    # Without admin sessions (6), no session gap (10 to 12) counts.
+    assert {r.position: r.value for r in summary.collect()} == {
+        p: 0 if p in (6, 10, 11, 12) else 2 * p for p in range(1, 16)}
+
+
 def test_lines_without_key_and_repeated_lines_end_equal_to_batch(spark, small_root):
     """The rows are altered for the test: some lose their stay number, some come twice."""
     target = tempfile.mkdtemp(prefix="run-concord-stream-")
